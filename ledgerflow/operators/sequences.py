@@ -50,6 +50,18 @@ def detect_structuring(tx: DataFrame, threshold=50_000, window_hours=24, min_cou
     )
 
 
+def ratio_half_up(num: str, den: str, places: int):
+    """``num / den`` rounded half-up to ``places`` decimals by integer division (positive inputs).
+
+    Dividing decimals first would round the quotient to a fixed scale and could round twice.
+    """
+    scale = 10**places
+    n = f"(CAST({num} AS DECIMAL(38,2)) * 100)"
+    d = f"(CAST({den} AS DECIMAL(38,2)) * 100)"
+    q = F.expr(f"({2 * scale} * {n} + {d}) div (2 * {d})")
+    return q.cast("double") / F.lit(float(scale))
+
+
 def detect_rapid_flow(tx: DataFrame, window_hours=2, ratio=0.85, min_amount=100_000, tx_type="TRANSFER") -> DataFrame:
     """A large transfer followed, as the account's very next transfer, by a comparable one soon after.
 
@@ -94,11 +106,13 @@ def detect_rapid_flow(tx: DataFrame, window_hours=2, ratio=0.85, min_amount=100_
         )
     )
     pairs = inside.select(edge.columns).unionByName(edge)
-    gap_us = F.unix_micros("_next_ts") - F.unix_micros("transaction_date")
+    pairs = pairs.withColumn("_gap_us", F.unix_micros("_next_ts") - F.unix_micros("transaction_date"))
+    gap_us = F.col("_gap_us")
     exact_ratio = F.col("_next_amount") / F.col("amount")
+    ratio_cut = F.lit(str(ratio)).cast("decimal(20,10)")
     return (
         pairs.where(gap_us <= F.lit(int(window_hours * MICROS_PER_HOUR)))
-        .where(exact_ratio >= F.lit(ratio))
+        .where(F.col("_next_amount") >= F.col("amount") * ratio_cut)
         .select(
             "account_id",
             F.col("transaction_id").alias("first_transaction_id"),
@@ -106,8 +120,8 @@ def detect_rapid_flow(tx: DataFrame, window_hours=2, ratio=0.85, min_amount=100_
             F.lit("RAPID_FLOW").alias("rule_name"),
             F.col("amount").alias("in_amount"),
             F.col("_next_amount").alias("out_amount"),
-            F.round(exact_ratio, 3).cast("double").alias("flow_ratio"),
-            F.round(gap_us.cast("decimal(20,0)") / F.lit(MICROS_PER_HOUR), 2).cast("double").alias("time_gap_hours"),
+            ratio_half_up("_next_amount", "amount", 3).alias("flow_ratio"),
+            ratio_half_up("_gap_us", str(MICROS_PER_HOUR), 2).alias("time_gap_hours"),
             F.least(F.lit(100.0), F.lit(100.0) * exact_ratio.cast("double")).alias("risk_score"),
             F.col("transaction_date").alias("first_time"),
         )
