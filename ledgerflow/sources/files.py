@@ -25,19 +25,37 @@ CSV_OPTIONS = {
 def read_json(spark: SparkSession, path: str, schema=None, multiline: bool | None = False) -> DataFrame:
     """Read JSON lines (``multiline=False``) or whole JSON documents such as an array of records.
 
-    With ``multiline=None`` the layout is detected: when no line parses as a record, the files are
-    read again as whole documents. A missing path is an error.
+    With ``multiline=None`` the layout is detected: the files are read as lines first, and read
+    again as whole documents when some lines are not records and the second reading has fewer
+    such failures. A missing path is an error.
     """
-    reader = spark.read.option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    if multiline is None:
-        lines = reader.option("multiLine", "false").json(path)
-        cols = [c for c in lines.columns if c != "_corrupt_record"]
-        if cols and lines.where(F.coalesce(*[F.col(c).isNotNull() for c in cols])).limit(1).count() > 0:
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    def reader(multi: bool, sch):
+        r = spark.read.option("mode", "PERMISSIVE").option("multiLine", str(multi).lower())
+        return r.schema(sch) if sch is not None else r
+
+    if multiline is not None:
+        return reader(bool(multiline), schema).json(path)
+    if schema is None:
+        lines = reader(False, None).json(path)
+        if "_corrupt_record" not in lines.columns:
             return lines
-        return reader.option("multiLine", "true").json(path)
-    return reader.option("multiLine", str(bool(multiline)).lower()).json(path)
+        return reader(True, None).json(path)
+    base = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    probe = StructType(base.fields + [StructField("_corrupt_record", StringType())])
+
+    def failures(df: DataFrame) -> int:
+        first = base.fields[0].name
+        row = df.agg(F.count_if(F.col("_corrupt_record").isNotNull()), F.count(first)).collect()[0]
+        return row[0]
+
+    as_lines = reader(False, probe).json(path)
+    bad_lines = failures(as_lines)
+    if bad_lines == 0:
+        return reader(False, base).json(path)
+    bad_docs = failures(reader(True, probe).json(path))
+    return reader(bad_docs < bad_lines, base).json(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
