@@ -204,3 +204,94 @@ def night_hours_rule(tx: DataFrame, hours, min_amount) -> DataFrame:
 def first_in_group(df: DataFrame, key: str, order_cols) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*order_cols)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+RULE_ALERT_COLUMNS = ["rule_id", "rule_name", "scenario_type", "transaction_id", "account_id", "risk_weight",
+                      "detection_method"]
+
+
+def apply_rule_table(spark, clean: DataFrame, rules: DataFrame, accounts: DataFrame, customers: DataFrame,
+                     detectors: dict | None = None) -> DataFrame:
+    """Run every active catalogue rule with its stored JSON parameters and attach its risk weight.
+
+    The catalogue is a handful of configuration rows read on the driver; each rule becomes a
+    DataFrame of ``(transaction_id, account_id)`` and the results are unioned. Window, path and
+    account rules are attributed to their first transaction. Rules of a scenario without a
+    detector are skipped.
+    """
+    from ledgerflow.operators import graph, sequences
+    from ledgerflow.operators.prepare import transfers
+
+    def first_payment_of_accounts(acc: DataFrame) -> DataFrame:
+        firsts = clean.groupBy("account_id").agg(
+            F.min_by("transaction_id", F.struct("transaction_date", "transaction_id")).alias("transaction_id")
+        )
+        return acc.select("account_id").join(firsts, "account_id")
+
+    def large(p):
+        return clean.where(F.col("amount") > F.lit(p.get("min_amount", P.LARGE_AMOUNT)))
+
+    def structuring(p):
+        s = sequences.detect_structuring(
+            clean, threshold=p.get("threshold", 50_000), window_hours=p.get("window_hours", 24),
+            min_count=p.get("min_count", 3),
+        )
+        return s.select("account_id", F.col("first_transaction_id").alias("transaction_id"))
+
+    def rapid(p):
+        r = sequences.detect_rapid_flow(clean, window_hours=p.get("window_hours", 2), ratio=p.get("min_ratio", 0.85))
+        return r.select("account_id", F.col("first_transaction_id").alias("transaction_id"))
+
+    def cross_border(p):
+        return rule_cross_border_burst(
+            clean, count=p.get("min_count", 3), days=p.get("window_days", 7), min_amount=p.get("min_amount", 100_000)
+        )
+
+    def night(p):
+        return night_hours_rule(clean, p.get("hours", list(range(0, 6))), p.get("min_amount", P.NIGHT_AMOUNT))
+
+    def new_account(p):
+        return rule_new_account(clean, accounts, days=p.get("account_age_days", 30), min_amount=p.get("min_amount", 300_000))
+
+    def circular(p):
+        cycles = graph.timed_cycles(spark, graph.graph_edges(transfers(clean)), p.get("min_hops", 3), 6,
+                                    p.get("window_hours", 48))
+        return cycles.select(F.col("transaction_ids")[0].alias("transaction_id"), F.col("accounts")[0].alias("account_id"))
+
+    def shell(p):
+        return first_payment_of_accounts(rule_shell_company(clean, accounts, customers, p.get("min_volume", 5_000_000)))
+
+    table = detectors or {
+        "LARGE_AMOUNT": large,
+        "STRUCTURING": structuring,
+        "RAPID_FLOW": rapid,
+        "CROSS_BORDER": cross_border,
+        "NIGHT_TIME": night,
+        "NEW_ACCOUNT": new_account,
+        "CIRCULAR": circular,
+        "SHELL_COMPANY": shell,
+    }
+    parts = []
+    for rule in parse_rule_conditions(rules):
+        detect = table.get(rule["scenario_type"])
+        if detect is None:
+            continue
+        hits = detect(rule["params"]).select("transaction_id", "account_id").distinct()
+        parts.append(
+            hits.select(
+                F.lit(rule["rule_id"]).alias("rule_id"),
+                F.lit(rule["rule_name"]).alias("rule_name"),
+                F.lit(rule["scenario_type"]).alias("scenario_type"),
+                "transaction_id",
+                "account_id",
+                F.lit(rule["risk_weight"]).cast("decimal(3,2)").alias("risk_weight"),
+                F.lit("RULE").alias("detection_method"),
+            )
+        )
+    if not parts:
+        return spark.createDataFrame([], "rule_id int, rule_name string, scenario_type string, transaction_id string, "
+                                         "account_id string, risk_weight decimal(3,2), detection_method string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

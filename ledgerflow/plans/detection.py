@@ -283,3 +283,17 @@ def suspicious_classifier(spark: SparkSession, root: str, test_share: float = 0.
 
 def describe_run(path: str) -> str:
     return json.dumps({"output": path})
+
+
+def active_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every active catalogue rule run with its stored parameters, each alert with the rule's weight."""
+    from ledgerflow.operators.rules import apply_rule_table
+
+    clean = clean_set(spark, root)
+    out = work_dir(spark, "active_rule_alerts")
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean")
+    return apply_rule_table(
+        spark, clean, read_table(spark, root, "aml_rules"), read_table(spark, root, "accounts"),
+        read_table(spark, root, "customers"),
+    )

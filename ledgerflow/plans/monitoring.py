@@ -392,3 +392,15 @@ SELECT t.transaction_id, t.account_id, t.counterparty_account_id, t.amount, t.tr
 FROM transactions t JOIN accounts a USING (account_id) JOIN customers c ON c.customer_id = a.customer_id
 WHERE t.counterparty_account_id IS NOT NULL
 """
+
+
+SUSPICIOUS_REPORTS_SQL = CLEAN_SQL + f""", alerts AS (
+  {RULE_ALERTS_SQL[len(CLEAN_SQL):]}
+), w AS (SELECT scenario_type, max_by(risk_weight, rule_id) AS risk_weight FROM aml_rules WHERE is_active GROUP BY 1)
+SELECT sha256(a.transaction_id || '|' || a.scenario_type || '|' || a.detection_method) AS report_id, a.transaction_id,
+       a.scenario_type, a.detection_method, CAST(w.risk_weight * 100 AS DECIMAL(5,2)) AS risk_score, a.alert_level,
+       'NEW' AS status,
+       printf('%s alert by %s on account %s for amount %s', a.scenario_type, a.detection_method, a.account_id,
+              CAST(a.amount AS VARCHAR)) AS description
+FROM alerts a LEFT JOIN w USING (scenario_type)
+"""

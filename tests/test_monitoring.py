@@ -25,6 +25,7 @@ CASES = [
     (M.shell_company_accounts, M.SHELL_COMPANY_ACCOUNTS_SQL),
     (M.income_mismatch, M.INCOME_MISMATCH_SQL),
     (M.rule_alerts, M.RULE_ALERTS_SQL),
+    (M.suspicious_reports, M.SUSPICIOUS_REPORTS_SQL),
     (M.report_page, M.REPORT_PAGE_SQL),
     (M.customer_context, M.CUSTOMER_CONTEXT_SQL),
     (M.transfer_context, M.TRANSFER_CONTEXT_SQL),
