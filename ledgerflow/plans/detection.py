@@ -297,3 +297,34 @@ def active_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
         spark, clean, read_table(spark, root, "aml_rules"), read_table(spark, root, "accounts"),
         read_table(spark, root, "customers"),
     )
+
+
+RULE_ENGINE_JOB_SQL = CLEAN_SQL + """
+, c AS (SELECT * FROM clean WHERE amount >= 40000 AND amount < 50000),
+w AS (SELECT a.account_id, a.transaction_id, a.transaction_date AS t, count(*) AS n, sum(b.amount) AS total
+      FROM c a JOIN c b ON a.account_id = b.account_id
+       AND b.transaction_date BETWEEN a.transaction_date AND a.transaction_date + INTERVAL 24 HOUR
+      GROUP BY 1, 2, 3),
+s AS (SELECT DISTINCT account_id FROM w WHERE n >= 3 AND total >= 50000),
+t AS (SELECT account_id, transaction_date, amount, lead(transaction_date) OVER x AS nts, lead(amount) OVER x AS namt
+      FROM clean WHERE transaction_type = 'TRANSFER'
+      WINDOW x AS (PARTITION BY account_id ORDER BY transaction_date, transaction_id)),
+r AS (SELECT account_id FROM t WHERE nts IS NOT NULL AND nts - transaction_date <= INTERVAL 2 HOUR AND amount > 100000
+        AND 100 * namt >= 85 * amount),
+l AS (SELECT account_id FROM clean WHERE amount > 500000)
+SELECT 'LARGE_AMOUNT' AS rule_name, (SELECT count(*) FROM l) AS alert_count, (SELECT count(DISTINCT account_id) FROM l) AS account_count
+UNION ALL SELECT 'STRUCTURING', (SELECT count(*) FROM s), (SELECT count(*) FROM s)
+UNION ALL SELECT 'RAPID_FLOW', (SELECT count(*) FROM r), (SELECT count(DISTINCT account_id) FROM r)
+"""
+
+_FEATURES = [
+    "tx_count", "total_amount", "avg_amount", "max_amount", "stddev_amount", "cross_border_count", "night_tx_count",
+    "counterparty_count", "active_days", "cross_border_ratio", "night_tx_ratio", "avg_daily_tx", "amount_cv",
+]
+STANDARDIZED_FEATURES_SQL = (
+    "WITH feats AS (" + ACCOUNT_FEATURES_SQL + "), s AS (SELECT "
+    + ", ".join(f"avg({c}::DOUBLE) AS m_{c}, stddev_pop({c}::DOUBLE) AS s_{c}" for c in _FEATURES)
+    + " FROM feats) SELECT account_id, "
+    + ", ".join(f"CASE WHEN s_{c} > 0 THEN ({c}::DOUBLE - m_{c}) / s_{c} ELSE 0.0 END AS {c}" for c in _FEATURES)
+    + " FROM feats, s"
+)

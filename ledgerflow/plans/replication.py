@@ -425,3 +425,117 @@ def compact_archive(spark: SparkSession, root: str, rows_per_file: int = 50_000)
         "row_count",
         "file_count",
     )
+
+
+UNWRAP_CHANGES_SQL = """
+WITH o AS (
+  SELECT DISTINCT "partition", "offset", key, value,
+         CASE WHEN value IS NOT NULL AND json_valid(value) AND starts_with(ltrim(value), '{') THEN value END AS j
+  FROM change_log WHERE topic = 'shop.store.orders'),
+r AS (SELECT *, json_extract_string(j, '$.op') AS op,
+             CASE WHEN json_extract_string(j, '$.op') = 'd' THEN json_extract(j, '$.before') ELSE json_extract(j, '$.after') END AS img
+      FROM o WHERE value IS NULL OR j IS NOT NULL)
+SELECT "partition", "offset", CASE WHEN value IS NOT NULL THEN op END AS op,
+       CASE WHEN value IS NULL THEN TRY_CAST(json_extract_string(key, '$.id') AS BIGINT)
+            ELSE CAST(json_extract(img, '$.id') AS BIGINT) END AS id,
+       CAST(json_extract(img, '$.user_id') AS BIGINT) AS user_id,
+       CAST(json_extract_string(img, '$.total_amount') AS DECIMAL(12,2)) AS total_amount,
+       json_extract_string(img, '$.status') AS status,
+       CAST(json_extract_string(img, '$.updated_at') AS TIMESTAMPTZ) AS updated_at,
+       CAST(json_extract(j, '$.ts_ms') AS BIGINT) AS ts_ms,
+       CASE WHEN value IS NOT NULL THEN op = 'd' END AS is_deleted, value IS NULL AS is_tombstone
+FROM r
+"""
+
+UNWRAP_DOCUMENTS_SQL = """
+WITH o AS (
+  SELECT DISTINCT "partition", "offset", value
+  FROM change_log WHERE topic = 'logs.app_logs.access_logs' AND value IS NOT NULL
+    AND json_valid(value) AND starts_with(ltrim(value), '{')),
+d AS (SELECT "partition", "offset", json_extract_string(value, '$.op') AS op,
+             json_extract_string(value, '$.after') AS doc FROM o),
+v AS (SELECT * FROM d WHERE op <> 'd' AND doc IS NOT NULL AND json_valid(doc) AND starts_with(ltrim(doc), '{'))
+SELECT "partition", "offset", op, json_extract_string(doc, '$._id."$oid"') AS doc_id,
+       CAST(json_extract(doc, '$.user') AS BIGINT) AS "user", json_extract_string(doc, '$.method') AS method,
+       json_extract_string(doc, '$.path') AS path, CAST(json_extract(doc, '$.status') AS INT) AS status,
+       CAST(json_extract(doc, '$.latency_ms') AS INT) AS latency_ms, json_extract_string(doc, '$.ip') AS ip,
+       make_timestamp(CAST(json_extract(doc, '$.ts."$date"') AS BIGINT) * 1000) AS ts,
+       CAST(json_extract(doc, '$.tags') AS VARCHAR[]) AS tags
+FROM v
+"""
+
+SNAPSHOT_THEN_CHANGES_SQL = ENVELOPES_SQL.replace("latest AS (", "snap AS (SELECT \"partition\", max(\"offset\") AS last_snap FROM ok WHERE topic = 'erp.public.purchase_orders' AND op = 'r' GROUP BY 1),\napplied AS (SELECT ok.* FROM ok LEFT JOIN snap USING (\"partition\") WHERE ok.topic = 'erp.public.purchase_orders' AND (ok.op = 'r' OR snap.last_snap IS NULL OR ok.\"offset\" > snap.last_snap)),\nlatest0 AS (", 1) + """
+, cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "offset" DESC) AS rn2 FROM applied) WHERE rn2 = 1 AND op <> 'd')
+SELECT id, CAST(json_extract(img, '$.supplier_id') AS BIGINT) AS supplier_id,
+       CAST(json_extract_string(img, '$.total_amount') AS DECIMAL(12,2)) AS total_amount,
+       json_extract_string(img, '$.status') AS status, CAST(json_extract_string(img, '$.order_date') AS DATE) AS order_date,
+       CAST(json_extract_string(img, '$.updated_at') AS TIMESTAMPTZ) AS updated_at
+FROM cur
+"""
+
+EVOLVE_SCHEMA_SQL = """
+WITH o AS (
+  SELECT DISTINCT "partition", "offset", value FROM change_log
+  WHERE topic = 'shop.store.orders' AND value IS NOT NULL AND json_valid(value) AND starts_with(ltrim(value), '{')
+    AND json_extract_string(value, '$.op') IN ('r', 'c', 'u'))
+SELECT "partition", "offset", CAST(json_extract(value, '$.after.id') AS BIGINT) AS id,
+       json_extract_string(value, '$.after.status') AS status,
+       CAST(json_extract_string(value, '$.after.total_amount') AS DECIMAL(12,2)) AS total_amount,
+       CAST(json_extract_string(value, '$.after.updated_at') AS TIMESTAMPTZ) AS updated_at,
+       json_extract_string(value, '$.after.coupon_code') AS coupon_code
+FROM o
+"""
+
+FLATTEN_DOCUMENTS_SQL = """
+WITH e AS (
+  SELECT key, "offset", value,
+         CASE WHEN value IS NULL THEN 'tombstone' ELSE json_extract_string(value, '$.op') END AS op
+  FROM change_log
+  WHERE topic = 'logs.app_logs.access_logs' AND (value IS NULL OR (json_valid(value) AND starts_with(ltrim(value), '{')))),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn FROM e) WHERE rn = 1),
+d AS (SELECT json_extract_string(value, '$.after') AS doc FROM w WHERE op IN ('r', 'c', 'u')),
+v AS (SELECT doc FROM d WHERE doc IS NOT NULL AND json_valid(doc) AND starts_with(ltrim(doc), '{'))
+SELECT json_extract_string(doc, '$._id."$oid"') AS _id_oid, CAST(json_extract(doc, '$.user') AS BIGINT) AS "user",
+       json_extract_string(doc, '$.method') AS method, json_extract_string(doc, '$.path') AS path,
+       CAST(json_extract(doc, '$.status') AS INT) AS status, CAST(json_extract(doc, '$.latency_ms') AS INT) AS latency_ms,
+       json_extract_string(doc, '$.ip') AS ip, CAST(json_extract(doc, '$.ts."$date"') AS BIGINT) AS ts_date,
+       json_extract_string(doc, '$.meta.agent') AS meta_agent, CAST(json_extract(doc, '$.meta.retry') AS INT) AS meta_retry,
+       CAST(json_extract(doc, '$.tags') AS VARCHAR[]) AS tags
+FROM v
+"""
+
+SEARCH_EXPORT_SQL = """
+WITH e AS (
+  SELECT topic || '-' || strftime(timezone('UTC', "timestamp"), '%Y%m') AS index_name,
+         TRY_CAST(json_extract_string(key, '$.id') AS BIGINT) AS doc_id, "offset", value,
+         CASE WHEN value IS NULL THEN 'tombstone' ELSE json_extract_string(value, '$.op') END AS op
+  FROM change_log
+  WHERE topic = 'shop.store.orders'
+    AND (value IS NULL OR (json_valid(value) AND starts_with(ltrim(value), '{')
+         AND json_extract_string(CASE WHEN json_valid(value) THEN value END, '$.op') IN ('r', 'c', 'u', 'd')))),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY index_name, doc_id ORDER BY "offset" DESC) AS rn FROM e)
+      WHERE rn = 1 AND op IN ('r', 'c', 'u'))
+SELECT index_name, doc_id, json_extract_string(value, '$.after.status') AS status,
+       CAST(json_extract_string(value, '$.after.total_amount') AS DECIMAL(12,2)) AS total_amount,
+       CAST(json_extract_string(value, '$.after.updated_at') AS TIMESTAMPTZ) AS updated_at
+FROM w
+"""
+
+CHANGE_ARCHIVE_SQL = """
+SELECT topic, key, value, "partition", "offset", "timestamp",
+       strftime(timezone('Asia/Shanghai', "timestamp"), '%Y-%m-%d') AS dt,
+       strftime(timezone('Asia/Shanghai', "timestamp"), '%H') AS hour
+FROM change_log
+"""
+
+PARQUET_ARCHIVE_SQL = """
+SELECT topic, key, value, "partition", "offset", "timestamp", year(timezone('UTC', "timestamp"))::INT AS year,
+       month(timezone('UTC', "timestamp"))::INT AS month, day(timezone('UTC', "timestamp"))::INT AS day
+FROM change_log
+"""
+
+COMPACT_ARCHIVE_SQL = """
+SELECT topic, year(timezone('UTC', "timestamp"))::INT AS year, month(timezone('UTC', "timestamp"))::INT AS month,
+       day(timezone('UTC', "timestamp"))::INT AS day, count(*) AS row_count, CAST(ceil(count(*) / 50000) AS BIGINT) AS file_count
+FROM change_log GROUP BY 1, 2, 3, 4
+"""
