@@ -211,10 +211,25 @@ def label_summary(spark: SparkSession, clean: DataFrame) -> DataFrame:
     return counted.unionByName(total_row).groupBy("label").agg(F.sum("tx_count").cast("long").alias("tx_count"))
 
 
-def approx_counterparty_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct counterparties per account (exact for small counts)."""
-    return clean.groupBy("account_id").agg(
-        F.approx_count_distinct("counterparty_account_id", rsd).cast("double").alias("approx_counterparties")
+def approx_counterparty_counts(clean: DataFrame, rsd: float = 0.01, exact_below: int = 32) -> DataFrame:
+    """Distinct counterparties per account: a HyperLogLog++ sketch, made exact for small counts.
+
+    The sketch is one pass with partial aggregation. Linear counting can still be off by one for a
+    handful of values, so accounts whose estimate is below ``exact_below`` are recounted exactly;
+    those accounts have few distinct pairs, so the extra distinct aggregation stays small.
+    """
+    est = clean.groupBy("account_id").agg(
+        F.approx_count_distinct("counterparty_account_id", rsd).alias("_est")
+    )
+    small = est.where(F.col("_est") < F.lit(exact_below)).select("account_id")
+    exact = (
+        clean.select("account_id", "counterparty_account_id")
+        .join(small, "account_id", "left_semi")
+        .groupBy("account_id")
+        .agg(F.count_distinct("counterparty_account_id").alias("_exact"))
+    )
+    return est.join(exact, "account_id", "left").select(
+        "account_id", F.coalesce("_exact", "_est").cast("double").alias("approx_counterparties")
     )
 
 
