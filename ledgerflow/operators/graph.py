@@ -181,8 +181,17 @@ def find_cycles(
 def _cycle_search(
     spark: SparkSession, e: DataFrame, base: str, min_hops: int, max_hops: int, k: int, bound: float
 ) -> DataFrame:
-    """Closed paths grown from their largest edge, pruned by ``bound`` (see ``find_cycles``)."""
-    e = e.persist()
+    """Closed paths grown from their largest edge, pruned by ``bound`` (see ``find_cycles``).
+
+    Each edge carries the largest amount leaving its destination, so a path can be dropped as soon
+    as its next transfer, bounded by that amount, and the remaining ones, bounded by the first
+    amount, cannot lift its total to ``bound``. The last level only joins edges that close the loop.
+    """
+    maxout = e.groupBy(F.col("src").alias("_v")).agg(F.max("amount").alias("dst_maxout"))
+    e = e.join(maxout, e.dst == maxout._v, "left").drop("_v").withColumn(
+        "dst_maxout", F.coalesce(F.col("dst_maxout").cast("double"), F.lit(0.0))
+    )
+    e = _materialize(spark, e, f"{base}/edges")
     amt = F.col("amount").cast("double")
     paths = e.where(amt * F.lit(max_hops) >= F.lit(bound)).select(
         F.col("src").alias("origin"),
@@ -193,17 +202,27 @@ def _cycle_search(
         F.array(F.col("id")).alias("ids"),
         F.array(F.col("src")).alias("srcs"),
         F.array(F.col("amount")).alias("amts"),
+        F.col("dst_maxout").alias("cur_maxout"),
     )
     closed_parts = []
     nxt = e.select(F.col("id").alias("e_id"), F.col("src").alias("e_src"), F.col("dst").alias("e_dst"),
-                   F.col("amount").alias("e_amount"))
+                   F.col("amount").alias("e_amount"), F.col("dst_maxout").alias("e_dst_maxout"))
+
+    def reach(remaining: int):
+        start = F.col("start_amount").cast("double")
+        nxt_cap = F.least(start, F.col("cur_maxout"))
+        return F.col("total").cast("double") + nxt_cap + F.lit(remaining - 1) * start
+
     for hops in range(2, max_hops + 1):
         paths = _materialize(spark, paths, f"{base}/paths{hops - 1}")
         smaller = (F.col("e_amount") < F.col("start_amount")) | (
             (F.col("e_amount") == F.col("start_amount")) & (F.col("e_id") > F.col("start_id"))
         )
+        on = paths.cur == nxt.e_src
+        if hops == max_hops:
+            on = on & (paths.origin == nxt.e_dst)
         grown = (
-            paths.join(nxt, paths.cur == nxt.e_src)
+            paths.join(nxt, on)
             .where(smaller & ~F.array_contains(F.col("ids"), F.col("e_id")))
             .select(
                 "origin",
@@ -214,6 +233,7 @@ def _cycle_search(
                 F.concat(F.col("ids"), F.array(F.col("e_id"))).alias("ids"),
                 F.concat(F.col("srcs"), F.array(F.col("e_src"))).alias("srcs"),
                 F.concat(F.col("amts"), F.array(F.col("e_amount"))).alias("amts"),
+                F.col("e_dst_maxout").alias("cur_maxout"),
             )
         )
         grown = _materialize(spark, grown, f"{base}/grown{hops}")
@@ -233,9 +253,7 @@ def _cycle_search(
         remaining = max_hops - hops
         if remaining == 0:
             break
-        reach = F.col("total").cast("double") + F.lit(remaining) * F.col("start_amount").cast("double")
-        paths = grown.where(reach >= F.lit(bound))
-    e.unpersist()
+        paths = grown.where(reach(remaining) >= F.lit(bound))
     if not closed_parts:
         return spark.createDataFrame([], "ids array<string>, srcs array<string>, amts array<decimal(18,2)>, "
                                          "hops int, total_amount decimal(28,2)")

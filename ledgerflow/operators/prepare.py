@@ -34,8 +34,17 @@ def dedupe_transactions(tx: DataFrame, keep_order=("created_at", "amount")) -> D
     return tx.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def clean_transactions(tx: DataFrame) -> DataFrame:
-    """The clean set: valid rows, deduplicated by transaction id."""
+def clean_transactions(tx: DataFrame, columns=None) -> DataFrame:
+    """The clean set: valid rows, deduplicated by transaction id.
+
+    With ``columns`` only those columns (plus the id, load time and amount that pick the
+    surviving copy) are read and shuffled, so narrow reports scan a fraction of the table. Copies
+    that tie on load time and amount are then ordered by the kept columns only.
+    """
+    if columns is not None:
+        keep = ["transaction_id", "account_id", "created_at", "amount"]
+        keep += [c for c in tx.columns if c in columns and c not in keep]
+        tx = tx.select(*[c for c in tx.columns if c in keep])
     return dedupe_transactions(valid_transactions(tx))
 
 

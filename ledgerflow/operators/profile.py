@@ -55,53 +55,49 @@ def account_windows(clean: DataFrame, size: str = "24 hours", slide: str | None
     )
 
 
-def exact_quantiles(df: DataFrame, col: str, probs, buckets: int = 256) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, probs, ranges: int = 64) -> list[float | None]:
     """Exact linearly interpolated quantiles (position ``(n - 1) * p``), computed without one big task.
 
-    Values are first counted per distinct value. Approximate cut points then split the distinct
-    values into ranges; only the per-range counts (a bounded number of scalars) reach the driver,
-    which picks the ranges holding the wanted ranks. Only those ranges are ranked exactly.
+    Values are counted per distinct value and range-partitioned into ``ranges`` sorted ranges.
+    Only the per-range counts (``ranges`` scalars) reach the driver, which finds the ranges that
+    hold the wanted ranks; only those ranges are ranked, each within its own task.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.persist()
+    ranged = counts.repartitionByRange(ranges, col).withColumn("_range", F.spark_partition_id()).persist()
     try:
-        total = counts.agg(F.sum("_n")).collect()[0][0]
+        per_range = sorted(tuple(r) for r in ranged.groupBy("_range").agg(F.sum("_n")).collect())
+        total = sum(n for _, n in per_range)
         if not total:
             return [None for _ in probs]
-        qs = [i / buckets for i in range(1, buckets)]
-        cuts = counts.agg(F.percentile_approx(col, qs, 10 * buckets)).collect()[0][0]
-        cuts = sorted(set(cuts))
-        cut_arr = F.array(*[F.lit(c) for c in cuts])
-        ranged = counts.withColumn("_range", F.size(F.filter(cut_arr, lambda c: c < F.col(col))))
-        per_range = sorted(tuple(r) for r in ranged.groupBy("_range").agg(F.sum("_n")).collect())
         starts, acc = {}, 0
         for rng, n in per_range:
             starts[rng] = (acc, acc + n)
             acc += n
-        wanted = set()
+        targets = {}
         for p in probs:
             pos = (total - 1) * p
             for rank in {math.floor(pos), math.ceil(pos)}:
-                wanted.add(rank)
-        targets = {}
-        for rank in wanted:
-            for rng, (lo, hi) in starts.items():
-                if lo <= rank < hi:
-                    targets[rank] = rng
+                for rng, (lo, hi) in starts.items():
+                    if lo <= rank < hi:
+                        targets[rank] = rng
         keep = sorted(set(targets.values()))
         w = Window.partitionBy("_range").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = (
             ranged.where(F.col("_range").isin(keep))
             .withColumn("_hi", F.sum("_n").over(w))
-            .select("_range", col, "_n", "_hi")
-            .collect()
+            .withColumn("_lo", F.col("_hi") - F.col("_n"))
         )
+        local = F.lit(False)
+        for rank, rng in targets.items():
+            r = rank - starts[rng][0]
+            local = local | ((F.col("_range") == rng) & (F.col("_lo") <= r) & (F.lit(r) < F.col("_hi")))
+        hits = ranked.where(local).select("_range", col, "_lo", "_hi").collect()
         values = {}
         for rank, rng in targets.items():
-            local = rank - starts[rng][0]
-            for r in ranked:
-                if r["_range"] == rng and r["_hi"] - r["_n"] <= local < r["_hi"]:
-                    values[rank] = r[col]
+            r = rank - starts[rng][0]
+            for h in hits:
+                if h["_range"] == rng and h["_lo"] <= r < h["_hi"]:
+                    values[rank] = h[col]
         out = []
         for p in probs:
             pos = (total - 1) * p
@@ -110,7 +106,7 @@ def exact_quantiles(df: DataFrame, col: str, probs, buckets: int = 256) -> list[
             out.append(a + (b - a) * (pos - lo))
         return out
     finally:
-        counts.unpersist()
+        ranged.unpersist()
 
 
 def describe_amounts(spark: SparkSession, clean: DataFrame, col: str = "amount") -> DataFrame:

@@ -9,8 +9,9 @@ from ledgerflow.operators.prepare import clean_transactions
 from ledgerflow.sources.tables import read_table
 
 
-def clean_set(spark: SparkSession, root: str) -> DataFrame:
-    return clean_transactions(read_table(spark, root, "transactions"))
+def clean_set(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """The clean transaction set of a folder; ``columns`` limits what is read and shuffled."""
+    return clean_transactions(read_table(spark, root, "transactions"), columns)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

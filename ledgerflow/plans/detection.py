@@ -20,7 +20,7 @@ from ledgerflow.sources.tables import read_table
 
 def structuring_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Each account's first burst of at least three payments just under 50,000 within 24 hours."""
-    return sequences.detect_structuring(clean_set(spark, root)).drop("first_transaction_id")
+    return sequences.detect_structuring(clean_set(spark, root, ["transaction_date"])).drop("first_transaction_id")
 
 
 STRUCTURING_BURSTS_SQL = CLEAN_SQL + """
@@ -40,7 +40,7 @@ FROM q WHERE rn = 1
 
 def rapid_flows(spark: SparkSession, root: str) -> DataFrame:
     """Large transfers followed within two hours by a comparable or larger transfer."""
-    return sequences.detect_rapid_flow(clean_set(spark, root)).drop("first_time")
+    return sequences.detect_rapid_flow(clean_set(spark, root, ["transaction_type", "transaction_date"])).drop("first_time")
 
 
 RAPID_FLOWS_SQL = CLEAN_SQL + """
@@ -62,7 +62,7 @@ FROM p WHERE gap <= 7200000000 AND amount > 100000 AND 100 * b >= 85 * a
 
 def daily_series_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Account-days whose total is over three trailing deviations from the trailing seven-day mean."""
-    return sequences.series_anomalies(clean_set(spark, root), days=7, z=3.0)
+    return sequences.series_anomalies(clean_set(spark, root, ["transaction_date"]), days=7, z=3.0)
 
 
 DAILY_SERIES_ANOMALIES_SQL = CLEAN_SQL + f"""
@@ -86,7 +86,7 @@ def rule_engine_job(spark: SparkSession, root: str) -> DataFrame:
 
     The per-rule alert rows are written for review first; the counts are read back from them.
     """
-    clean = clean_set(spark, root).persist()
+    clean = clean_set(spark, root, ["transaction_type", "transaction_date"]).persist()
     try:
         large = score_large_amount(clean).select("account_id", "rule_name", "transaction_id")
         burst = sequences.detect_structuring(clean).select(
@@ -146,7 +146,7 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_set(spark, root)
+    clean = clean_set(spark, root, ["transaction_date", "is_cross_border", "country_destination"])
     feats = account_features(spark, root)
     return scoring.hybrid_score(clean, read_table(spark, root, "watchlist"), feats)
 

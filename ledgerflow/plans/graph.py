@@ -18,7 +18,8 @@ TRANSFERS_SQL = CLEAN_SQL + """
 
 
 def _transfers(spark: SparkSession, root: str) -> DataFrame:
-    return transfers(clean_set(spark, root))
+    cols = ["counterparty_account_id", "transaction_date", "is_suspicious"]
+    return transfers(clean_set(spark, root, cols))
 
 
 def _edges(spark: SparkSession, root: str) -> DataFrame:

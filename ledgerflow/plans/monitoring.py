@@ -37,7 +37,7 @@ HIGH_RISK_SQL = "('VG', 'KY', 'PA', 'AE', 'SC', 'BZ', 'CY')"
 
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Clean, deduplicated payments with UTC time fields, an amount bucket and risk flags."""
-    return enrich_transactions(clean_set(spark, root)).select(
+    return enrich_transactions(clean_set(spark, root, ["transaction_date", "country_destination"])).select(
         "transaction_id",
         "account_id",
         "amount",
@@ -67,7 +67,9 @@ FROM clean
 
 def account_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-account volume, spread, cross-border and night activity, counterparties and active days."""
-    return profile.account_stats(clean_set(spark, root))
+    return profile.account_stats(
+        clean_set(spark, root, ["counterparty_account_id", "transaction_date", "is_cross_border", "country_destination"])
+    )
 
 
 ACCOUNT_STATS_SQL = CLEAN_SQL + f"""
@@ -88,7 +90,7 @@ FROM clean GROUP BY account_id
 
 def account_windows(spark: SparkSession, root: str) -> DataFrame:
     """Payment count, total and distinct counterparties per account and UTC day window."""
-    return profile.account_windows(clean_set(spark, root), "24 hours")
+    return profile.account_windows(clean_set(spark, root, ["counterparty_account_id", "transaction_date"]), "24 hours")
 
 
 ACCOUNT_WINDOWS_SQL = CLEAN_SQL + f"""
@@ -136,7 +138,7 @@ SELECT (SELECT count(*) FROM transactions) AS rows_read,
 
 def describe_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of clean payment amounts."""
-    return profile.describe_amounts(spark, clean_set(spark, root).select("amount"))
+    return profile.describe_amounts(spark, clean_set(spark, root, []).select("amount"))
 
 
 DESCRIBE_AMOUNTS_SQL = CLEAN_SQL + """
@@ -149,7 +151,7 @@ FROM clean
 
 def amount_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
     """Equal-width histogram of clean payment amounts, 50 bins from the minimum to the maximum."""
-    return profile.histogram(spark, clean_set(spark, root).select("amount"), "amount", bins)
+    return profile.histogram(spark, clean_set(spark, root, []).select("amount"), "amount", bins)
 
 
 AMOUNT_HISTOGRAM_SQL = CLEAN_SQL + """
@@ -170,7 +172,7 @@ FROM bins CROSS JOIN b LEFT JOIN c ON c.bin = bins.bin
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     """Clean payments and their total per UTC hour of day."""
-    return profile.time_profile(clean_set(spark, root), "hour")
+    return profile.time_profile(clean_set(spark, root, ["transaction_date"]), "hour")
 
 
 HOURLY_PROFILE_SQL = CLEAN_SQL + f"""
@@ -180,7 +182,7 @@ SELECT {UTC_HOUR_SQL} AS hour, count(*) AS tx_count, sum(amount) AS total_amount
 
 def value_shares(spark: SparkSession, root: str) -> DataFrame:
     """Count and percentage share of each transaction type among clean payments."""
-    return profile.value_shares(clean_set(spark, root), "transaction_type")
+    return profile.value_shares(clean_set(spark, root, ["transaction_type"]), "transaction_type")
 
 
 VALUE_SHARES_SQL = CLEAN_SQL + """
@@ -191,7 +193,7 @@ FROM clean WHERE transaction_type IS NOT NULL GROUP BY transaction_type
 
 def threshold_bunching(spark: SparkSession, root: str) -> DataFrame:
     """Whether clean payments bunch just below the 50,000 reporting line."""
-    return profile.threshold_bunching(clean_set(spark, root))
+    return profile.threshold_bunching(clean_set(spark, root, []))
 
 
 THRESHOLD_BUNCHING_SQL = CLEAN_SQL + """
@@ -204,7 +206,7 @@ FROM (SELECT count(*) FILTER (WHERE amount >= 45000 AND amount < 50000) AS near_
 
 def label_summary(spark: SparkSession, root: str) -> DataFrame:
     """Counts of labelled clean payments: total, normal, suspicious and per scenario."""
-    return profile.label_summary(spark, clean_set(spark, root))
+    return profile.label_summary(spark, clean_set(spark, root, ["is_suspicious", "scenario_type"]))
 
 
 LABEL_SUMMARY_SQL = CLEAN_SQL + """
@@ -217,17 +219,17 @@ UNION ALL SELECT scenario_type, count(*) FROM clean WHERE scenario_type IS NOT N
 
 def approx_counterparty_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct counterparty count per account."""
-    return profile.approx_counterparty_counts(clean_set(spark, root))
+    return profile.approx_counterparty_counts(clean_set(spark, root, ["counterparty_account_id"]))
 
 
 def approx_amount_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles of clean payment amounts from a one-pass quantile sketch."""
-    return profile.approx_quartiles(clean_set(spark, root), "amount")
+    return profile.approx_quartiles(clean_set(spark, root, []), "amount")
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Precision, recall, F1 and support of the four transaction rules against the labels."""
-    clean = clean_set(spark, root)
+    clean = clean_set(spark, root, ["transaction_date", "country_destination", "is_suspicious"])
     judged = clean.select(
         F.col("is_suspicious").alias("label"), (F.size(P.matched_rules()) > 0).alias("prediction")
     )
@@ -256,7 +258,7 @@ FROM r
 
 def large_amount_scores(spark: SparkSession, root: str) -> DataFrame:
     """Payments above 500,000 scored in proportion to their size."""
-    return rules.score_large_amount(clean_set(spark, root))
+    return rules.score_large_amount(clean_set(spark, root, []))
 
 
 LARGE_AMOUNT_SCORES_SQL = CLEAN_SQL + """
@@ -268,7 +270,7 @@ FROM clean WHERE amount > 500000
 
 def cross_border_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Large cross-border payments that are at least the third such payment within seven days."""
-    return rules.rule_cross_border_burst(clean_set(spark, root))
+    return rules.rule_cross_border_burst(clean_set(spark, root, ["transaction_date", "is_cross_border"]))
 
 
 CROSS_BORDER_BURSTS_SQL = CLEAN_SQL + """
@@ -283,7 +285,7 @@ SELECT * FROM (
 
 def new_account_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments of at least 300,000 made within thirty days of the account's opening."""
-    return rules.rule_new_account(clean_set(spark, root), read_table(spark, root, "accounts"))
+    return rules.rule_new_account(clean_set(spark, root, ["transaction_date"]), read_table(spark, root, "accounts"))
 
 
 NEW_ACCOUNT_PAYMENTS_SQL = CLEAN_SQL + f"""
@@ -298,7 +300,7 @@ WHERE c.amount >= 300000
 def shell_company_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Company accounts moving at least 5,000,000 without any salary payment."""
     return rules.rule_shell_company(
-        clean_set(spark, root), read_table(spark, root, "accounts"), read_table(spark, root, "customers")
+        clean_set(spark, root, ["purpose"]), read_table(spark, root, "accounts"), read_table(spark, root, "customers")
     )
 
 
@@ -316,7 +318,7 @@ HAVING sum(c.amount) >= 5000000
 def income_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Payments larger than the paying customer's declared annual income."""
     return rules.rule_income_mismatch(
-        clean_set(spark, root), read_table(spark, root, "accounts"), read_table(spark, root, "customers")
+        clean_set(spark, root, []), read_table(spark, root, "accounts"), read_table(spark, root, "customers")
     )
 
 
@@ -329,7 +331,7 @@ WHERE u.annual_income IS NOT NULL AND c.amount > u.annual_income
 
 def rule_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The four transaction rules over the clean set: one alert per transaction and rule met."""
-    return rules.rule_alerts(clean_set(spark, root))
+    return rules.rule_alerts(clean_set(spark, root, ["transaction_date", "country_destination"]))
 
 
 RULE_ALERTS_SQL = CLEAN_SQL + f"""
@@ -346,13 +348,13 @@ UNION ALL SELECT transaction_id, account_id, amount, 'CROSS_BORDER', 'RULE', 'HI
 
 def suspicious_reports(spark: SparkSession, root: str) -> DataFrame:
     """Rule alerts turned into case reports weighted by the active rule catalogue."""
-    alerts = rules.rule_alerts(clean_set(spark, root))
+    alerts = rules.rule_alerts(clean_set(spark, root, ["transaction_date", "country_destination"]))
     return rules.suspicious_reports(alerts, read_table(spark, root, "aml_rules"))
 
 
 def report_page(spark: SparkSession, root: str, page: int = 2, size: int = 10) -> DataFrame:
     """Page 2 of ten clean payments sorted by amount, largest first."""
-    clean = clean_set(spark, root).select("transaction_id", "account_id", "amount")
+    clean = clean_set(spark, root, []).select("transaction_id", "account_id", "amount")
     return paginate(clean, "amount", "transaction_id", page, size, "desc").select(
         "position", "transaction_id", "account_id", "amount"
     )

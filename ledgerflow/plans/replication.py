@@ -364,8 +364,7 @@ def warehouse_load_job(spark: SparkSession, root: str, batch_rows: int = 10_000)
     out = work_dir(spark, "warehouse_load_job")
     try:
         for topic in cdc.ROW_SCHEMAS:
-            target = cdc.route_table(F.lit(topic), ROUTED_SOURCES, "ods_", "")
-            name = spark.range(1).select(target).collect()[0][0]
+            name = "ods_" + topic.split(".")[-1]
             state = cdc.current_state(log, topic).drop("op")
             sinks.write_warehouse(state, f"{out}/{name}", batch_rows)
     finally:
@@ -402,22 +401,19 @@ def parquet_archive_job(spark: SparkSession, root: str) -> DataFrame:
     return back.select("topic", "key", "value", "partition", "offset", "timestamp", "year", "month", "day")
 
 
-def compact_archive(spark: SparkSession, root: str, rows_per_file: int = 50_000) -> DataFrame:
-    """A day-partitioned archive of small files rewritten beside it into files of 50,000 rows.
+def compact_archive_run(spark: SparkSession, source: str, live_root: str, rows_per_file: int = 50_000,
+                        partition_cols=("topic", "year", "month", "day")) -> DataFrame:
+    """Compact a day-partitioned Parquet archive into files of ``rows_per_file`` rows beside it.
 
-    Readers are switched to the compacted copy by a commit marker only after it is complete; the
-    result counts rows and files per partition of the live copy.
+    The compacted copy is written as a new version under ``live_root`` and readers are switched to
+    it by a commit marker only after it is complete. Returns rows and files per partition of the
+    live copy.
     """
-    base = work_dir(spark, "compact_archive")
-    small = f"{base}/small"
-    archive.archive_parquet(_log(spark, root).repartition(16), small, max_records=500)
-    live_root = f"{base}/live"
     version = versioned.new_version_id()
-    archive.compact_files(spark, small, versioned.version_path(live_root, version), ["topic", "year", "month", "day"],
-                          rows_per_file)
+    archive.compact_files(spark, source, versioned.version_path(live_root, version), list(partition_cols), rows_per_file)
     versioned.commit(spark, live_root, version)
     current = versioned.version_path(live_root, versioned.latest_version(spark, live_root))
-    return archive.files_per_partition(spark, current, ["topic", "year", "month", "day"]).select(
+    return archive.files_per_partition(spark, current, list(partition_cols)).select(
         "topic",
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
@@ -534,8 +530,3 @@ SELECT topic, key, value, "partition", "offset", "timestamp", year(timezone('UTC
 FROM change_log
 """
 
-COMPACT_ARCHIVE_SQL = """
-SELECT topic, year(timezone('UTC', "timestamp"))::INT AS year, month(timezone('UTC', "timestamp"))::INT AS month,
-       day(timezone('UTC', "timestamp"))::INT AS day, count(*) AS row_count, CAST(ceil(count(*) / 50000) AS BIGINT) AS file_count
-FROM change_log GROUP BY 1, 2, 3, 4
-"""

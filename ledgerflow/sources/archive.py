@@ -73,34 +73,33 @@ def archive_parquet(df: DataFrame, root: str, layout=("topic", "year", "month",
 def compact_files(spark: SparkSession, source: str, target: str, partition_cols, rows_per_file: int) -> None:
     """Rewrite an archive into ``target`` with ``ceil(rows / rows_per_file)`` files per partition.
 
-    Rows are numbered within each partition without gathering a partition into one task: every
-    input split counts its rows per partition, the driver turns those (bounded) counts into
-    offsets, and each row's chunk is ``(offset + position in split) div rows_per_file``. Each chunk
-    then goes to one task and becomes one file, so large partitions are written in parallel.
+    Rows are numbered within each partition without gathering a partition into one task: each
+    input split counts its rows per partition, a running sum over the splits of a partition gives
+    every split its starting offset, and a row's chunk is ``(offset + position in split) div
+    rows_per_file``. Each chunk then goes to one task and becomes one file, so large partitions
+    are written in parallel.
     """
+    from pyspark.sql import Window
+
     cols = list(partition_cols)
     src = spark.read.parquet(source)
     data_cols = [c for c in src.columns if c not in cols]
     mid = F.monotonically_increasing_id()
-    indexed = src.withColumn("_mid", mid).withColumn("_split", F.shiftright("_mid", 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    indexed = (
+        src.withColumn("_mid", mid)
+        .withColumn("_split", F.shiftright("_mid", 33))
+        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .persist()
     )
-    indexed = indexed.persist()
     try:
-        per_split = indexed.groupBy(*cols, "_split").agg(F.count(F.lit(1)).alias("_n")).collect()
-        offsets, running = [], {}
-        for r in sorted(per_split, key=lambda r: (tuple(str(r[c]) for c in cols), r["_split"])):
-            k = tuple(r[c] for c in cols)
-            start = running.get(k, 0)
-            offsets.append((*k, r["_split"], start))
-            running[k] = start + r["_n"]
-        schema = ", ".join(f"`{c}` {src.schema[c].dataType.simpleString()}" for c in cols) + ", _split long, _start long"
-        offs = spark.createDataFrame(offsets, schema)
-        rank = indexed.join(F.broadcast(offs), [*cols, "_split"]).withColumn(
+        per_split = indexed.groupBy(*cols, "_split").agg(F.count(F.lit(1)).alias("_n"))
+        before = Window.partitionBy(*cols).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_split.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+        chunked = indexed.join(offsets, [*cols, "_split"]).withColumn(
             "_chunk", F.floor((F.col("_start") + F.col("_pos")) / F.lit(rows_per_file))
         )
         (
-            rank.repartition(*cols, "_chunk")
+            chunked.repartition(*cols, "_chunk")
             .select(*data_cols, *cols)
             .write.mode("errorifexists")
             .option("maxRecordsPerFile", rows_per_file)

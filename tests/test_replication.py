@@ -40,18 +40,35 @@ def test_archives_round_trip(spark, sf01):
     assert daily.count() == log.count()
 
 
-def test_compaction_file_counts(spark, sf01):
-    res = R.compact_archive(spark, sf01, rows_per_file=50_000).collect()
+def _small_archive(spark, sf01, tmp_path):
+    from ledgerflow.sources import archive
+
+    small = str(tmp_path / "small")
+    archive.archive_parquet(read_table(spark, sf01, "change_log").repartition(8), small, max_records=100)
+    return small
+
+
+def test_compaction_file_counts(spark, sf01, tmp_path):
+    small = _small_archive(spark, sf01, tmp_path)
+    res = R.compact_archive_run(spark, small, str(tmp_path / "live"), rows_per_file=50_000).collect()
     log = read_table(spark, sf01, "change_log")
     assert sum(r["row_count"] for r in res) == log.count()
     for r in res:
         assert r["file_count"] == -(-r["row_count"] // 50_000)
 
 
-def test_compaction_splits_large_partitions(spark, sf01):
-    res = R.compact_archive(spark, sf01, rows_per_file=7).collect()
+def test_compaction_splits_large_partitions(spark, sf01, tmp_path):
+    small = _small_archive(spark, sf01, tmp_path)
+    live = str(tmp_path / "live")
+    res = R.compact_archive_run(spark, small, live, rows_per_file=7).collect()
     for r in res:
         assert r["file_count"] == -(-r["row_count"] // 7)
+    from ledgerflow.sources import versioned
+
+    before = spark.read.parquet(small)
+    after = spark.read.parquet(versioned.version_path(live, versioned.latest_version(spark, live)))
+    assert before.exceptAll(after.select(before.columns)).count() == 0
+    assert after.select(before.columns).exceptAll(before).count() == 0
 
 
 def test_unwrap_changes_keeps_tombstones(spark, sf01):
