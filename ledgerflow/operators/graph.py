@@ -138,28 +138,31 @@ def find_cycles(
     Exact branch and bound. Every cycle is grown once, from its largest transfer (by amount, then
     smallest id), so all later transfers are smaller than the first. A lower bound ``L`` on the
     k-th best total comes from the cycles among the heaviest transfers (doubling their number
-    until ``k`` cycles are found); a path is dropped when even ``max_hops`` transfers as large as
-    its first cannot reach ``L``, and ``L`` rises as cycles are found. Cycles are written starting
-    at their smallest transaction id; ties rank by the id sequence.
+    until ``k`` cycles are found); a path is dropped when its remaining transfers, each at most its
+    first and the next one at most the largest amount leaving its current account, cannot reach
+    ``L``, and ``L`` rises as cycles are found. Cycles are written starting at their smallest
+    transaction id; ties rank by the id sequence.
     """
     e = edges.where(F.col("amount") > F.lit(min_amount)).select(
         F.col("transaction_id").alias("id"), "src", "dst", F.col("amount").alias("amount")
     )
+    maxout = e.groupBy(F.col("src").alias("_v")).agg(F.max("amount").cast("double").alias("dst_maxout"))
+    e = e.join(maxout, e.dst == maxout._v, "left").drop("_v").withColumn(
+        "dst_maxout", F.coalesce(F.col("dst_maxout"), F.lit(0.0))
+    )
     base = work_dir(spark, "find_cycles")
     e = _materialize(spark, e, f"{base}/edges")
     total_edges = e.count()
-    bound, found = 0.0, None
-    m = seed_edges
+    bound, m = 0.0, seed_edges
     while True:
         top = e.orderBy(F.col("amount").desc(), F.col("id").asc()).limit(m)
-        found = _cycle_search(spark, top, base + f"/seed{m}", min_hops, max_hops, k, 0.0)
-        best = found.orderBy(F.col("total_amount").desc()).limit(k).select("total_amount").collect()
+        found, best = _cycle_search(spark, top, base + f"/seed{m}", min_hops, max_hops, k, 0.0)
         if len(best) >= k or m >= total_edges:
-            bound = float(best[-1][0]) if len(best) >= k else 0.0
+            bound = best[-1] if len(best) >= k else 0.0
             break
         m *= 2
     if m < total_edges:
-        found = _cycle_search(spark, e, base + "/full", min_hops, max_hops, k, bound)
+        found, _best = _cycle_search(spark, e, base + "/full", min_hops, max_hops, k, bound)
     n = F.size("ids")
     pos = F.array_position(F.col("ids"), F.array_min(F.col("ids"))).cast("int")
     rotated = found.select(
@@ -180,18 +183,13 @@ def find_cycles(
 
 def _cycle_search(
     spark: SparkSession, e: DataFrame, base: str, min_hops: int, max_hops: int, k: int, bound: float
-) -> DataFrame:
+):
     """Closed paths grown from their largest edge, pruned by ``bound`` (see ``find_cycles``).
 
-    Each edge carries the largest amount leaving its destination, so a path can be dropped as soon
-    as its next transfer, bounded by that amount, and the remaining ones, bounded by the first
-    amount, cannot lift its total to ``bound``. The last level only joins edges that close the loop.
+    Returns the closed paths and the best ``k`` totals found. Each level is written once; the
+    closed paths and the paths to grow further are filters over that written level. The last
+    level only joins edges that close the loop.
     """
-    maxout = e.groupBy(F.col("src").alias("_v")).agg(F.max("amount").alias("dst_maxout"))
-    e = e.join(maxout, e.dst == maxout._v, "left").drop("_v").withColumn(
-        "dst_maxout", F.coalesce(F.col("dst_maxout").cast("double"), F.lit(0.0))
-    )
-    e = _materialize(spark, e, f"{base}/edges")
     amt = F.col("amount").cast("double")
     paths = e.where(amt * F.lit(max_hops) >= F.lit(bound)).select(
         F.col("src").alias("origin"),
@@ -204,17 +202,15 @@ def _cycle_search(
         F.array(F.col("amount")).alias("amts"),
         F.col("dst_maxout").alias("cur_maxout"),
     )
-    closed_parts = []
     nxt = e.select(F.col("id").alias("e_id"), F.col("src").alias("e_src"), F.col("dst").alias("e_dst"),
                    F.col("amount").alias("e_amount"), F.col("dst_maxout").alias("e_dst_maxout"))
+    closed_parts, best = [], []
 
     def reach(remaining: int):
         start = F.col("start_amount").cast("double")
-        nxt_cap = F.least(start, F.col("cur_maxout"))
-        return F.col("total").cast("double") + nxt_cap + F.lit(remaining - 1) * start
+        return F.col("total").cast("double") + F.least(start, F.col("cur_maxout")) + F.lit(remaining - 1) * start
 
     for hops in range(2, max_hops + 1):
-        paths = _materialize(spark, paths, f"{base}/paths{hops - 1}")
         smaller = (F.col("e_amount") < F.col("start_amount")) | (
             (F.col("e_amount") == F.col("start_amount")) & (F.col("e_id") > F.col("start_id"))
         )
@@ -239,28 +235,27 @@ def _cycle_search(
         grown = _materialize(spark, grown, f"{base}/grown{hops}")
         if hops >= min_hops:
             closed = grown.where((F.col("cur") == F.col("origin")) & (F.col("total").cast("double") >= F.lit(bound)))
-            closed = _materialize(
-                spark, closed.select("ids", "srcs", "amts", F.lit(hops).alias("hops"), F.col("total").alias("total_amount")),
-                f"{base}/closed{hops}",
+            closed_parts.append(
+                closed.select("ids", "srcs", "amts", F.lit(hops).alias("hops"), F.col("total").alias("total_amount"))
             )
-            closed_parts.append(closed)
-            found = closed_parts[0]
+            union = closed_parts[0]
             for c in closed_parts[1:]:
-                found = found.unionByName(c)
-            best = found.orderBy(F.col("total_amount").desc()).limit(k).select("total_amount").collect()
+                union = union.unionByName(c)
+            best = [float(r[0]) for r in union.orderBy(F.col("total_amount").desc()).limit(k).select("total_amount").collect()]
             if len(best) >= k:
-                bound = max(bound, float(best[-1][0]))
+                bound = max(bound, best[-1])
         remaining = max_hops - hops
         if remaining == 0:
             break
         paths = grown.where(reach(remaining) >= F.lit(bound))
     if not closed_parts:
-        return spark.createDataFrame([], "ids array<string>, srcs array<string>, amts array<decimal(18,2)>, "
-                                         "hops int, total_amount decimal(28,2)")
+        empty = spark.createDataFrame([], "ids array<string>, srcs array<string>, amts array<decimal(18,2)>, "
+                                          "hops int, total_amount decimal(28,2)")
+        return empty, best
     found = closed_parts[0]
     for c in closed_parts[1:]:
         found = found.unionByName(c)
-    return found
+    return found, best
 
 
 def _timed_step(paths: DataFrame, e: DataFrame, horizon_us: int) -> DataFrame:
@@ -304,7 +299,6 @@ def timed_cycles(spark: SparkSession, edges: DataFrame, min_hops: int = 3, max_h
     )
     found = []
     for hops in range(2, max_hops + 1):
-        paths = _materialize(spark, paths, f"{base}/paths{hops - 1}")
         step = _timed_step(paths, e, horizon).select(
             "origin", F.col("e_dst").alias("cur"), "start_us", F.col("e_us").alias("last_us"), "start_time",
             F.timestamp_micros(F.col("e_us")).alias("end_time"),
@@ -343,11 +337,12 @@ def layering_chains(spark: SparkSession, edges: DataFrame, hops: int = 4, hours:
         F.array("src", "dst").alias("seen"),
     )
     for h in range(2, hops + 1):
-        paths = _materialize(spark, paths, f"{base}/paths{h - 1}")
         paths = _timed_step(paths, e, horizon).where(~F.array_contains(F.col("seen"), F.col("e_dst"))).select(
             "origin", F.col("e_dst").alias("cur"), "start_us", F.col("e_us").alias("last_us"), "first_amount",
             F.concat("seen", F.array("e_dst")).alias("seen"),
         )
+        if h < hops:
+            paths = _materialize(spark, paths, f"{base}/paths{h}")
     return paths.groupBy("origin", F.col("cur").alias("destination")).agg(
         F.count(F.lit(1)).alias("chain_count"), F.sum("first_amount").cast("decimal(28,2)").alias("total_amount")
     )
