@@ -140,13 +140,43 @@ def current_state(changes: DataFrame, topic: str, schema: str | None = None, kee
     return out if keep_deletes else out.where(F.col("op") != F.lit("d"))
 
 
-def unwrap_changes(changes: DataFrame, topic: str, fields: list[str], schema: str | None = None) -> DataFrame:
+def apply_changes(target: DataFrame, changes: DataFrame, topic: str, schema: str | None = None) -> DataFrame:
+    """Apply a change log to a table that carries ``_version`` (the offset it was built from).
+
+    The table's rows enter as snapshots at their version; per id the highest version wins, and a
+    winning delete removes the row. Replaying changes already applied changes nothing.
+    """
+    rows = change_rows(changes, topic, schema)
+    fields = rows.schema["row"].dataType.fieldNames()
+    base = target.select(
+        F.col("id").cast("bigint").alias("id"),
+        F.lit("r").alias("op"),
+        F.col("_version").alias("_offset"),
+        F.struct(*[F.col(f) for f in fields]).cast(rows.schema["row"].dataType).alias("row"),
+    )
+    merged = base.unionByName(rows.select("id", "op", "_offset", "row"))
+    latest = merged.groupBy("id").agg(F.max_by(F.struct("op", "row", "_offset"), "_offset").alias("_w"))
+    live = latest.where(F.col("_w.op") != F.lit("d"))
+    return live.select(
+        "id", *[F.col("_w.row")[f].alias(f) for f in fields if f != "id"], F.col("_w._offset").alias("_version")
+    )
+
+
+def unwrap_changes(changes: DataFrame, topic: str, fields: list[str], schema: str | None = None,
+                   deletes: str = "rewrite") -> DataFrame:
     """Flat rows per distinct ``(partition, offset)``: ``after`` for r, c, u; ``before`` with
-    ``is_deleted`` for d; a tombstone keeps its key id and ``is_tombstone``. Bad values are left out."""
+    ``is_deleted`` for d; a tombstone keeps its key id and ``is_tombstone``. Bad values are left out.
+
+    ``deletes="drop"`` instead drops delete records and tombstones, keeping only row images.
+    """
+    if deletes not in ("rewrite", "drop"):
+        raise ValueError("deletes must be 'rewrite' or 'drop'")
     schema = schema or ROW_SCHEMAS[topic]
     d = decode(changes.where(F.col("topic") == F.lit(topic)))
     tomb = F.col("value").isNull()
     d = d.where(tomb | F.col("_v").isNotNull())
+    if deletes == "drop":
+        d = d.where(~tomb & (F.col("op") != F.lit("d")))
     img = image(schema)
     cols = [
         F.col("partition"),

@@ -132,9 +132,13 @@ def find_cycles(
     min_amount: float = 10_000,
     k: int = 20,
     seed_edges: int = 2_000,
+    rotations: bool = False,
 ) -> DataFrame:
     """The ``k`` closed paths of ``min_hops``..``max_hops`` distinct transfers with the highest total.
 
+    With ``rotations=True`` every rotation of a cycle is its own row, as a path query that may
+    start anywhere returns them; the top ``k`` rows then come from at most ``k`` distinct cycles.
+
     Exact branch and bound. Every cycle is grown once, from its largest transfer (by amount, then
     smallest id), so all later transfers are smaller than the first. A lower bound ``L`` on the
     k-th best total comes from the cycles among the heaviest transfers (doubling their number
@@ -171,7 +175,17 @@ def find_cycles(
         _rotate("amts", pos, n).alias("amounts"),
         F.col("hops").cast("int").alias("hops"),
         F.col("total_amount").cast("decimal(28,2)").alias("total_amount"),
-    ).withColumn("accounts", F.concat(F.col("srcs"), F.array(F.col("srcs")[0])))
+    )
+    if rotations:
+        shift = F.explode(F.sequence(F.lit(1), F.col("hops"))).alias("_p")
+        rotated = rotated.select("*", shift).select(
+            _rotate("transaction_ids", F.col("_p"), F.col("hops")).alias("transaction_ids"),
+            _rotate("srcs", F.col("_p"), F.col("hops")).alias("srcs"),
+            _rotate("amounts", F.col("_p"), F.col("hops")).alias("amounts"),
+            "hops",
+            "total_amount",
+        )
+    rotated = rotated.withColumn("accounts", F.concat(F.col("srcs"), F.array(F.col("srcs")[0])))
     top_k = rotated.orderBy(F.col("total_amount").desc(), F.col("transaction_ids").asc()).limit(k)
     from pyspark.sql import Window
 

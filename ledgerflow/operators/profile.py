@@ -131,6 +131,40 @@ def describe_amounts(spark: SparkSession, clean: DataFrame, col: str = "amount")
     )
 
 
+def describe_columns(spark: SparkSession, df: DataFrame, cols) -> DataFrame:
+    """``describe_amounts`` for several numeric columns, one row per column (``column`` first)."""
+    out = None
+    for c in cols:
+        one = describe_amounts(spark, df.select(F.col(c).cast("double").alias(c)), c).select(
+            F.lit(c).alias("column"), "*"
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def alert_summary(alerts: DataFrame, rule_col: str = "rule_name", names=None) -> DataFrame:
+    """Alerts and distinct accounts per rule; with ``names`` every listed rule has a row (zeros)."""
+    counts = alerts.groupBy(rule_col).agg(
+        F.count(F.lit(1)).alias("alert_count"), F.count_distinct("account_id").alias("account_count")
+    )
+    if names is None:
+        return counts
+    spark = alerts.sparkSession
+    listed = spark.createDataFrame([(n,) for n in names], f"{rule_col} string")
+    return listed.join(counts, rule_col, "left").select(
+        rule_col,
+        F.coalesce("alert_count", F.lit(0)).cast("long").alias("alert_count"),
+        F.coalesce("account_count", F.lit(0)).cast("long").alias("account_count"),
+    )
+
+
+def pipeline_counts(raw: DataFrame, clean: DataFrame, enriched: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Rows read, cleaned and enriched, and alerts raised, as one row (four counting passes)."""
+    spark = raw.sparkSession
+    row = (raw.count(), clean.count(), enriched.count(), alerts.count())
+    return spark.createDataFrame([row], "rows_read long, rows_cleaned long, rows_enriched long, alerts long")
+
+
 def histogram(spark: SparkSession, df: DataFrame, col: str = "amount", bins: int = 50, where=None) -> DataFrame:
     """Equal-width histogram from min to max; the last bin also holds the maximum; every bin present.
 

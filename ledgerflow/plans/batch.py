@@ -41,12 +41,9 @@ def monitoring_batch_run(spark: SparkSession, raw_root: str, out: str) -> DataFr
         "transaction_id string, account_id string, amount decimal(18,2), scenario_type string, "
         "detection_method string, alert_level string",
     )
-    counts = raw.agg(F.count(F.lit(1)).alias("rows_read")).collect()[0][0]
-    kept = enriched.count()
-    raised = alerts.count()
-    spark.createDataFrame(
-        [(counts, kept, kept, raised)], "rows_read long, rows_cleaned long, rows_enriched long, alerts long"
-    ).coalesce(1).write.mode("overwrite").json(f"{out}/stage_counts")
+    profile.pipeline_counts(raw, enriched, enriched, alerts).coalesce(1).write.mode("overwrite").json(
+        f"{out}/stage_counts"
+    )
     return alerts
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.timefields import utc_hour
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import models, scoring, sequences
-from ledgerflow.operators.profile import classification_metrics
+from ledgerflow.operators.profile import alert_summary, classification_metrics
 from ledgerflow.operators.rules import score_large_amount
 from ledgerflow.plans.common import clean_set
 from ledgerflow.plans.monitoring import CLEAN_SQL, UTC_DATE_SQL, UTC_HOUR_SQL
@@ -102,15 +102,7 @@ def rule_engine_job(spark: SparkSession, root: str) -> DataFrame:
     finally:
         clean.unpersist()
     alerts = spark.read.parquet(f"{out}/alerts")
-    names = spark.createDataFrame([("LARGE_AMOUNT",), ("STRUCTURING",), ("RAPID_FLOW",)], "rule_name string")
-    counts = alerts.groupBy("rule_name").agg(
-        F.count(F.lit(1)).alias("alert_count"), F.count_distinct("account_id").alias("account_count")
-    )
-    return names.join(counts, "rule_name", "left").select(
-        "rule_name",
-        F.coalesce("alert_count", F.lit(0)).cast("long").alias("alert_count"),
-        F.coalesce("account_count", F.lit(0)).cast("long").alias("account_count"),
-    )
+    return alert_summary(alerts, "rule_name", ["LARGE_AMOUNT", "STRUCTURING", "RAPID_FLOW"])
 
 
 def account_features(spark: SparkSession, root: str) -> DataFrame:

@@ -127,3 +127,18 @@ def test_top_cycles_matches_sql_bruteforce_on_large_edges(spark, sf01, duck_sf01
     """
     want = duck_sf01.execute(sql).fetchall()
     assert [list(r["transaction_ids"]) for r in got] == [list(w[0]) for w in want]
+
+
+def test_find_cycles_with_rotations(spark):
+    # Made-up triangle and square sharing an account.
+    import decimal
+
+    raw = [("a", "b", 50), ("b", "c", 40), ("c", "a", 30), ("c", "d", 45), ("d", "e", 25), ("e", "c", 35)]
+    rows = [(f"T{i:03d}", (s, d, decimal.Decimal(a))) for i, (s, d, a) in enumerate(raw)]
+    got = G.find_cycles(spark, _edges_df(spark, rows), 3, 6, 10, 20, rotations=True).collect()
+    # The figure-eight through c (six transfers), the triangle and the square, each in every rotation.
+    assert [r["total_amount"] for r in got] == [225] * 6 + [120] * 3 + [105] * 3
+    tri = sorted(tuple(r["transaction_ids"]) for r in got if r["total_amount"] == 120)
+    assert tri == [("T000", "T001", "T002"), ("T001", "T002", "T000"), ("T002", "T000", "T001")]
+    for r in got:
+        assert r["accounts"][0] == r["accounts"][-1] and len(r["transaction_ids"]) == r["hops"]

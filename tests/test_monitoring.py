@@ -35,3 +35,13 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf01, duck_sf01, query, sql):
     assert_same_rows(spark_rows(query(spark, sf01)), duck_rows(duck_sf01, sql))
+
+
+def test_describe_columns_matches_single_column(spark, sf01):
+    from ledgerflow.operators import profile
+    from ledgerflow.plans.common import clean_set
+
+    clean = clean_set(spark, sf01, [])
+    both = profile.describe_columns(spark, clean, ["amount"]).collect()[0]
+    one = M.describe_amounts(spark, sf01).collect()[0]
+    assert both["n"] == one["n"] and abs(both["p50"] - one["p50"]) < 1e-9

@@ -98,3 +98,35 @@ def test_documents(spark, sf01):
     assert flat.count() == flat.select("_id_oid").distinct().count()
     search = R.search_export_job(spark, sf01)
     assert search.count() == search.select("index_name", "doc_id").distinct().count()
+
+
+def test_apply_changes_to_a_table_equals_replaying_the_log(spark, sf01):
+    from ledgerflow.operators import cdc
+
+    log = read_table(spark, sf01, "change_log").where(F.col("topic") == R.PRODUCTS)
+    cut = log.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset)")).collect()[0][0]
+    first = log.where(F.col("offset") <= cut)
+    table = cdc.current_state(first, R.PRODUCTS).drop("op")
+    # The second half, with a replay of a few records of the first half.
+    rest = log.where(F.col("offset") > cut).unionByName(first.limit(20))
+    applied = cdc.apply_changes(table, rest, R.PRODUCTS)
+    want = cdc.current_state(log, R.PRODUCTS).drop("op")
+    cols = applied.columns
+    assert applied.exceptAll(want.select(cols)).count() == 0
+    assert want.select(cols).exceptAll(applied).count() == 0
+
+
+def test_unwrap_changes_drop_mode(spark, sf01):
+    from ledgerflow.operators import cdc
+
+    rows = cdc.unwrap_changes(read_table(spark, sf01, "change_log"), R.ORDERS, ["id", "status"], deletes="drop")
+    assert rows.where("is_deleted OR is_tombstone").count() == 0
+    assert rows.count() > 0
+
+
+def test_read_changes_filters_topics(spark, sf01):
+    from ledgerflow.sources.changes import read_changes
+    from ledgerflow.sources.tables import table_path
+
+    df = read_changes(spark, table_path(sf01, "change_log"), topics=[R.USERS])
+    assert df.select("topic").distinct().collect()[0][0] == R.USERS

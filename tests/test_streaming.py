@@ -17,7 +17,13 @@ from ledgerflow.streaming import alerts, replicate
 from ledgerflow.streaming.sources import read_epochs, stream_files
 from ledgerflow.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, duck_rows, spark_rows
-from tests.conftest import data_dir
+from pyspark.sql import functions as F
+
+from tests.conftest import data_dir, duck_over
+
+
+def duck_over_folder(sf):
+    return duck_over(data_dir(sf))
 
 
 def test_feed_ingest_matches_sql(spark, sf01, duck_sf01):
@@ -120,3 +126,56 @@ def test_stream_windows_are_a_subset_of_batch_windows(spark, sf):
     joined = stream.alias("s").join(batch.alias("b"), ["account_id", "window_start"])
     assert joined.count() == stream.count()
     assert joined.where("s.window_tx_count > b.window_tx_count").count() == 0
+
+
+def test_revenue_stream_survives_restart(spark, tmp_path):
+    log = pq.read_table(os.path.join(data_dir("sf0.01"), "change_log.parquet"))
+    src = str(tmp_path / "src")
+    n = log.num_rows
+    _split(log.slice(0, n // 3), 2, src, 0)
+    state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
+    replicate.stream_revenue(stream_files(spark, src, SCHEMAS["change_log"]), state, ck).awaitTermination()
+    _split(log.slice(n // 3), 3, src, 10)
+    replicate.stream_revenue(stream_files(spark, src, SCHEMAS["change_log"]), state, ck).awaitTermination()
+    got = spark_rows(replicate.read_revenue(spark, state))
+    assert_same_rows(got, duck_rows(duck_over_folder("sf0.01"), R.DAILY_CATEGORY_REVENUE_SQL))
+
+
+def test_feed_ingest_survives_restart(spark, tmp_path):
+    from ledgerflow.sources.tables import read_table
+    from ledgerflow.streaming import ingest
+
+    folder = data_dir("sf0.01")
+    import pyarrow.compute as pc
+
+    feed = pq.read_table(os.path.join(folder, "tx_feed.parquet"))
+    batches = sorted(set(feed.column("batch_no").to_pylist()))
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    cuts = [batches[round(i * len(batches) / 4)] for i in range(4)] + [batches[-1] + 1]
+
+    def deliver(i):
+        # Each file holds whole feed batches, in batch order.
+        part = feed.filter(pc.and_(pc.greater_equal(feed["batch_no"], cuts[i]), pc.less(feed["batch_no"], cuts[i + 1])))
+        p = os.path.join(src, f"part-{i:04d}.parquet")
+        pq.write_table(part, p)
+        os.utime(p, (time.time() + i, time.time() + i))
+
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    target = read_table(spark, folder, "transactions")
+    deliver(0)
+    deliver(1)
+    ingest.feed_ingest(stream_files(spark, src, SCHEMAS["tx_feed"]), target, out, ck).awaitTermination()
+    deliver(2)
+    deliver(3)
+    ingest.feed_ingest(stream_files(spark, src, SCHEMAS["tx_feed"]), target, out, ck).awaitTermination()
+    got = read_epochs(spark, f"{out}/inserted", ingest.INSERTED_SCHEMA).select(
+        "transaction_id", "account_id", "amount", "transaction_date", "batch_no"
+    )
+    assert_same_rows(spark_rows(got), duck_rows(duck_over_folder("sf0.01"), S.FEED_INGEST_STREAM_SQL))
+    log = read_epochs(spark, f"{out}/load_log", "log_id string, source_system string, table_name string, "
+                      "records_loaded bigint, load_status string, start_time timestamp, end_time timestamp, "
+                      "error_message string")
+    assert log.select("log_id").distinct().count() == log.count()
+    assert log.where("load_status <> 'SUCCESS'").count() == 0
+    assert log.agg(F.sum("records_loaded")).collect()[0][0] == got.count()
