@@ -48,6 +48,25 @@ def clean_transactions(tx: DataFrame, columns=None) -> DataFrame:
     return dedupe_transactions(valid_transactions(tx))
 
 
+def clean_matching(tx: DataFrame, predicate, columns=None) -> DataFrame:
+    """Clean rows that satisfy ``predicate``, without deduplicating the whole table.
+
+    The surviving copy of an id is chosen among all its copies, so the predicate cannot simply be
+    applied before deduplication. Instead the ids with at least one matching valid copy are found
+    first (a filtered scan), only the copies of those ids are deduplicated, and the predicate is
+    applied to the survivors. For a selective rule the full table is scanned but only the
+    candidates are shuffled: the id set is broadcast or turned into a runtime filter when small.
+    ``predicate`` must depend on the row's own columns only.
+    """
+    if columns is not None:
+        keep = ["transaction_id", "account_id", "created_at", "amount"]
+        keep += [c for c in tx.columns if c in columns and c not in keep]
+        tx = tx.select(*[c for c in tx.columns if c in keep])
+    valid = valid_transactions(tx)
+    ids = valid.where(predicate).select("transaction_id").distinct()
+    return dedupe_transactions(valid.join(ids, "transaction_id", "left_semi")).where(predicate)
+
+
 def add_time_fields(tx: DataFrame, ts: str = "transaction_date") -> DataFrame:
     """UTC hour, date, ``yyyy-MM`` month and the night flag (hours 0-5)."""
     return (

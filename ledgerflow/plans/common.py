@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.prepare import clean_transactions
+from ledgerflow.operators.prepare import clean_matching, clean_transactions
 from ledgerflow.sources.tables import read_table
 
 
@@ -14,6 +14,11 @@ def clean_set(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return clean_transactions(read_table(spark, root, "transactions"), columns)
 
 
+def clean_where(spark: SparkSession, root: str, predicate, columns=None) -> DataFrame:
+    """Clean transactions of a folder that satisfy a row predicate (see ``clean_matching``)."""
+    return clean_matching(read_table(spark, root, "transactions"), predicate, columns)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 

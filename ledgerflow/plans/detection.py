@@ -12,7 +12,7 @@ from ledgerflow.operators import features as feat
 from ledgerflow.operators import models, scoring, sequences
 from ledgerflow.operators.profile import alert_summary, classification_metrics
 from ledgerflow.operators.rules import score_large_amount
-from ledgerflow.plans.common import clean_set
+from ledgerflow.plans.common import clean_set, clean_where
 from ledgerflow.plans.monitoring import CLEAN_SQL, UTC_DATE_SQL, UTC_HOUR_SQL
 from ledgerflow.session import work_dir
 from ledgerflow.sources.tables import read_table
@@ -20,7 +20,8 @@ from ledgerflow.sources.tables import read_table
 
 def structuring_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Each account's first burst of at least three payments just under 50,000 within 24 hours."""
-    return sequences.detect_structuring(clean_set(spark, root, ["transaction_date"])).drop("first_transaction_id")
+    near = (F.col("amount") >= F.lit(40_000)) & (F.col("amount") < F.lit(50_000))
+    return sequences.detect_structuring(clean_where(spark, root, near, ["transaction_date"])).drop("first_transaction_id")
 
 
 STRUCTURING_BURSTS_SQL = CLEAN_SQL + """

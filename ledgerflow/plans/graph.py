@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import graph as G
 from ledgerflow.operators.prepare import transfers
-from ledgerflow.plans.common import clean_set
+from ledgerflow.plans.common import clean_set, clean_where
 from ledgerflow.plans.monitoring import CLEAN_SQL
 from ledgerflow.session import work_dir
 from ledgerflow.sources.tables import read_table
@@ -122,7 +122,9 @@ FROM p WHERE hops >= 3 AND cur = origin
 
 def layering_chains(spark: SparkSession, root: str) -> DataFrame:
     """Chains of four time-ordered transfers of at least 50,000 through distinct accounts within 24 hours."""
-    return G.layering_chains(spark, _edges(spark, root), 4, 24, 50_000)
+    large = F.col("counterparty_account_id").isNotNull() & (F.col("amount") >= F.lit(50_000))
+    edges = G.graph_edges(clean_where(spark, root, large, ["counterparty_account_id", "transaction_date", "is_suspicious"]))
+    return G.layering_chains(spark, edges, 4, 24, 50_000)
 
 
 LAYERING_CHAINS_SQL = TRANSFERS_SQL + """

@@ -14,7 +14,7 @@ from ledgerflow.operators import profile, rules
 from ledgerflow.operators.features import join_customer_context, transfer_context as _transfer_context
 from ledgerflow.operators.prepare import enrich_transactions
 from ledgerflow.operators.reports import paginate
-from ledgerflow.plans.common import clean_set
+from ledgerflow.plans.common import clean_set, clean_where
 from ledgerflow.sources.tables import read_table
 
 CLEAN_SQL = """
@@ -258,7 +258,7 @@ FROM r
 
 def large_amount_scores(spark: SparkSession, root: str) -> DataFrame:
     """Payments above 500,000 scored in proportion to their size."""
-    return rules.score_large_amount(clean_set(spark, root, []))
+    return rules.score_large_amount(clean_where(spark, root, P.is_large("amount"), []))
 
 
 LARGE_AMOUNT_SCORES_SQL = CLEAN_SQL + """
@@ -270,7 +270,8 @@ FROM clean WHERE amount > 500000
 
 def cross_border_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Large cross-border payments that are at least the third such payment within seven days."""
-    return rules.rule_cross_border_burst(clean_set(spark, root, ["transaction_date", "is_cross_border"]))
+    qualifying = (F.col("is_cross_border") == F.lit(True)) & (F.col("amount") >= F.lit(100_000))
+    return rules.rule_cross_border_burst(clean_where(spark, root, qualifying, ["transaction_date", "is_cross_border"]))
 
 
 CROSS_BORDER_BURSTS_SQL = CLEAN_SQL + """
@@ -285,7 +286,8 @@ SELECT * FROM (
 
 def new_account_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments of at least 300,000 made within thirty days of the account's opening."""
-    return rules.rule_new_account(clean_set(spark, root, ["transaction_date"]), read_table(spark, root, "accounts"))
+    large = clean_where(spark, root, F.col("amount") >= F.lit(300_000), ["transaction_date"])
+    return rules.rule_new_account(large, read_table(spark, root, "accounts"))
 
 
 NEW_ACCOUNT_PAYMENTS_SQL = CLEAN_SQL + f"""
@@ -329,9 +331,14 @@ WHERE u.annual_income IS NOT NULL AND c.amount > u.annual_income
 """
 
 
+def _rule_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Clean payments that meet at least one row rule (only their copies are deduplicated)."""
+    return clean_where(spark, root, F.size(P.matched_rules()) > 0, ["transaction_date", "country_destination"])
+
+
 def rule_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The four transaction rules over the clean set: one alert per transaction and rule met."""
-    return rules.rule_alerts(clean_set(spark, root, ["transaction_date", "country_destination"]))
+    return rules.rule_alerts(_rule_hits(spark, root))
 
 
 RULE_ALERTS_SQL = CLEAN_SQL + f"""
@@ -348,7 +355,7 @@ UNION ALL SELECT transaction_id, account_id, amount, 'CROSS_BORDER', 'RULE', 'HI
 
 def suspicious_reports(spark: SparkSession, root: str) -> DataFrame:
     """Rule alerts turned into case reports weighted by the active rule catalogue."""
-    alerts = rules.rule_alerts(clean_set(spark, root, ["transaction_date", "country_destination"]))
+    alerts = rules.rule_alerts(_rule_hits(spark, root))
     return rules.suspicious_reports(alerts, read_table(spark, root, "aml_rules"))
 
 
