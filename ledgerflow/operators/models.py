@@ -193,5 +193,5 @@ def train_classifier(train: DataFrame, numeric_cols, categorical_cols, label: st
         inputCols=list(numeric_cols) + [f"{c}_idx" for c in categorical_cols], outputCol="features",
         handleInvalid="keep",
     )
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=5, seed=seed, maxBins=64)
+    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=20, maxDepth=5, seed=seed, maxBins=32)
     return Pipeline(stages=[*indexers, assembler, gbt]).fit(train)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import predicates as P
 from ledgerflow.functions.timefields import utc_hour
+from ledgerflow.operators.sizing import broadcast_if_small
 
 # Alert levels by the unrounded fused score: lower bounds, highest first.
 ALERT_LEVELS = ((80, "CRITICAL"), (60, "HIGH"), (40, "MEDIUM"))
@@ -62,11 +63,12 @@ def alert_level(score) -> F.Column:
 def hybrid_score(tx: DataFrame, watchlist: DataFrame, features: DataFrame | None, weights=FUSION_WEIGHTS) -> DataFrame:
     """Rule, watchlist and feature scores fused into ``final_score`` and an alert level.
 
-    Both lookups are one row per account; adaptive execution broadcasts them when their measured
-    size is small and otherwise falls back to a shuffle join that splits skewed accounts.
+    Both lookups are one row per account. The watchlist is broadcast after a row-count check;
+    the feature table is left to adaptive execution, which broadcasts it when its measured size is
+    small and otherwise uses a shuffle join that splits skewed accounts.
     """
     scored = tx.select("transaction_id", "account_id", "amount", rule_score().alias("rule_score"))
-    scored = scored.join(watchlist_scores(watchlist), "account_id", "left")
+    scored = scored.join(broadcast_if_small(watchlist_scores(watchlist)), "account_id", "left")
     if features is not None:
         scored = scored.join(feature_score(features).withColumn("_f", F.lit(True)), "account_id", "left")
         ml = F.when(F.col("_f").isNull(), F.lit(50)).otherwise(F.col("ml_score"))

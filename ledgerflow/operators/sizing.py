@@ -1,0 +1,16 @@
+"""Join helpers that decide on a broadcast only after checking the size of the small side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger side is returned unchanged and joins
+    by shuffle (adaptive execution may still broadcast it once its real size is known).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

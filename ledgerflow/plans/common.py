@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators.prepare import clean_matching, clean_transactions
+from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.sources.tables import read_table
 
+__all__ = ["broadcast_if_small", "clean_set", "clean_where"]
+
 
 def clean_set(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """The clean transaction set of a folder; ``columns`` limits what is read and shuffled."""
@@ -17,13 +19,3 @@ def clean_set(spark: SparkSession, root: str, columns=None) -> DataFrame:
 def clean_where(spark: SparkSession, root: str, predicate, columns=None) -> DataFrame:
     """Clean transactions of a folder that satisfy a row predicate (see ``clean_matching``)."""
     return clean_matching(read_table(spark, root, "transactions"), predicate, columns)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger side is returned unchanged and joins
-    by shuffle (adaptive execution may still broadcast it once its real size is known).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

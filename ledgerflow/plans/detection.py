@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -274,10 +272,6 @@ def suspicious_classifier(spark: SparkSession, root: str, test_share: float = 0.
     return pred
 
 
-def describe_run(path: str) -> str:
-    return json.dumps({"output": path})
-
-
 def active_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every active catalogue rule run with its stored parameters, each alert with the rule's weight."""
     from ledgerflow.operators.rules import apply_rule_table
