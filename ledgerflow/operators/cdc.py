@@ -256,14 +256,32 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*cols)
 
 
+def _is_number(t) -> bool:
+    from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType
+
+    return isinstance(t, (IntegralType, DecimalType, DoubleType, FloatType))
+
+
 def evolve_schema(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Union by name, accepting added or missing columns as nulls; a column whose type differs is
-    rejected with an error naming it."""
+    rejected with an error naming it. Numbers of different widths are one JSON type and are
+    widened to double; a column that is null throughout one side takes the other side's type."""
+    from pyspark.sql.types import NullType
+
     t_types = {f.name: f.dataType for f in target.schema.fields}
     for f in batch.schema.fields:
-        if f.name in t_types and t_types[f.name] != f.dataType:
-            raise TypeError(f"column {f.name!r} changes type from {t_types[f.name].simpleString()} "
-                            f"to {f.dataType.simpleString()}")
+        if f.name not in t_types or t_types[f.name] == f.dataType:
+            continue
+        a, b = t_types[f.name], f.dataType
+        if isinstance(a, NullType):
+            target = target.withColumn(f.name, F.col(f.name).cast(b))
+        elif isinstance(b, NullType):
+            batch = batch.withColumn(f.name, F.col(f.name).cast(a))
+        elif _is_number(a) and _is_number(b):
+            target = target.withColumn(f.name, F.col(f.name).cast("double"))
+            batch = batch.withColumn(f.name, F.col(f.name).cast("double"))
+        else:
+            raise TypeError(f"column {f.name!r} changes type from {a.simpleString()} to {b.simpleString()}")
     return target.unionByName(batch, allowMissingColumns=True)
 
 

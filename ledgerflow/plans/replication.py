@@ -285,7 +285,7 @@ def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
         layout = batch.agg(F.schema_of_variant_agg("_after")).collect()[0][0]
         if layout is None or not layout.startswith("OBJECT<"):
             return batch.select("partition", "offset")
-        fields = layout[len("OBJECT<"):-1]
+        fields = layout[len("OBJECT<"):-1].replace(": VOID", ": STRING")
         return batch.select("partition", "offset", F.try_variant_get("_after", "$", f"struct<{fields}>").alias("a")).select(
             "partition", "offset", "a.*"
         )

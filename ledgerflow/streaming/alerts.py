@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.prepare import valid_transactions
 from ledgerflow.operators.rules import rule_alerts
-from ledgerflow.streaming.sources import epochs_before, write_epoch
+from ledgerflow.streaming.sources import epochs_before, keys_present, write_epoch
 
 ALERT_SCHEMA = (
     "transaction_id string, account_id string, amount decimal(18,2), scenario_type string, "
@@ -21,22 +21,25 @@ def stream_alerts(stream: DataFrame, sink_root: str, checkpoint: str, available_
     """Alert on the first valid row of every transaction id, in stream order, across restarts.
 
     Per micro-batch the first valid row of each id (by file and position) is kept, ids seen by
-    earlier batches are removed with an anti-join against the ``seen`` table, and the batch's new
-    ids and alerts are written to folders named for the batch id.
+    earlier batches are removed (a pushed-down lookup of the batch's ids in the ``seen`` table,
+    which is written sorted by id), and the batch's new ids and alerts are written to folders
+    named for the batch id.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         valid = valid_transactions(batch)
         w = Window.partitionBy("transaction_id").orderBy("_file_time", "_file", "_row")
-        first = valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        seen = epochs_before(spark, f"{sink_root}/seen", epoch, "transaction_id string")
+        first = valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn").persist()
+        earlier = epochs_before(spark, f"{sink_root}/seen", epoch, "transaction_id string")
+        seen = keys_present(earlier, "transaction_id", first.select("transaction_id"))
         fresh = first.join(seen, "transaction_id", "left_anti").persist()
         try:
-            write_epoch(fresh.select("transaction_id"), f"{sink_root}/seen", epoch)
+            write_epoch(fresh.select("transaction_id").sortWithinPartitions("transaction_id"), f"{sink_root}/seen", epoch)
             write_epoch(rule_alerts(fresh), f"{sink_root}/alerts", epoch)
         finally:
             fresh.unpersist()
+            first.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)

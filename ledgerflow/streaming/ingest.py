@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators.feed import parse_payloads
 from ledgerflow.sources.archive import archive_raw
 from ledgerflow.sources.sinks import LOAD_LOG_SCHEMA
-from ledgerflow.streaming.sources import epochs_before, write_epoch
+from ledgerflow.streaming.sources import epochs_before, keys_present, write_epoch
 
 INSERTED_SCHEMA = (
     "transaction_id string, account_id string, counterparty_account_id string, transaction_type string, "
@@ -19,25 +19,6 @@ INSERTED_SCHEMA = (
     "purpose string, country_origin string, country_destination string, is_cross_border boolean, "
     "is_suspicious boolean, scenario_type string, batch_no bigint"
 )
-# Above this many distinct ids a micro-batch is checked against the table by a join, not a pushed-down IN list.
-MAX_PUSHED_IDS = 5_000
-
-
-def _existing(target: DataFrame, ids: DataFrame) -> DataFrame:
-    """Ids of the micro-batch already present in the target table.
-
-    A bounded micro-batch pushes its ids into the table scan as an IN filter (row groups whose
-    statistics exclude them are skipped); a larger one falls back to a semi-join.
-    """
-    n = ids.limit(MAX_PUSHED_IDS + 1).count()
-    if n <= MAX_PUSHED_IDS:
-        values = [r[0] for r in ids.collect()]
-        if not values:
-            return ids.limit(0)
-        return target.select("transaction_id").where(F.col("transaction_id").isin(values)).distinct()
-    return target.select("transaction_id").join(ids, "transaction_id", "left_semi").distinct()
-
-
 def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint: str, source: str = "tx_feed",
                 table: str = "transactions", available_now: bool = True, every: str = "60 seconds") -> StreamingQuery:
     """Insert unseen payments from each feed batch; log every load; archive every raw batch.
@@ -62,11 +43,13 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
             ).select("transaction_id", "_r.*")
             ids = chosen.select("transaction_id").distinct()
             earlier = epochs_before(spark, f"{out_root}/inserted", epoch, INSERTED_SCHEMA).select("transaction_id")
-            known = _existing(target, ids).unionByName(earlier.join(ids, "transaction_id", "left_semi"))
+            known = keys_present(target, "transaction_id", ids).unionByName(
+                keys_present(earlier, "transaction_id", ids)
+            )
             inserted = chosen.join(known, "transaction_id", "left_anti").select(
                 *[c.split()[0] for c in INSERTED_SCHEMA.split(", ")]
             )
-            write_epoch(inserted, f"{out_root}/inserted", epoch)
+            write_epoch(inserted.sortWithinPartitions("transaction_id"), f"{out_root}/inserted", epoch)
             done = spark.read.parquet(f"{out_root}/inserted/epoch={epoch}")
             per_batch = batch.select("batch_no").distinct().join(
                 done.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows")), "batch_no", "left"

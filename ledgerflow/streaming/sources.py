@@ -57,3 +57,23 @@ def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
 def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
     """Write one micro-batch's rows to ``root/epoch=N``, replacing a previous attempt of that batch."""
     df.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+
+
+# Above this many distinct keys a micro-batch is checked against a table by a join, not an IN list.
+MAX_PUSHED_KEYS = 5_000
+
+
+def keys_present(table: DataFrame, key: str, keys: DataFrame, max_pushed: int = MAX_PUSHED_KEYS) -> DataFrame:
+    """Keys of a micro-batch that already occur in ``table``.
+
+    A bounded micro-batch pushes its keys into the table scan as an IN filter, so Parquet row
+    groups whose statistics exclude them are skipped (tables written sorted by key prune well);
+    a larger batch falls back to a semi-join.
+    """
+    n = keys.limit(max_pushed + 1).count()
+    if n <= max_pushed:
+        values = [r[0] for r in keys.collect()]
+        if not values:
+            return keys.limit(0)
+        return table.select(key).where(F.col(key).isin(values)).distinct()
+    return table.select(key).join(keys, key, "left_semi").distinct()

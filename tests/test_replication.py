@@ -130,3 +130,15 @@ def test_read_changes_filters_topics(spark, sf01):
 
     df = read_changes(spark, table_path(sf01, "change_log"), topics=[R.USERS])
     assert df.select("topic").distinct().collect()[0][0] == R.USERS
+
+
+def test_evolve_schema_rules(spark):
+    from ledgerflow.operators import cdc
+
+    a = spark.createDataFrame([(1, "x")], "id bigint, status string")
+    b = spark.createDataFrame([(2, "y", "C1", 2.5)], "id int, status string, coupon_code string, amount double")
+    merged = cdc.evolve_schema(a, b)
+    assert merged.where("coupon_code IS NULL").count() == 1 and merged.count() == 2
+    bad = spark.createDataFrame([("3", "z")], "id string, status string")
+    with pytest.raises(TypeError, match="id"):
+        cdc.evolve_schema(a, bad)
