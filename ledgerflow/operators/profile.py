@@ -206,10 +206,15 @@ def time_profile(clean: DataFrame, by: str = "hour") -> DataFrame:
 
 
 def value_shares(df: DataFrame, col: str) -> DataFrame:
-    """Count and percentage share of every non-null value of ``col``."""
+    """Count and percentage share of every non-null value of ``col``.
+
+    The total is one scalar aggregate applied as a literal, so no single-partition window or
+    cross join is needed however many distinct values there are.
+    """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("tx_count"))
-    total = F.sum("tx_count").over(Window.partitionBy())
-    return counts.withColumn("share_pct", F.lit(100.0) * F.col("tx_count") / total)
+    total = counts.agg(F.sum("tx_count")).collect()[0][0] or 0
+    share = F.lit(100.0) * F.col("tx_count") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return counts.withColumn("share_pct", share)
 
 
 def threshold_bunching(clean: DataFrame, near=(45_000, 50_000), below=(40_000, 45_000), factor=1.5) -> DataFrame:

@@ -103,26 +103,19 @@ FROM clean GROUP BY account_id, {UTC_DATE_SQL}
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read, cleaned, enriched and alerts raised, from a single pass over the table.
+    """Rows read, cleaned and enriched, and alerts raised by the four row rules.
 
-    Valid rows sort first within each transaction id, so the first row of an id is its clean copy
-    exactly when it is valid; read and clean counts then come from the same window.
+    Rows read is a plain count of the table (answered from file metadata); the clean count and the
+    alert count come from one aggregate over the clean set. Rows without an id never enter the
+    deduplication, so they cannot pile up in one task.
     """
-    from pyspark.sql import Window
-
-    tx = read_table(spark, root, "transactions")
-    valid = F.col("transaction_id").isNotNull() & F.col("account_id").isNotNull() & (F.col("amount") > 0)
-    rest = [c for c in tx.columns if c not in ("transaction_id", "created_at", "amount")]
-    w = Window.partitionBy("transaction_id").orderBy(
-        F.when(valid, 0).otherwise(1), *[F.col(c).asc_nulls_last() for c in ("created_at", "amount", *rest)]
-    )
-    marked = tx.withColumn("_valid", valid).withColumn("_first", F.row_number().over(w) == 1)
-    kept = F.coalesce(F.col("_valid"), F.lit(False)) & F.col("_first")
-    return marked.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(kept).alias("rows_cleaned"),
-        F.count_if(kept).alias("rows_enriched"),
-        F.coalesce(F.sum(F.when(kept, F.size(P.matched_rules())).otherwise(0)), F.lit(0)).cast("long").alias("alerts"),
+    rows_read = read_table(spark, root, "transactions").count()
+    clean = clean_set(spark, root, ["transaction_date", "country_destination"])
+    kept, alerts = clean.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.size(P.matched_rules())), F.lit(0)).cast("long")
+    ).collect()[0]
+    return spark.createDataFrame(
+        [(rows_read, kept, kept, alerts)], "rows_read long, rows_cleaned long, rows_enriched long, alerts long"
     )
 
 
