@@ -223,10 +223,10 @@ def approx_amount_quartiles(spark: SparkSession, root: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Precision, recall, F1 and support of the four transaction rules against the labels."""
     clean = clean_set(spark, root, ["transaction_date", "country_destination", "is_suspicious"])
-    judged = clean.select(
+    scored = clean.select(
         F.col("is_suspicious").alias("label"), (F.size(P.matched_rules()) > 0).alias("prediction")
     )
-    return profile.classification_metrics(judged, "label", "prediction")
+    return profile.classification_metrics(scored, "label", "prediction")
 
 
 CLASSIFICATION_METRICS_SQL = CLEAN_SQL + f"""

@@ -94,6 +94,7 @@ def test_pagerank_matches_power_iteration(spark):
 
 
 def test_pagerank_single_edge(spark):
+    # Made-up graph of one edge.
     w = spark.createDataFrame([("A", "B", 1.0)], "src string, dst string, total_amount double")
     got = {r["account_id"]: r["pagerank"] for r in G.pagerank(spark, w).collect()}
     assert abs(got["A"] - 0.3509) < 1e-3 and abs(got["B"] - 0.6491) < 1e-3

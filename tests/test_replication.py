@@ -135,6 +135,7 @@ def test_read_changes_filters_topics(spark, sf01):
 def test_evolve_schema_rules(spark):
     from ledgerflow.operators import cdc
 
+    # Made-up batches: an added column, a wider number, and a column that changes type.
     a = spark.createDataFrame([(1, "x")], "id bigint, status string")
     b = spark.createDataFrame([(2, "y", "C1", 2.5)], "id int, status string, coupon_code string, amount double")
     merged = cdc.evolve_schema(a, b)
