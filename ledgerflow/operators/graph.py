@@ -116,7 +116,7 @@ def top_by(df: DataFrame, score: str, key: str, k: int) -> DataFrame:
 
 
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

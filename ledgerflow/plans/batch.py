@@ -9,7 +9,7 @@ from ledgerflow.operators import profile, rules
 from ledgerflow.operators.feed import parse_payloads
 from ledgerflow.operators.prepare import enrich_transactions
 from ledgerflow.session import work_dir
-from ledgerflow.sources import files
+from ledgerflow.sources import files, versioned
 from ledgerflow.sources.tables import SCHEMAS, read_table
 
 # Layout of the raw feed archive: one JSON record per received payload, by arrival day and batch.
@@ -30,18 +30,18 @@ def monitoring_batch_run(spark: SparkSession, raw_root: str, out: str) -> DataFr
     w = Window.partitionBy("transaction_id").orderBy("batch_no", "received_at", "payload")
     clean = parsed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "loadable")
     enriched = enrich_transactions(clean)
-    enriched.write.mode("overwrite").parquet(f"{out}/enriched")
+    enriched.write.parquet(f"{out}/enriched")
     enriched = spark.read.parquet(f"{out}/enriched")
-    profile.account_stats(enriched).write.mode("overwrite").parquet(f"{out}/account_stats")
-    profile.account_windows(enriched).write.mode("overwrite").parquet(f"{out}/account_windows")
+    profile.account_stats(enriched).write.parquet(f"{out}/account_stats")
+    profile.account_windows(enriched).write.parquet(f"{out}/account_windows")
     alerts = rules.rule_alerts(enriched)
-    files.write_json(alerts, f"{out}/alerts")
-    alerts = files.read_json(
-        spark, f"{out}/alerts",
+    versioned.write_version(alerts, f"{out}/alerts", "json")
+    alerts = versioned.read_current(
+        spark, f"{out}/alerts", "json",
         "transaction_id string, account_id string, amount decimal(18,2), scenario_type string, "
         "detection_method string, alert_level string",
     )
-    profile.pipeline_counts(raw, enriched, enriched, alerts).coalesce(1).write.mode("overwrite").json(
+    profile.pipeline_counts(raw, enriched, enriched, alerts).coalesce(1).write.json(
         f"{out}/stage_counts"
     )
     return alerts

@@ -95,7 +95,7 @@ def rule_engine_job(spark: SparkSession, root: str) -> DataFrame:
             "account_id", "rule_name", F.col("first_transaction_id").alias("transaction_id")
         )
         out = work_dir(spark, "rule_engine_job")
-        large.unionByName(burst).unionByName(rapid).write.mode("overwrite").partitionBy("rule_name").parquet(
+        large.unionByName(burst).unionByName(rapid).write.partitionBy("rule_name").parquet(
             f"{out}/alerts"
         )
     finally:
@@ -210,21 +210,19 @@ def anomaly_model_job(spark: SparkSession, root: str, trees: int = 100, seed: in
     cols = feat.FEATURE_COLUMNS
     std = standardized_features(spark, root)
     out = work_dir(spark, "anomaly_model_job")
-    std.write.mode("overwrite").parquet(f"{out}/features")
+    std.write.parquet(f"{out}/features")
     std = spark.read.parquet(f"{out}/features")
     forest = models.fit_isolation_forest(std, cols, trees=trees, seed=seed)
-    forest.withColumn("seed", F.lit(seed)).write.mode("overwrite").parquet(f"{out}/forest")
+    forest.withColumn("seed", F.lit(seed)).write.parquet(f"{out}/forest")
     forest_rows = spark.read.parquet(f"{out}/forest").collect()
     n = std.count()
     scores = models.score_isolation_forest(spark, std, forest_rows, cols, sample_size=min(256, n))
-    scores.write.mode("overwrite").parquet(f"{out}/scores")
+    scores.write.parquet(f"{out}/scores")
     flagged, cut = models.flag_anomalies(spark.read.parquet(f"{out}/scores"), 0.1)
-    flagged.write.mode("overwrite").parquet(f"{out}/flagged")
+    flagged.write.parquet(f"{out}/flagged")
     result = spark.read.parquet(f"{out}/flagged")
     summary = result.agg(F.count_if(F.col("iso_anomaly") == -1).alias("flagged"), F.count(F.lit(1)).alias("n"))
-    summary.withColumn("share", F.col("flagged") / F.col("n")).withColumn("threshold", F.lit(cut)).write.mode(
-        "overwrite"
-    ).json(f"{out}/summary")
+    summary.withColumn("share", F.col("flagged") / F.col("n")).withColumn("threshold", F.lit(cut)).write.json(f"{out}/summary")
     return result.select("account_id", "iso_score", "iso_anomaly")
 
 
@@ -250,12 +248,12 @@ def suspicious_classifier(spark: SparkSession, root: str, test_share: float = 0.
     rows = rows.withColumn("has_features", F.col("has_features").cast("double"))
     rows = rows.withColumn("_u", models.hash_fraction("transaction_id"))
     out = work_dir(spark, "suspicious_classifier")
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     numeric = ["amount_value", "hour", "cross_border", "has_features", *feat.FEATURE_COLUMNS]
     categorical = ["transaction_type", "channel", "destination"]
     model = models.train_classifier(rows.where(F.col("_u") >= test_share), numeric, categorical, "label", seed)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     from pyspark.ml.functions import vector_to_array
 
     pred = model.transform(rows.where(F.col("_u") < test_share)).select(
@@ -264,11 +262,11 @@ def suspicious_classifier(spark: SparkSession, root: str, test_share: float = 0.
         F.col("prediction").cast("int").alias("prediction"),
         vector_to_array("probability")[1].alias("probability"),
     )
-    pred.write.mode("overwrite").parquet(f"{out}/predictions")
+    pred.write.parquet(f"{out}/predictions")
     pred = spark.read.parquet(f"{out}/predictions")
     classification_metrics(
         pred.select((F.col("label") == 1).alias("label"), (F.col("prediction") == 1).alias("prediction"))
-    ).write.mode("overwrite").json(f"{out}/confusion")
+    ).write.json(f"{out}/confusion")
     return pred
 
 
@@ -278,7 +276,7 @@ def active_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
 
     clean = clean_set(spark, root)
     out = work_dir(spark, "active_rule_alerts")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    clean.write.parquet(f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
     return apply_rule_table(
         spark, clean, read_table(spark, root, "aml_rules"), read_table(spark, root, "accounts"),

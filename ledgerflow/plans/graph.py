@@ -82,14 +82,12 @@ def graph_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the transfer graph (vertices, edges, weighted pairs are written) and rank every account."""
     out = work_dir(spark, "graph_analysis_job")
     trs = _transfers(spark, root)
-    G.graph_vertices(trs, read_table(spark, root, "accounts"), read_table(spark, root, "customers")).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/vertices")
-    G.graph_edges(trs).write.mode("overwrite").parquet(f"{out}/edges")
+    G.graph_vertices(trs, read_table(spark, root, "accounts"), read_table(spark, root, "customers")).write.parquet(f"{out}/vertices")
+    G.graph_edges(trs).write.parquet(f"{out}/edges")
     edges = spark.read.parquet(f"{out}/edges")
-    G.weighted_edges(edges).write.mode("overwrite").parquet(f"{out}/weighted_edges")
+    G.weighted_edges(edges).write.parquet(f"{out}/weighted_edges")
     ranks = G.pagerank(spark, spark.read.parquet(f"{out}/weighted_edges"))
-    ranks.write.mode("overwrite").parquet(f"{out}/pagerank")
+    ranks.write.parquet(f"{out}/pagerank")
     return spark.read.parquet(f"{out}/pagerank")
 
 

@@ -372,7 +372,7 @@ def warehouse_load_job(spark: SparkSession, root: str, batch_rows: int = 10_000)
     counts = None
     for topic in cdc.ROW_SCHEMAS:
         name = "ods_" + topic.split(".")[-1]
-        c = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        c = versioned.read_current(spark, f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("target_table"), "row_count"
         )
         counts = c if counts is None else counts.unionByName(c)

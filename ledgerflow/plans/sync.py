@@ -13,11 +13,10 @@ from ledgerflow.sources.tables import SCHEMAS, read_table
 
 
 def save_cursor(spark: SparkSession, state_root: str, cursor_col: str, value) -> None:
-    """Persist the cursor for the next run (one small JSON record)."""
+    """Persist the cursor for the next run as a new version of a one-row table."""
     text = value.isoformat() if isinstance(value, (dt.datetime, dt.date)) else value
-    spark.createDataFrame([(cursor_col, json.dumps(text))], "cursor string, value string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{state_root}/cursor")
+    df = spark.createDataFrame([(cursor_col, json.dumps(text))], "cursor string, value string").coalesce(1)
+    versioned.write_version(df, f"{state_root}/cursor", "json")
 
 
 def full_sync_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,18 @@ from ledgerflow.sources.files import TIMESTAMP_FORMAT
 def archive_raw(batch: DataFrame, root: str, received_at: str = "received_at", batch_col: str = "batch_no") -> None:
     """Keep raw feed rows as JSON under ``day=yyyy-MM-dd/batch=N`` of their arrival (UTC).
 
-    Each batch folder is overwritten on a rerun, never appended to, so replaying a batch leaves one copy.
+    Batches already in the archive are skipped, so a replayed batch is neither doubled nor
+    rewritten; nothing in the archive is ever deleted.
     """
+    spark = batch.sparkSession
     out = batch.withColumn("day", F.date_format(utc_date(received_at), "yyyy-MM-dd")).withColumn(
         "batch", F.col(batch_col)
     )
+    done = _archived_batches(spark, root)
+    if done:
+        out = out.where(~F.col("batch").isin(done))
     (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        out.write.mode("append")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .partitionBy("day", "batch")
@@ -27,13 +31,25 @@ def archive_raw(batch: DataFrame, root: str, received_at: str = "received_at", b
     )
 
 
-def archive_hourly(changes: DataFrame, root: str, tz: str = "Asia/Shanghai", max_records: int = 10_000) -> None:
+def _archived_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch numbers with a folder in the raw archive (``day=*/batch=*``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/day=*/batch=*"))
+    return sorted({int(st.getPath().getName().split("=", 1)[1]) for st in (statuses or [])})
+
+
+def archive_hourly(changes: DataFrame, root: str, tz: str = "Asia/Shanghai", max_records: int = 10_000,
+                   mode: str = "errorifexists") -> None:
     """Archive records as JSON by topic, local date and local hour, at most ``max_records`` per file."""
     local = local_wallclock("timestamp", tz)
     out = changes.withColumn("dt", F.date_format(local, "yyyy-MM-dd")).withColumn("hour", F.date_format(local, "HH"))
     (
         out.repartition("topic", "dt", "hour")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("maxRecordsPerFile", max_records)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
@@ -58,13 +74,20 @@ def add_utc_day_parts(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def archive_parquet(df: DataFrame, root: str, layout=("topic", "year", "month", "day"), ts: str = "timestamp",
-                    max_records: int | None = None) -> None:
+                    max_records: int | None = None, versioned: bool = False) -> None:
     """Archive as Parquet partitioned by ``layout`` (UTC year, month and day are derived from ``ts``).
 
-    The write replaces the archive, so rerunning on the same input never doubles it.
+    With ``versioned`` each run writes a complete new version under ``root`` and switches readers
+    to it (``ledgerflow.sources.versioned.read_current``), so a rerun replaces the archive for its
+    readers and never doubles it, without deleting the earlier copy.
     """
     out = add_utc_day_parts(df, ts) if {"year", "month", "day"} & set(layout) else df
-    w = out.write.mode("overwrite").partitionBy(*layout)
+    if versioned:
+        from ledgerflow.sources import versioned as V
+
+        V.write_version(out, root, "parquet", list(layout), max_records)
+        return
+    w = out.write.partitionBy(*layout)
     if max_records:
         w = w.option("maxRecordsPerFile", max_records)
     w.parquet(root)

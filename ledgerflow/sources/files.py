@@ -58,12 +58,13 @@ def read_json(spark: SparkSession, path: str, schema=None, multiline: bool | Non
     return reader(bad_docs < bad_lines, base).json(path)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Overwrite a JSON-lines dataset."""
-    df.write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC").json(path)
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a JSON-lines dataset. To replace a dataset without deleting it, write a new version
+    with ``ledgerflow.sources.versioned.write_version(df, root, fmt="json")``."""
+    df.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", "UTC").json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Export CSV with a header row and standard quoting; nulls are empty fields."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 

@@ -47,7 +47,7 @@ def append_history(spark: SparkSession, source: DataFrame, history_root: str, lo
         meta.getField("file_path").alias("_source_file"),
         meta.getField("row_index").alias("_source_row"),
     )
-    out.write.mode("overwrite").parquet(f"{history_root}/load={load_id}")
+    out.write.parquet(f"{history_root}/load={load_id}")
 
 
 def dedup_current(history: DataFrame, keys, cursor: str) -> DataFrame:

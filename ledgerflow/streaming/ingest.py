@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators.feed import parse_payloads
 from ledgerflow.sources.archive import archive_raw
 from ledgerflow.sources.sinks import LOAD_LOG_SCHEMA
-from ledgerflow.streaming.sources import epochs_before, keys_present, write_epoch
+from ledgerflow.streaming.sources import epochs_before, keys_present, read_epoch, write_epoch
 
 INSERTED_SCHEMA = (
     "transaction_id string, account_id string, counterparty_account_id string, transaction_type string, "
@@ -50,7 +50,7 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
                 *[c.split()[0] for c in INSERTED_SCHEMA.split(", ")]
             )
             write_epoch(inserted.sortWithinPartitions("transaction_id"), f"{out_root}/inserted", epoch)
-            done = spark.read.parquet(f"{out_root}/inserted/epoch={epoch}")
+            done = read_epoch(spark, f"{out_root}/inserted", epoch, INSERTED_SCHEMA)
             per_batch = batch.select("batch_no").distinct().join(
                 done.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows")), "batch_no", "left"
             )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,23 +41,67 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1)
     return stream_files(spark, table_path(root, name), SCHEMAS[name], max_files)
 
 
-def epochs_before(spark: SparkSession, root: str, epoch: int, schema: str) -> DataFrame:
-    """Rows that earlier micro-batches wrote under ``root/epoch=N`` (N < ``epoch``); empty at first."""
-    if not _is_dir(spark, root):
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def committed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed micro-batches of a sink folder: batch id to the attempt folder that holds it."""
+    fs, jvm = _fs(spark, root)
+    marker_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/_committed")
+    if not fs.exists(marker_dir):
+        return {}
+    out = {}
+    for st in fs.listStatus(marker_dir):
+        name = st.getPath().getName()
+        if name.startswith("epoch="):
+            epoch_part, attempt = name.split(".attempt=")
+            out[int(epoch_part.split("=")[1])] = attempt
+    return out
+
+
+def _read_committed(spark: SparkSession, root: str, schema: str, keep) -> DataFrame:
+    epochs = {e: a for e, a in committed_epochs(spark, root).items() if keep(e)}
+    if not epochs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, epoch long").parquet(root).where(F.col("epoch") < epoch).drop("epoch")
+    paths = [f"{root}/epoch={e}/attempt={a}" for e, a in sorted(epochs.items())]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def epochs_before(spark: SparkSession, root: str, epoch: int, schema: str) -> DataFrame:
+    """Rows that committed micro-batches before ``epoch`` wrote under ``root``; empty at first."""
+    return _read_committed(spark, root, schema, lambda e: e < epoch)
 
 
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Everything written under ``root/epoch=N``; empty when nothing was written yet."""
-    if not _is_dir(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, epoch long").parquet(root).drop("epoch")
+    """Everything the committed micro-batches wrote under ``root``; empty when nothing was written."""
+    return _read_committed(spark, root, schema, lambda e: True)
+
+
+def read_epoch(spark: SparkSession, root: str, epoch: int, schema: str) -> DataFrame:
+    """What the committed micro-batch ``epoch`` wrote under ``root``."""
+    return _read_committed(spark, root, schema, lambda e: e == epoch)
 
 
 def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write one micro-batch's rows to ``root/epoch=N``, replacing a previous attempt of that batch."""
-    df.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+    """Write one micro-batch's rows once: into a fresh attempt folder, then a commit marker.
+
+    A batch that is replayed after its marker exists is skipped, and an attempt that failed
+    before its marker is simply never read, so nothing is doubled and nothing is deleted.
+    """
+    spark = df.sparkSession
+    if epoch in committed_epochs(spark, root):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.parquet(f"{root}/epoch={epoch}/attempt={attempt}")
+    fs, jvm = _fs(spark, root)
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(Path(f"{root}/_committed"))
+    tmp = Path(f"{root}/_committed/_tmp-{attempt}")
+    fs.create(tmp, True).close()
+    fs.rename(tmp, Path(f"{root}/_committed/epoch={epoch}.attempt={attempt}"))
 
 
 # Above this many distinct keys a micro-batch is checked against a table by a join, not an IN list.
