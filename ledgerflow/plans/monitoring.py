@@ -272,7 +272,7 @@ CROSS_BORDER_BURSTS_SQL = CLEAN_SQL + """
 SELECT * FROM (
   SELECT a.transaction_id, a.account_id, a.amount, a.transaction_date,
          (SELECT count(*) FROM q b WHERE b.account_id = a.account_id
-            AND b.transaction_date BETWEEN a.transaction_date - INTERVAL 7 DAY AND a.transaction_date) AS window_count
+            AND b.transaction_date BETWEEN a.transaction_date - INTERVAL 168 HOUR AND a.transaction_date) AS window_count
   FROM q a) WHERE window_count >= 3
 """
 

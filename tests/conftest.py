@@ -52,11 +52,11 @@ def duck_sf01(sf01):
     return duck_over(sf01)
 
 
-def duck_over(folder: str):
+def duck_over(folder: str, tz: str = "UTC"):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{tz}'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
