@@ -61,8 +61,9 @@ def pagerank(
 
     ``r'(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / out(u) + D / N)`` from ``r = 1 / N`` until the
     L1 change is below ``N * tol`` or ``max_iter`` rounds. Each round is one join of the ranks with
-    the normalised edges and one aggregation by destination; only two scalars (the change and the
-    dangling rank) reach the driver per round. Ranks are checkpointed every few rounds.
+    the normalised edges and one aggregation by vertex; only two scalars (the change and the
+    dangling rank) reach the driver per round. Ranks are checkpointed every few rounds, so
+    lineage stays short and a lost executor recomputes at most a few rounds.
     """
     w = weighted.select("src", "dst", F.col("total_amount").cast("double").alias("w"))
     out_w = w.groupBy("src").agg(F.sum("w").alias("out"))
@@ -80,16 +81,24 @@ def pagerank(
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))).collect()[0][0] or 0.0
     base = (1.0 - damping) / n
     for i in range(max_iter):
-        contrib = ranks.join(probs, ranks.id == probs.src).groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("c")
+        # Contributions along edges and each vertex's own row meet in one aggregation by vertex,
+        # so a round is one join (ranks with edges) and one shuffle.
+        contrib = ranks.join(probs, ranks.id == probs.src).select(
+            F.col("dst").alias("id"),
+            (F.col("r") * F.col("p")).alias("c"),
+            F.lit(None).cast("boolean").alias("has_out"),
+            F.lit(None).cast("double").alias("_old"),
         )
+        own = ranks.select("id", F.lit(0.0).alias("c"), "has_out", F.col("r").alias("_old"))
         new = (
-            ranks.join(contrib, "id", "left")
+            contrib.unionByName(own)
+            .groupBy("id")
+            .agg(F.sum("c").alias("c"), F.max("has_out").alias("has_out"), F.max("_old").alias("_old"))
             .select(
                 "id",
                 "has_out",
-                F.col("r").alias("_old"),
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r"),
+                "_old",
+                (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("r"),
             )
         )
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
@@ -97,7 +106,8 @@ def pagerank(
             F.sum(F.abs(F.col("r") - F.col("_old"))), F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))
         ).collect()[0]
         dangling = dangling or 0.0
-        ranks = new.drop("_old")
+        previous, ranks = ranks, new.drop("_old")
+        previous.unpersist()
         if delta < n * tol:
             break
     probs.unpersist()
