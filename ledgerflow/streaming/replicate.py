@@ -1,4 +1,4 @@
-"""Replication of the change stream into current-state tables, and a revenue aggregate kept current.
+"""Replication of the change stream into current-state tables.
 
 Each micro-batch quarantines records that cannot be decoded, keeps per routed table and key only
 the highest-offset change of the batch (delete markers included, tagged with their source
@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators import cdc, marts
-from ledgerflow.sources import versioned
+from ledgerflow.operators import cdc
 from ledgerflow.streaming.sources import read_epochs, write_epoch
 
 CHANGE_SCHEMA = (
@@ -60,40 +59,3 @@ def stream_replicate(stream: DataFrame, root: str, checkpoint: str, available_no
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
-
-
-def current_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Daily category revenue over the replicated order state."""
-    log = stored_changes(spark, root).drop("target_table", "source_app")
-    wide = marts.order_wide(
-        cdc.current_state(log, "shop.store.orders"),
-        cdc.current_state(log, "shop.store.order_items"),
-        cdc.current_state(log, "shop.store.users"),
-        cdc.current_state(log, "shop.store.products"),
-    )
-    return marts.daily_category_revenue(wide)
-
-
-def stream_revenue(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                   every: str = "60 seconds") -> StreamingQuery:
-    """Keep the daily category revenue current as order, line and product changes arrive.
-
-    After a micro-batch's changes are stored, the aggregate is recomputed from the current state
-    and published as a new committed version, so an update replaces its key's earlier
-    contribution and a replayed batch cannot count anything twice.
-    """
-
-    def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        apply_batch(batch.where(F.col("topic").startswith("shop.")), root, epoch, ("shop",))
-        versioned.write_version(current_revenue(spark, root), f"{root}/revenue")
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
-
-
-def read_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.read_current(
-        spark, f"{root}/revenue", schema="order_date date, category string, order_count bigint, total_revenue decimal(28,2)"
-    )

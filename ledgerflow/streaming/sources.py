@@ -108,6 +108,20 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
 MAX_PUSHED_KEYS = 5_000
 
 
+def _sql_literal(v) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"{v}L"
+    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def in_list(col: str, values) -> "F.Column":
+    """``col IN (values)`` built as one SQL expression (one call instead of one per value)."""
+    return F.expr(f"`{col}` IN ({', '.join(_sql_literal(v) for v in values)})")
+
+
 def keys_present(table: DataFrame, key: str, keys: DataFrame, max_pushed: int = MAX_PUSHED_KEYS) -> DataFrame:
     """Keys of a micro-batch that already occur in ``table``.
 
@@ -120,5 +134,5 @@ def keys_present(table: DataFrame, key: str, keys: DataFrame, max_pushed: int =
         values = [r[0] for r in keys.collect()]
         if not values:
             return keys.limit(0)
-        return table.select(key).where(F.col(key).isin(values)).distinct()
+        return table.select(key).where(in_list(key, values)).distinct()
     return table.select(key).join(keys, key, "left_semi").distinct()

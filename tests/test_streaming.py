@@ -13,7 +13,7 @@ import pytest
 
 from ledgerflow.plans import replication as R
 from ledgerflow.plans import streams as S
-from ledgerflow.streaming import alerts, replicate
+from ledgerflow.streaming import alerts, replicate, revenue
 from ledgerflow.streaming.sources import read_epochs, stream_files
 from ledgerflow.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -134,10 +134,12 @@ def test_revenue_stream_survives_restart(spark, tmp_path):
     n = log.num_rows
     _split(log.slice(0, n // 3), 2, src, 0)
     state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
-    replicate.stream_revenue(stream_files(spark, src, SCHEMAS["change_log"]), state, ck).awaitTermination()
+    revenue.stream_revenue(stream_files(spark, src, SCHEMAS["change_log"]), state, ck).awaitTermination()
+    # A replay of delivered records arrives as its own file, then the rest of the log.
+    _split(log.slice(n // 3 - 40, 80), 1, src, 5)
     _split(log.slice(n // 3), 3, src, 10)
-    replicate.stream_revenue(stream_files(spark, src, SCHEMAS["change_log"]), state, ck).awaitTermination()
-    got = spark_rows(replicate.read_revenue(spark, state))
+    revenue.stream_revenue(stream_files(spark, src, SCHEMAS["change_log"]), state, ck).awaitTermination()
+    got = spark_rows(revenue.read_revenue(spark, state))
     assert_same_rows(got, duck_rows(duck_over_folder("sf0.01"), R.DAILY_CATEGORY_REVENUE_SQL))
 
 
