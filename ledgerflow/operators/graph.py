@@ -46,6 +46,12 @@ def graph_vertices(transfers: DataFrame, accounts: DataFrame, customers: DataFra
     return account_universe(transfers).join(named, "account_id", "left")
 
 
+def vertices_from_edges(edges: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """``graph_vertices`` computed from an edge table (``src``, ``dst``) instead of the payments."""
+    as_transfers = edges.select(F.col("src").alias("account_id"), F.col("dst").alias("counterparty_account_id"))
+    return graph_vertices(as_transfers, accounts, customers)
+
+
 def weighted_edges(edges: DataFrame) -> DataFrame:
     """Total amount and number of transfers per ordered pair."""
     return edges.groupBy("src", "dst").agg(

@@ -79,12 +79,17 @@ def top_ranked_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build the transfer graph (vertices, edges, weighted pairs are written) and rank every account."""
+    """Build the transfer graph (edges, vertices and weighted pairs are written) and rank every account.
+
+    The edges are written once; vertices, weighted pairs and ranks are all derived from that
+    written table, so the payments are cleaned and shuffled only once.
+    """
     out = work_dir(spark, "graph_analysis_job")
-    trs = _transfers(spark, root)
-    G.graph_vertices(trs, read_table(spark, root, "accounts"), read_table(spark, root, "customers")).write.parquet(f"{out}/vertices")
-    G.graph_edges(trs).write.parquet(f"{out}/edges")
+    G.graph_edges(_transfers(spark, root)).write.parquet(f"{out}/edges")
     edges = spark.read.parquet(f"{out}/edges")
+    G.vertices_from_edges(edges, read_table(spark, root, "accounts"), read_table(spark, root, "customers")).write.parquet(
+        f"{out}/vertices"
+    )
     G.weighted_edges(edges).write.parquet(f"{out}/weighted_edges")
     ranks = G.pagerank(spark, spark.read.parquet(f"{out}/weighted_edges"))
     ranks.write.parquet(f"{out}/pagerank")

@@ -143,3 +143,10 @@ def test_find_cycles_with_rotations(spark):
     assert tri == [("T000", "T001", "T002"), ("T001", "T002", "T000"), ("T002", "T000", "T001")]
     for r in got:
         assert r["accounts"][0] == r["accounts"][-1] and len(r["transaction_ids"]) == r["hops"]
+
+
+def test_vertices_from_edges_equal_vertices(spark, sf01, duck_sf01):
+    from ledgerflow.sources.tables import read_table
+
+    got = G.vertices_from_edges(GP._edges(spark, sf01), read_table(spark, sf01, "accounts"), read_table(spark, sf01, "customers"))
+    assert_same_rows(spark_rows(got), duck_rows(duck_sf01, GP.GRAPH_VERTICES_SQL))
