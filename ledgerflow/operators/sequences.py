@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.timefields import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_day_number
+from ledgerflow.functions.timefields import MICROS_PER_HOUR, utc_date, utc_day_number
 from ledgerflow.operators.windowing import forward_frame
 
 

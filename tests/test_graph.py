@@ -6,7 +6,6 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import graph as G
 from ledgerflow.plans import graph as GP
