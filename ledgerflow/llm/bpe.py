@@ -25,7 +25,7 @@ from ledgerflow.session import work_dir
 #: Longer words are left out of the shared table, so that its size in bytes is bounded as well.
 MAX_WORD_CHARS = 48
 #: A Python process forgets the rare words that it has encoded when it holds so many.
-MAX_KEPT_WORDS = 1_000_000
+MAX_KEPT_WORDS = 500_000
 
 _loaded: dict[int, object] = {}
 _encoder: dict[str, object] = {}
@@ -215,7 +215,7 @@ def decode(encoded: DataFrame, tokenizer: str, key: str = "doc_id", ids: str = "
             lists = batch.column(1)
             lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             wanted = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-            at, size = 0, 1_000_000
+            at, size = 0, 250_000
             cuts = np.append(0, np.cumsum(lengths, dtype=np.int64))
             while at < len(lengths):
                 end = max(at + 1, int(np.searchsorted(cuts, cuts[at] + size, "right")) - 1)

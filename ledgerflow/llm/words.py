@@ -12,7 +12,7 @@ ASCII_SPACES = "\t\n\v\f\r "
 #: The characters with the Unicode property White_Space.
 UNICODE_SPACES = ASCII_SPACES + "\x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
 #: Texts are handled in groups of about so many characters; a longer text is a group of its own.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
