@@ -124,9 +124,9 @@ def find_copies(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text
     maybe = screen(new, spark.read.parquet(f"{root}/filters"), buckets)
     new.join(maybe, "digest", "left_semi").join(known, "digest").write.parquet(f"{root}/matches")
     matches = spark.read.parquet(f"{root}/matches")
-    # One text of either side for each match; texts that differ in spite of equal digests stay apart.
+    # One text of either side for each match, brought together by id at every size; texts that differ in spite of equal digests stay apart.
     texts = [part.select(F.col(key).alias("id"), F.col(text).alias("value")) for part in parts]
-    sides = [matches.select("digest", F.col(c).alias("id")).join(t, "id").select("digest", "value") for c, t in zip(("old_last", "last"), texts, strict=True)]
+    sides = [matches.select("digest", F.col(c).alias("id")).hint("merge").join(t, "id").select("digest", "value") for c, t in zip(("old_last", "last"), texts, strict=True)]
     differ = sides[0].union(sides[1]).groupBy("digest").agg((F.min(F.coalesce("value", F.lit(""))) != F.max(F.coalesce("value", F.lit("")))).alias("differ")).filter("differ")
     same = matches.join(differ, "digest", "left_anti").select(
         "digest", (F.col("copies") + F.col("old_copies")).alias("all_copies"), F.greatest("last", "old_last").alias("all_last")
