@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, exact, quality, secrets, shards, token_files
+from ledgerflow.llm import bpe, exact, near, quality, secrets, shards, token_files
 from ledgerflow.session import work_dir
 
 SHARDS = 24
@@ -63,6 +63,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact.find_copies(*exact.halves(documents(spark, folder)))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of near duplicates among all documents."""
+    return near.near_copies(documents(spark, folder))
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to shards in random order and return where each of them is."""
     written = shards.write_shards(documents(spark, folder), work_dir(spark, "shards"), SHARDS)
