@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, exact, near, quality, secrets, shards, token_files
+from ledgerflow.llm import bpe, exact, licenses, mixing, near, quality, secrets, shards, token_files, toxicity
 from ledgerflow.session import work_dir
 
 SHARDS = 24
+#: Wanted shares of all tokens by what the labels say of a document.
+TARGETS = {"good": 0.9, "poor": 0.09, "toxic": 0.01}
+TOXIC_FROM = 0.3
 END_OF_TEXT = 1
 
 
@@ -18,6 +21,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled documents: ``doc_id``, ``text``, ``quality``, ``toxic`` and ``domain``, the kind that the labels make of them."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return documents(spark, folder).select("doc_id", "text").join(labels, "doc_id").withColumn("domain", domain)
+
+
 def tokenizer_file(name: str) -> str:
     """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -51,6 +61,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(documents(spark, folder))
 
 
+def mix_documents(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is wanted, so that good, poor and toxic text get their shares."""
+    return mixing.mix(docs, mixing.fit_domains(labelled(spark, folder)), TARGETS)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return mix_documents(documents(spark, folder), spark, folder)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document is, and those that its lines name."""
+    return licenses.find_licenses(documents(spark, folder), licenses.known_licenses(spark))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the ids is held out of training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4) == 2
+    network = toxicity.fit_toxicity(labelled(spark, folder).filter(~held_out))
+    scored = toxicity.score_toxicity(documents(spark, folder), network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and return where each document is and a checksum of its ids."""
     files = work_dir(spark, "token_files")
