@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ledgerflow.llm.words import Texts, gather, groups
+from ledgerflow.llm.words import Texts, gather, text_groups
 from ledgerflow.session import work_dir
 
 #: Longer words are left out of the shared table, so that its size in bytes is bounded as well.
 MAX_WORD_CHARS = 48
 #: A Python process forgets the rare words that it has encoded when it holds so many.
-MAX_KEPT_WORDS = 500_000
+MAX_KEPT_WORDS = 250_000
 
 _loaded: dict[int, object] = {}
 _encoder: dict[str, object] = {}
@@ -121,9 +121,8 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for start, end in groups(texts):
-                spans = Texts(texts[start:end]).spaced_words()
+            for start, end, texts in text_groups(batch.column(0)):
+                spans = Texts(texts).spaced_words()
                 _, first, codes = spans.distinct()
                 words = pa.array(spans.strings(first), pa.string())
                 yield pa.record_batch([words, pa.array(np.bincount(codes, minlength=len(first)), pa.int64())], ["word", "n"])
@@ -162,7 +161,7 @@ def shared_words(docs: DataFrame, definition: Broadcast, text: str, max_words: i
     return hashes[order], np.cumsum(lengths) - lengths, lengths, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
 
 
-def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", max_words: int = 524_288) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", max_words: int = 262_144) -> DataFrame:
     """``key`` and ``ids`` (array of int) of every whole text, as the tokenizer file ``tokenizer`` encodes it.
 
     A missing text has no ids, like an empty one. Special tokens within a text become their own ids;
@@ -175,9 +174,8 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder(definition, known)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for start, end in groups(texts):
-                ids, bounds = encoder.encode(texts[start:end])
+            for start, end, texts in text_groups(batch.column(1)):
+                ids, bounds = encoder.encode(texts)
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.record_batch([batch.column(0).slice(start, end - start), lists], [key, "ids"])
 

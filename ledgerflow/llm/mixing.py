@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.llm.words import Texts, groups
+from ledgerflow.llm.words import Texts, text_groups
 from ledgerflow.session import work_dir
 
 FEATURES = 1 << 15
@@ -81,9 +81,8 @@ def mix(docs: DataFrame, model: DomainModel, targets: dict[str, float], key: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for start, end in groups(texts):
-                found, sizes = shared.value.posteriors(texts[start:end])
+            for start, end, texts in text_groups(batch.column(1)):
+                found, sizes = shared.value.posteriors(texts)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(end - start + 1) * len(kinds), pa.int32()), pa.array(found.ravel()))
                 yield pa.record_batch([batch.column(0).slice(start, end - start), pa.array(sizes, pa.int64()), lists], ["doc_id", "n_tokens", "posteriors"])
 

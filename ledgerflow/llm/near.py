@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.words import Texts, groups, mix
+from ledgerflow.llm.words import Texts, groups, mix, text_groups
 from ledgerflow.session import work_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -102,10 +102,9 @@ def sketch(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for start, end in groups(texts):
+            for start, end, texts in text_groups(batch.column(1)):
                 size = end - start
-                owner, hashes, counts = shingles(texts[start:end])
+                owner, hashes, counts = shingles(texts)
                 total = np.bincount(owner, counts, size).astype(np.int64)
                 content = np.zeros(size, np.uint64)
                 np.add.at(content, owner, mix(hashes + counts.astype(np.uint64) * _GOLDEN))

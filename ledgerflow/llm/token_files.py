@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bpe import share_definition, task_encoder
-from ledgerflow.llm.words import groups
+from ledgerflow.llm.words import text_groups
 
 NO_ID = np.iinfo(np.int64).min
 
@@ -62,10 +62,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
         lengths, keys = [], []
         with system.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
-                texts = batch.column(1).to_pylist()
                 keys.append(batch.column(0).fill_null(int(NO_ID)).to_numpy(zero_copy_only=False))
-                for start, end in groups(texts):
-                    ids, bounds = encoder.encode(texts[start:end])
+                for start, end, texts in text_groups(batch.column(1)):
+                    ids, bounds = encoder.encode(texts)
                     out.write(np.insert(ids, bounds[1:], end_id).astype(kind).tobytes())
                     lengths.append(np.diff(bounds) + 1)
         starts = np.append(0, np.cumsum(np.concatenate(lengths))) if lengths else np.zeros(1, np.int64)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerflow.llm.words import Texts, groups
+from ledgerflow.llm.words import Texts, text_groups
 
 WINDOW, STRIDE = 32, 16
 WORDS, GRAMS = 1 << 14, 1 << 15
@@ -244,8 +244,7 @@ def score_toxicity(docs: DataFrame, network: Network, key: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for start, end in groups(texts, 500_000):
-                yield pa.record_batch([batch.column(0).slice(start, end - start), pa.array(shared.value.score(texts[start:end]))], [key, "score"])
+            for start, end, texts in text_groups(batch.column(1), 500_000):
+                yield pa.record_batch([batch.column(0).slice(start, end - start), pa.array(shared.value.score(texts))], [key, "score"])
 
     return docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(run, StructType([docs.schema[key], StructField("score", DoubleType())]))

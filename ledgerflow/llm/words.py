@@ -7,6 +7,8 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 ASCII_SPACES = "\t\n\v\f\r "
 #: The characters with the Unicode property White_Space.
@@ -173,6 +175,16 @@ def groups(texts: Sequence[str | None], chars: int = GROUP_CHARS) -> Iterator[tu
         yield start, len(texts)
 
 
+def text_groups(column: pa.Array, chars: int = GROUP_CHARS) -> Iterator[tuple[int, int, list[str | None]]]:
+    """Slices of a column of texts of about ``chars`` bytes, made into Python strings one slice at a time."""
+    cuts = np.append(0, np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64))
+    start = 0
+    while start < len(column):
+        end = max(start + 1, int(np.searchsorted(cuts, cuts[start] + chars, "right")) - 1)
+        yield start, end, column.slice(start, end - start).to_pylist()
+        start = end
+
+
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the lists ``flat[starts[i]:starts[i] + lengths[i]]`` of the given indexes; returns them and their ends."""
     sizes = lengths[which]
