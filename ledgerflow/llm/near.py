@@ -168,7 +168,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     rows = kept("sketches", sketch(docs, key, text))
     # Texts with the same shingles are one node; its bands are those of any of them.
     nodes = kept("nodes", rows.filter("content is not null").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bands").alias("bands")))
-    banded = nodes.select("content", "n", F.posexplode("bands").alias("band", "value")).select("content", "n", F.xxhash64("band", "value").alias("bucket"))
+    banded = nodes.select("content", "n", F.posexplode("bands").alias("band", "value")).select("content", "n", "band", F.xxhash64("band", "value").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     found = kept("found", banded.join(shared, "bucket"))
     # The pivot of a bucket is the text that shares most bands with others: for copies of one text, that text.
@@ -185,12 +185,14 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     classed = members.join(classes.withColumnRenamed("id", "content"), "content", "left").withColumn("class", F.coalesce("component", "content"))
     pivots = classes.select(F.col("id").alias("pivot_id"), F.col("component").alias("pivot_class"))
     placed = kept("placed", classed.withColumn("pivot_id", F.col("pivot.content")).join(pivots, "pivot_id", "left").select(
-        "bucket", "content", "n", "class", F.coalesce("pivot_class", "pivot_id").alias("pivot_class"), "pivot_id"))
+        "bucket", "band", "content", "n", "class", F.coalesce("pivot_class", "pivot_id").alias("pivot_class"), "pivot_id"))
     marked = placed.join(nodes.select("content", "bands"), "content")
     apart = marked.filter("class <> pivot_class").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("content", "n", "class", "bands")])
     # Two outsiders meet once; an outsider and a member of the pivot's class meet once, but for the pivot itself.
     once = "class <> class_a and content <> pivot_id and (class = pivot_class or content_a < content)"
-    close = f"least(n, n_a) >= {similarity} * greatest(n, n_a) and {agreeing('bands', 'bands_a')} >= {LEAST_AGREEING}"
+    # A pair that shares several bands meets in the first of them.
+    first = "case " + " ".join(f"when bands[{i}] = bands_a[{i}] then {i}" for i in range(BANDS)) + " end"
+    close = f"least(n, n_a) >= {similarity} * greatest(n, n_a) and band = {first} and {agreeing('bands', 'bands_a')} >= {LEAST_AGREEING}"
     met = apart.withColumnRenamed("bucket", "bucket_a").join(marked, F.expr(f"bucket = bucket_a and {once} and {close}"))
     rest = kept("rest", met.select(F.col("content_a").alias("a"), F.col("content").alias("b")).distinct())
     more = kept("more_links", verify(rest, texts, similarity))
