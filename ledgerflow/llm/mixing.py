@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.llm.fitting import fit_in_task
 from ledgerflow.llm.words import Texts, text_groups
 from ledgerflow.session import work_dir
 
@@ -49,7 +50,12 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def fit_domains(labelled: DataFrame, max_rows: int = 6000, rounds: int = 150) -> DomainModel:
     """Fit on ``text`` and ``domain``. At most ``max_rows`` rows are used, chosen by a hash of the text."""
-    rows = labelled.filter("domain is not null").orderBy(F.xxhash64("text"), "domain").limit(max_rows).select("text", "domain").toArrow().to_pydict()
+    sample = labelled.filter("domain is not null").orderBy(F.xxhash64("text"), "domain").limit(max_rows).select("text", "domain")
+    return fit_in_task(sample, lambda rows: train_domains(rows, rounds))
+
+
+def train_domains(rows: dict[str, list], rounds: int) -> DomainModel:
+    """Gradient steps that grow smaller for features that have moved much."""
     domains = sorted(set(rows["domain"])) or ["all"]
     text, feature, sizes = bags(rows["text"])
     key, counts = np.unique(text * FEATURES + feature, return_counts=True)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ledgerflow.llm.fitting import fit_in_task
 from ledgerflow.llm.words import Texts, text_groups
 
 WINDOW, STRIDE = 32, 16
@@ -234,8 +235,8 @@ class Part:
 
 def fit_toxicity(labelled: DataFrame, max_toxic: int = 1000, max_clean: int = 1500) -> Network:
     """Train on ``text`` and ``toxic`` (0 or 1) of at most so many rows of either label, chosen by a hash of the text."""
-    rows = [labelled.filter(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(most).select("text").toArrow().column(0).to_pylist() for label, most in ((1, max_toxic), (0, max_clean))]
-    return train(rows[0] + rows[1], np.repeat([1, 0], [len(rows[0]), len(rows[1])]))
+    labels = [labelled.filter(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(most).select("text", "toxic") for label, most in ((1, max_toxic), (0, max_clean))]
+    return fit_in_task(labels[0].union(labels[1]), lambda rows: train(rows["text"], np.array(rows["toxic"], float)))
 
 
 def score_toxicity(docs: DataFrame, network: Network, key: str = "doc_id", text: str = "text") -> DataFrame:
