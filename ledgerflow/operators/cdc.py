@@ -291,21 +291,18 @@ def snapshot_then_changes(
 ) -> DataFrame:
     """Rebuild a table from a snapshot plus the changes logged after it.
 
-    * ``initial``: the log's snapshot records (op r), then the c, u, d records after the last
-      snapshot offset of each partition;
+    * ``initial``: the log's snapshot records (op r), and for each id the c, u, d records
+      after its own;
     * ``changes_only``: only c, u, d records after ``position`` (``partition``, ``offset``);
     * ``resnapshot``: ``snapshot`` (rows with ``id``, taken at ``position``) replaces the log's
       snapshot, then the changes after ``position``.
     Per id the last applied record wins and a delete removes the row.
     """
     rows = change_rows(changes, topic, schema)
-    snap_rows = rows.where(F.col("op") == "r")
     later = rows.where(F.col("op").isin("c", "u", "d"))
     if mode == "initial":
-        pos = snap_rows.groupBy("_partition").agg(F.max("_offset").alias("_from"))
-        applied = snap_rows.unionByName(
-            later.join(pos, "_partition", "left").where(F.col("_from").isNull() | (F.col("_offset") > F.col("_from"))).drop("_from")
-        )
+        # Changes may be logged between snapshot records, so each id goes by its own last offset.
+        applied = rows.where(F.col("op") == "r").unionByName(later)
     elif mode in ("changes_only", "resnapshot"):
         if position is None:
             raise ValueError("position (partition, offset) is required")

@@ -335,6 +335,8 @@ def timed_cycles(spark: SparkSession, edges: DataFrame, min_hops: int = 3, max_h
             (F.col("total") + F.col("e_amount")).cast("decimal(28,2)").alias("total"),
             F.concat("ids", F.array("e_id")).alias("ids"), F.concat("srcs", F.array("e_src")).alias("srcs"),
         )
+        if hops == max_hops:  # open paths are of no more use
+            step = step.where(F.col("cur") == F.col("origin"))
         step = _materialize(spark, step, f"{base}/step{hops}")
         if hops >= min_hops:
             found.append(

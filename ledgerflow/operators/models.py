@@ -193,5 +193,7 @@ def train_classifier(train: DataFrame, numeric_cols, categorical_cols, label: st
         inputCols=list(numeric_cols) + [f"{c}_idx" for c in categorical_cols], outputCol="features",
         handleInvalid="keep",
     )
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=20, maxDepth=5, seed=seed, maxBins=32)
+    # A split needs a bin for each category, and one for unseen values.
+    categories = max([0, *train.agg(*[F.count_distinct(c) for c in categorical_cols]).first()]) if categorical_cols else 0
+    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=20, maxDepth=5, seed=seed, maxBins=max(32, categories + 2))
     return Pipeline(stages=[*indexers, assembler, gbt]).fit(train)

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerflow.functions import predicates as P
 from ledgerflow.functions.timefields import utc_date, utc_hour
@@ -168,7 +169,7 @@ def pipeline_counts(raw: DataFrame, clean: DataFrame, enriched: DataFrame, alert
 def histogram(spark: SparkSession, df: DataFrame, col: str = "amount", bins: int = 50, where=None) -> DataFrame:
     """Equal-width histogram from min to max; the last bin also holds the maximum; every bin present.
 
-    Bin numbers are computed from cents as integers, so a value on a bin edge always lands in the
+    Bin numbers of decimals are computed from cents as integers, so a value on a bin edge always lands in the
     upper bin. Only min and max (two scalars) reach the driver.
     """
     src = df.where(where) if where is not None else df
@@ -179,11 +180,15 @@ def histogram(spark: SparkSession, df: DataFrame, col: str = "amount", bins: int
         counts = spark.createDataFrame([], "bin int, count bigint")
         lo = hi = 0
     else:
+        exact = isinstance(df.schema[col].dataType, DecimalType)
+        share = (F.col(col).cast("double") - F.lit(float(lo))) / F.lit(float(hi) - float(lo) or 1.0)
         span_cents = int(round((hi - lo) * 100))
         cents = (F.col(col) * 100).cast("long") - F.lit(int(round(lo * 100)))
         bin_expr = (
             F.least(F.floor(cents * F.lit(bins) / F.lit(span_cents)), F.lit(bins - 1)) if span_cents > 0 else F.lit(0)
         )
+        if not exact:
+            bin_expr = F.least(F.floor(share * bins), F.lit(bins - 1))
         counts = src.groupBy(bin_expr.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     width = (float(hi) - float(lo)) / bins
     return (

@@ -100,7 +100,7 @@ def rule_engine_job(spark: SparkSession, root: str) -> DataFrame:
         )
     finally:
         clean.unpersist()
-    alerts = spark.read.parquet(f"{out}/alerts")
+    alerts = spark.read.schema("account_id string, transaction_id string, rule_name string").parquet(f"{out}/alerts")
     return alert_summary(alerts, "rule_name", ["LARGE_AMOUNT", "STRUCTURING", "RAPID_FLOW"])
 
 

@@ -9,39 +9,28 @@ from ledgerflow.functions.timefields import local_wallclock, utc_date
 from ledgerflow.sources.files import TIMESTAMP_FORMAT
 
 
-def archive_raw(batch: DataFrame, root: str, received_at: str = "received_at", batch_col: str = "batch_no") -> None:
-    """Keep raw feed rows as JSON under ``day=yyyy-MM-dd/batch=N`` of their arrival (UTC).
+def archive_raw(batch: DataFrame, root: str, delivery: int | str, received_at: str = "received_at", batch_col: str = "batch_no") -> None:
+    """Keep raw feed rows as JSON under ``day=yyyy-MM-dd/batch=N/delivery=D``, by their arrival (UTC).
 
-    Batches already in the archive are skipped, so a replayed batch is neither doubled nor
-    rewritten; nothing in the archive is ever deleted.
+    A delivery is one hand-over of rows, such as a stream's micro-batch; a feed batch may come in
+    several. A delivery that is in the archive already is skipped, so a replay adds nothing.
     """
     spark = batch.sparkSession
-    out = batch.withColumn("day", F.date_format(utc_date(received_at), "yyyy-MM-dd")).withColumn(
-        "batch", F.col(batch_col)
-    )
-    done = _archived_batches(spark, root)
-    if done:
-        out = out.where(~F.col("batch").isin(done))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/day=*/batch=*/delivery={delivery}")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+        return
     (
-        out.write.mode("append")
+        batch.withColumn("day", F.date_format(utc_date(received_at), "yyyy-MM-dd"))
+        .withColumn("batch", F.col(batch_col))
+        .withColumn("delivery", F.lit(delivery))
+        .write.mode("append")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
-        .partitionBy("day", "batch")
+        .partitionBy("day", "batch", "delivery")
         .json(root)
     )
 
 
-def _archived_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch numbers with a folder in the raw archive (``day=*/batch=*``)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/day=*/batch=*"))
-    return sorted({int(st.getPath().getName().split("=", 1)[1]) for st in (statuses or [])})
-
-
 def archive_hourly(changes: DataFrame, root: str, tz: str = "Asia/Shanghai", max_records: int = 10_000,
                    mode: str = "errorifexists") -> None:
     """Archive records as JSON by topic, local date and local hour, at most ``max_records`` per file."""

@@ -27,7 +27,8 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
     ``yyyy-MM-dd HH:mm:ss`` transaction date. Per id the copy from the smallest ``batch_no`` wins
     (then the smallest payload text); ids already in ``target`` or inserted by an earlier batch are
     skipped, and stored rows are never changed. Each feed batch gets one load-log row; a failure
-    logs FAILED for the batches of the micro-batch and stops the stream.
+    logs FAILED for the batches of the micro-batch under ``failed_loads`` and stops the stream, so
+    that the retry logs its own result.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
@@ -35,7 +36,7 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
         start = dt.datetime.now(dt.timezone.utc)
         batch = batch.persist()
         try:
-            archive_raw(batch.select("batch_no", "received_at", "payload"), f"{out_root}/raw")
+            archive_raw(batch.select("batch_no", "received_at", "payload"), f"{out_root}/raw", epoch)
             parsed = parse_payloads(batch).where(F.col("loadable"))
             fields = [c.split()[0] for c in INSERTED_SCHEMA.split(", ")]
             chosen = parsed.groupBy("transaction_id").agg(
@@ -76,9 +77,9 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
                 F.lit("FAILED").alias("load_status"),
                 F.lit(start).alias("start_time"),
                 F.lit(end).alias("end_time"),
-                F.lit(str(exc)[:1000]).alias("error_message"),
+                F.lit(str(exc)).alias("error_message"),
             )
-            write_epoch(failed.select(*[c.split()[0] for c in LOAD_LOG_SCHEMA.split(", ")]), f"{out_root}/load_log", epoch)
+            failed.select(*[c.split()[0] for c in LOAD_LOG_SCHEMA.split(", ")]).write.mode("append").parquet(f"{out_root}/failed_loads")
             raise
         finally:
             batch.unpersist()

@@ -101,38 +101,10 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
     fs.mkdirs(Path(f"{root}/_committed"))
     tmp = Path(f"{root}/_committed/_tmp-{attempt}")
     fs.create(tmp, True).close()
-    fs.rename(tmp, Path(f"{root}/_committed/epoch={epoch}.attempt={attempt}"))
+    if not fs.rename(tmp, Path(f"{root}/_committed/epoch={epoch}.attempt={attempt}")):
+        raise RuntimeError(f"batch {epoch} could not be committed under {root}")
 
 
-# Above this many distinct keys a micro-batch is checked against a table by a join, not an IN list.
-MAX_PUSHED_KEYS = 5_000
-
-
-def _sql_literal(v) -> str:
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return f"{v}L"
-    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
-
-
-def in_list(col: str, values) -> "F.Column":
-    """``col IN (values)`` built as one SQL expression (one call instead of one per value)."""
-    return F.expr(f"`{col}` IN ({', '.join(_sql_literal(v) for v in values)})")
-
-
-def keys_present(table: DataFrame, key: str, keys: DataFrame, max_pushed: int = MAX_PUSHED_KEYS) -> DataFrame:
-    """Keys of a micro-batch that already occur in ``table``.
-
-    A bounded micro-batch pushes its keys into the table scan as an IN filter, so Parquet row
-    groups whose statistics exclude them are skipped (tables written sorted by key prune well);
-    a larger batch falls back to a semi-join.
-    """
-    n = keys.limit(max_pushed + 1).count()
-    if n <= max_pushed:
-        values = [r[0] for r in keys.collect()]
-        if not values:
-            return keys.limit(0)
-        return table.select(key).where(in_list(key, values)).distinct()
+def keys_present(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Keys of a micro-batch that already occur in ``table``."""
     return table.select(key).join(keys, key, "left_semi").distinct()

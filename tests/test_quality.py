@@ -19,3 +19,10 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf01, duck_sf01, query, sql):
     assert_same_rows(spark_rows(query(spark, sf01)), duck_rows(duck_sf01, sql))
+
+
+def test_histogram_of_scores_fills_bins_evenly(spark):
+    from ledgerflow.operators.profile import histogram
+
+    scores = spark.range(1000).selectExpr("id / 1000D as score")
+    assert [r["count"] for r in histogram(spark, scores, "score", 20).orderBy("bin").collect()] == [50] * 20

@@ -46,12 +46,14 @@ def test_raw_archive_replay_adds_nothing(spark, sf01, tmp_path):
     feed = read_table(spark, sf01, "tx_feed")
     root = str(tmp_path / "raw")
     first = feed.where(F.col("batch_no") < 20)
-    archive.archive_raw(first, root)
-    archive.archive_raw(feed, root)
-    archive.archive_raw(feed, root)
-    back = spark.read.schema("batch_no bigint, received_at timestamp, payload string, day string, batch bigint").json(root)
+    archive.archive_raw(first, root, 1)
+    archive.archive_raw(feed.where(F.col("batch_no") >= 20), root, 2)
+    archive.archive_raw(feed.where(F.col("batch_no") >= 20), root, 2)
+    back = spark.read.schema("batch_no bigint, received_at timestamp, payload string, day string, batch bigint, delivery bigint").json(root)
     assert back.count() == feed.count()
     assert back.select("batch_no", "received_at", "payload").exceptAll(feed).count() == 0
+    archive.archive_raw(first, root, 3)  # a batch in a second delivery is kept whole
+    assert spark.read.schema("batch_no bigint").json(root).count() == feed.count() + first.count()
 
 
 def test_cache_entries_expire(spark, sf01):
