@@ -61,7 +61,7 @@ def weighted_edges(edges: DataFrame) -> DataFrame:
 
 def pagerank(
     spark: SparkSession, weighted: DataFrame, damping: float = 0.85, max_iter: int = 100, tol: float = 1e-6,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 5, pairs_per_part: int = 1_000_000,
 ) -> DataFrame:
     """Amount-weighted PageRank with dangling rank spread evenly (Page et al., 1999).
 
@@ -69,53 +69,64 @@ def pagerank(
     L1 change is below ``N * tol`` or ``max_iter`` rounds. Each round is one join of the ranks with
     the normalised edges and one aggregation by vertex; only two scalars (the change and the
     dangling rank) reach the driver per round. Ranks are checkpointed every few rounds, so
-    lineage stays short and a lost executor recomputes at most a few rounds.
+    lineage stays short and a lost executor recomputes at most a few rounds. The edges of an account
+    with more than ``pairs_per_part`` receivers are split over several parts, each of which meets
+    its own copy of the account's rank.
     """
     w = weighted.select("src", "dst", F.col("total_amount").cast("double").alias("w"))
-    out_w = w.groupBy("src").agg(F.sum("w").alias("out"))
-    probs = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    probs = probs.repartition("src").persist()
+    out_w = w.groupBy("src").agg(F.sum("w").alias("out"), F.ceil(F.count(F.lit(1)) / pairs_per_part).alias("parts"))
+    part = F.pmod(F.xxhash64("dst"), F.col("parts")).alias("part")
+    probs = w.join(out_w, "src").select("src", part, "dst", (F.col("w") / F.col("out")).alias("p"))
+    probs = probs.repartition("src", "part").persist()
     verts = (
         w.select(F.col("src").alias("id")).union(w.select(F.col("dst").alias("id"))).distinct()
-        .join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
-        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        .join(out_w.select(F.col("src").alias("id"), "parts"), "id", "left")
+        .select("id", F.coalesce("parts", F.lit(0)).alias("parts"))
     ).persist()
     n = verts.count()
     if n == 0:
         return spark.createDataFrame([], "account_id string, pagerank double")
-    ranks = verts.select("id", "has_out", F.lit(1.0 / n).alias("r")).checkpoint()
-    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))).collect()[0][0] or 0.0
+    ranks = verts.select("id", "parts", F.lit(1.0 / n).alias("r")).checkpoint()
+    cached = None
+    lost = F.sum(F.when(F.col("parts") == 0, F.col("r")).otherwise(0.0))
+    dangling = ranks.agg(lost).collect()[0][0] or 0.0
     base = (1.0 - damping) / n
     for i in range(max_iter):
         # Contributions along edges and each vertex's own row meet in one aggregation by vertex,
         # so a round is one join (ranks with edges) and one shuffle.
-        contrib = ranks.join(probs, ranks.id == probs.src).select(
+        senders = ranks.where("parts > 0").select("id", "r", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("copy"))
+        contrib = senders.join(probs, (senders.id == probs.src) & (senders["copy"] == probs.part)).select(
             F.col("dst").alias("id"),
             (F.col("r") * F.col("p")).alias("c"),
-            F.lit(None).cast("boolean").alias("has_out"),
+            F.lit(None).cast("long").alias("parts"),
             F.lit(None).cast("double").alias("_old"),
         )
-        own = ranks.select("id", F.lit(0.0).alias("c"), "has_out", F.col("r").alias("_old"))
+        own = ranks.select("id", F.lit(0.0).alias("c"), "parts", F.col("r").alias("_old"))
         new = (
             contrib.unionByName(own)
             .groupBy("id")
-            .agg(F.sum("c").alias("c"), F.max("has_out").alias("has_out"), F.max("_old").alias("_old"))
+            .agg(F.sum("c").alias("c"), F.max("parts").alias("parts"), F.max("_old").alias("_old"))
             .select(
                 "id",
-                "has_out",
+                "parts",
                 "_old",
                 (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("r"),
             )
         )
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
         delta, dangling = new.agg(
-            F.sum(F.abs(F.col("r") - F.col("_old"))), F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))
+            F.sum(F.abs(F.col("r") - F.col("_old"))), lost
         ).collect()[0]
         dangling = dangling or 0.0
-        previous, ranks = ranks, new.drop("_old")
-        previous.unpersist()
+        ranks = new.drop("_old")
+        if cached is not None:
+            cached.unpersist()
+        cached = new
         if delta < n * tol:
             break
+    ranks = ranks.checkpoint()
+    if cached is not None:
+        cached.unpersist()
     probs.unpersist()
     verts.unpersist()
     return ranks.select(F.col("id").alias("account_id"), F.col("r").alias("pagerank"))

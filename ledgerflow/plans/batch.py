@@ -22,7 +22,8 @@ def monitoring_batch_run(spark: SparkSession, raw_root: str, out: str) -> DataFr
     Reads the JSON with an explicit schema, keeps usable payloads (string ids, a numeric amount
     above zero, a well-formed date), keeps one copy per id (smallest batch, earliest arrival,
     smallest payload text), enriches, writes the clean transactions, per-account statistics and
-    24-hour window statistics, and writes the four rule alerts as JSON replacing the previous run.
+    24-hour window statistics, and writes the four rule alerts as JSON. Each output is a versioned
+    table, so a rerun into the same ``out`` replaces the previous run for its readers.
     Row counts per stage are written to ``out/stage_counts``. Returns the alerts read back.
     """
     raw = files.read_json(spark, raw_root, RAW_FEED_SCHEMA)
@@ -30,10 +31,10 @@ def monitoring_batch_run(spark: SparkSession, raw_root: str, out: str) -> DataFr
     w = Window.partitionBy("transaction_id").orderBy("batch_no", "received_at", "payload")
     clean = parsed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "loadable")
     enriched = enrich_transactions(clean)
-    enriched.write.parquet(f"{out}/enriched")
-    enriched = spark.read.parquet(f"{out}/enriched")
-    profile.account_stats(enriched).write.parquet(f"{out}/account_stats")
-    profile.account_windows(enriched).write.parquet(f"{out}/account_windows")
+    versioned.write_version(enriched, f"{out}/enriched")
+    enriched = versioned.read_current(spark, f"{out}/enriched")
+    versioned.write_version(profile.account_stats(enriched), f"{out}/account_stats")
+    versioned.write_version(profile.account_windows(enriched), f"{out}/account_windows")
     alerts = rules.rule_alerts(enriched)
     versioned.write_version(alerts, f"{out}/alerts", "json")
     alerts = versioned.read_current(
@@ -41,9 +42,7 @@ def monitoring_batch_run(spark: SparkSession, raw_root: str, out: str) -> DataFr
         "transaction_id string, account_id string, amount decimal(18,2), scenario_type string, "
         "detection_method string, alert_level string",
     )
-    profile.pipeline_counts(raw, enriched, enriched, alerts).coalesce(1).write.json(
-        f"{out}/stage_counts"
-    )
+    versioned.write_version(profile.pipeline_counts(raw, enriched, enriched, alerts).coalesce(1), f"{out}/stage_counts", "json")
     return alerts
 
 

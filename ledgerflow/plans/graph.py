@@ -74,7 +74,9 @@ SELECT v.account_id, named.customer_name, named.risk_level FROM v LEFT JOIN name
 
 def top_ranked_accounts(spark: SparkSession, root: str) -> DataFrame:
     """The ten accounts with the highest amount-weighted PageRank."""
-    ranks = G.pagerank(spark, G.weighted_edges(_edges(spark, root)))
+    pairs = f"{work_dir(spark, 'top_ranked_accounts')}/weighted_edges"
+    G.weighted_edges(_edges(spark, root)).write.parquet(pairs)
+    ranks = G.pagerank(spark, spark.read.parquet(pairs))
     return G.top_by(ranks, "pagerank", "account_id", 10).select("rank", "account_id", "pagerank")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import cdc, marts
-from ledgerflow.session import work_dir
+from ledgerflow.session import checkpoint_root, work_dir
 from ledgerflow.sources import archive, sinks, versioned
 from ledgerflow.sources.tables import SCHEMAS, read_table
 
@@ -393,11 +393,14 @@ def change_archive_job(spark: SparkSession, root: str) -> DataFrame:
     return back.select("topic", "key", "value", "partition", "offset", "timestamp", "dt", "hour")
 
 
-def parquet_archive_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every change record archived as Parquet by topic and UTC year, month and day; read back."""
-    out = work_dir(spark, "parquet_archive_job")
-    archive.archive_parquet(_log(spark, root), out)
-    back = spark.read.schema(SCHEMAS["change_log"] + ", year int, month int, day int").parquet(out)
+def parquet_archive_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every change record archived as Parquet by topic and UTC year, month and day; read back.
+
+    A rerun replaces the archive at ``target`` for its readers.
+    """
+    target = target or f"{checkpoint_root(spark)}/ledgerflow/parquet_archive"
+    archive.archive_parquet(_log(spark, root), target, versioned=True)
+    back = versioned.read_current(spark, target, schema=SCHEMAS["change_log"] + ", year int, month int, day int")
     return back.select("topic", "key", "value", "partition", "offset", "timestamp", "year", "month", "day")
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
 from ledgerflow.sources import sync, versioned
@@ -14,11 +15,20 @@ from ledgerflow.sources.tables import SCHEMAS, read_table
 
 def save_cursor(spark: SparkSession, state_root: str, cursor_col: str, value) -> None:
     """Persist the cursor for the next run as a new version of a one-row table."""
-    text = value.isoformat() if isinstance(value, (dt.datetime, dt.date)) else value
+    if isinstance(value, dt.datetime):
+        value = value.astimezone(dt.timezone.utc)  # with its offset, so that any session reads the same instant
+    text = value.isoformat() if isinstance(value, dt.date) else value
     df = spark.createDataFrame([(cursor_col, json.dumps(text))], "cursor string, value string").coalesce(1)
     versioned.write_version(df, f"{state_root}/cursor", "json")
 
 
+def load_cursor(spark: SparkSession, state_root: str, column_type):
+    """The cursor that the last run saved, as a value of ``column_type``."""
+    saved = versioned.read_current(spark, f"{state_root}/cursor", "json", "cursor string, value string").first()
+    text = str(json.loads(saved["value"]))
+    return spark.range(1).select(F.lit(text).cast(column_type)).first()[0]
+
+
 def full_sync_job(spark: SparkSession, root: str) -> DataFrame:
     """Replace the target with a full copy of inventory; readers switch only to a complete copy."""
     target = work_dir(spark, "full_sync_job")
@@ -30,10 +40,13 @@ def append_sync_run(spark: SparkSession, source: DataFrame, target_root: str, cu
                     state_root: str) -> DataFrame:
     """Append rows changed since the cursor to the target table and save the new cursor.
 
-    The target is a folder of load batches (``batch=...``); each run adds one batch folder.
+    The target is a folder of load batches (``batch=...``); each run adds one batch folder. Without
+    ``since`` the run continues from the cursor that the last one saved under ``state_root``.
 
     Returns the appended rows (read back from the batch written to the target).
     """
+    if since is None:
+        since = load_cursor(spark, state_root, source.schema[cursor].dataType)
     target = spark.read.parquet(target_root).select(*source.columns)
     appended, new_cursor = sync.sync_append(source, target, cursor, since)
     batch_dir = f"{target_root}/batch={versioned.new_version_id()}"

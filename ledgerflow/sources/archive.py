@@ -31,13 +31,18 @@ def archive_raw(batch: DataFrame, root: str, delivery: int | str, received_at: s
     )
 
 
+def _by_partition(df: DataFrame, cols) -> DataFrame:
+    """Rows of one archive partition together, so that it gets few files; a large one is split over several tasks."""
+    return df.hint("rebalance", *map(F.col, cols))
+
+
 def archive_hourly(changes: DataFrame, root: str, tz: str = "Asia/Shanghai", max_records: int = 10_000,
                    mode: str = "errorifexists") -> None:
     """Archive records as JSON by topic, local date and local hour, at most ``max_records`` per file."""
     local = local_wallclock("timestamp", tz)
     out = changes.withColumn("dt", F.date_format(local, "yyyy-MM-dd")).withColumn("hour", F.date_format(local, "HH"))
     (
-        out.repartition("topic", "dt", "hour")
+        _by_partition(out, ["topic", "dt", "hour"])
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records)
         .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -70,7 +75,7 @@ def archive_parquet(df: DataFrame, root: str, layout=("topic", "year", "month",
     to it (``ledgerflow.sources.versioned.read_current``), so a rerun replaces the archive for its
     readers and never doubles it, without deleting the earlier copy.
     """
-    out = add_utc_day_parts(df, ts) if {"year", "month", "day"} & set(layout) else df
+    out = _by_partition(add_utc_day_parts(df, ts) if {"year", "month", "day"} & set(layout) else df, layout)
     if versioned:
         from ledgerflow.sources import versioned as V
 
@@ -85,10 +90,9 @@ def archive_parquet(df: DataFrame, root: str, layout=("topic", "year", "month",
 def compact_files(spark: SparkSession, source: str, target: str, partition_cols, rows_per_file: int) -> None:
     """Rewrite an archive into ``target`` with ``ceil(rows / rows_per_file)`` files per partition.
 
-    Rows are numbered within each partition without gathering a partition into one task: each
-    input split counts its rows per partition, a running sum over the splits of a partition gives
-    every split its starting offset, and a row's chunk is ``(offset + position in split) div
-    rows_per_file``. Each chunk then goes to one task and becomes one file, so large partitions
+    Rows are numbered within each partition without gathering a partition into one task: a running
+    sum over the row counts of a partition's files gives every file its starting offset, and a
+    row's chunk is ``(offset + position in file) div rows_per_file``. Each chunk then goes to one task and becomes one file, so large partitions
     are written in parallel.
     """
     from pyspark.sql import Window
@@ -96,30 +100,21 @@ def compact_files(spark: SparkSession, source: str, target: str, partition_cols,
     cols = list(partition_cols)
     src = spark.read.parquet(source)
     data_cols = [c for c in src.columns if c not in cols]
-    mid = F.monotonically_increasing_id()
-    indexed = (
-        src.withColumn("_mid", mid)
-        .withColumn("_split", F.shiftright("_mid", 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .persist()
+    indexed = src.withColumn("_file", F.col("_metadata.file_path")).withColumn("_pos", F.col("_metadata.row_index"))
+    per_file = indexed.groupBy(*cols, "_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*cols).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    chunked = indexed.join(offsets, "_file").withColumn(
+        "_chunk", F.floor((F.col("_start") + F.col("_pos")) / F.lit(rows_per_file))
+    )
+    (
+        chunked.repartition(*cols, "_chunk")
+        .select(*data_cols, *cols)
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*cols)
+        .parquet(target)
     )
-    try:
-        per_split = indexed.groupBy(*cols, "_split").agg(F.count(F.lit(1)).alias("_n"))
-        before = Window.partitionBy(*cols).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_split.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-        chunked = indexed.join(offsets, [*cols, "_split"]).withColumn(
-            "_chunk", F.floor((F.col("_start") + F.col("_pos")) / F.lit(rows_per_file))
-        )
-        (
-            chunked.repartition(*cols, "_chunk")
-            .select(*data_cols, *cols)
-            .write.mode("errorifexists")
-            .option("maxRecordsPerFile", rows_per_file)
-            .partitionBy(*cols)
-            .parquet(target)
-        )
-    finally:
-        indexed.unpersist()
 
 
 def files_per_partition(spark: SparkSession, root: str, partition_cols) -> DataFrame:
