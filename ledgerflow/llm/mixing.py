@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.llm.fitting import fit_in_task
+from ledgerflow.llm.toxicity import Network
 from ledgerflow.llm.words import Texts, text_groups
 from ledgerflow.session import work_dir
 
@@ -43,6 +44,18 @@ class DomainModel:
         return softmax(sums / np.sqrt(np.maximum(sizes, 1))[:, None] + self.bias), sizes
 
 
+@dataclass
+class ToxicShare:
+    """A toxicity network as a classifier of two domains, ``clean`` and ``toxic``."""
+
+    network: Network
+    domains = ("clean", "toxic")
+
+    def posteriors(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        toxic = self.network.score(texts).astype(float)
+        return np.stack([1 - toxic, toxic], axis=1), bags(texts)[2]
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -74,10 +87,12 @@ def train_domains(rows: dict[str, list], rounds: int) -> DomainModel:
     return DomainModel(domains, weights.astype(np.float32), bias)
 
 
-def mix(docs: DataFrame, model: DomainModel, targets: dict[str, float], key: str = "doc_id", text: str = "text", tolerance: float = 1e-3, max_rounds: int = 60, seed: int = 5) -> DataFrame:
+def mix(docs: DataFrame, model: DomainModel | ToxicShare, targets: dict[str, float], key: str = "doc_id", text: str = "text", tolerance: float = 1e-3, max_rounds: int = 60, seed: int = 5, max_growth: float = 4.0) -> DataFrame:
     """``doc_id``, ``n_tokens`` (words), ``posteriors`` by the model's domains, ``rate`` and ``copies`` of every row.
 
-    ``targets`` are shares of all tokens; domains that it lacks have a target of 0. ``copies`` is the
+    ``targets`` are shares of all tokens; domains that it lacks have a target of 0. A domain is wanted
+    at most ``max_growth`` times over: where ``docs`` has next to none of it, its share stays below the
+    target instead of displacing the other domains. ``copies`` is the
     rate rounded up or down at random, with the rate as its mean, by a seeded hash of the id. A row
     without words takes no part in the fit. Repeated rows get the same values.
     """
@@ -111,7 +126,7 @@ def mix(docs: DataFrame, model: DomainModel, targets: dict[str, float], key: str
     steps: list[np.ndarray] = []
     now = start = totals(steps)
     shares = np.array([targets.get(d, 0.0) for d in model.domains])
-    goal = start.sum() * shares / max(shares.sum(), 1e-12)
+    goal = np.minimum(start.sum() * shares / max(shares.sum(), 1e-12), max_growth * start)
     # Residuals relative to the domain's tokens make 1 the largest step that converges.
     while start.sum() and np.abs(now - goal).max() > tolerance * start.sum() and len(steps) < max_rounds:
         steps.append((now - goal) / np.maximum(start, 1e-9))

@@ -66,6 +66,12 @@ def mix_documents(docs: DataFrame, spark: SparkSession, folder: str) -> DataFram
     return mixing.mix(docs, mixing.fit_domains(labelled(spark, folder)), TARGETS)
 
 
+def mostly_clean(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is wanted, so that toxic text has its target share and all other text the rest."""
+    network = toxicity.fit_toxicity(labelled(spark, folder))
+    return mixing.mix(docs, mixing.ToxicShare(network), {"clean": 1 - TARGETS["toxic"], "toxic": TARGETS["toxic"]})
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_documents(documents(spark, folder), spark, folder)
 

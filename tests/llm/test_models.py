@@ -77,3 +77,10 @@ def test_licences(spark):
     assert [got[i] for i in range(8)] == [
         ("MIT", ["MIT"]), ("MIT", ["MIT"]), (None, ["MIT"]), ("GPL-3.0", ["GPL-3.0"]), ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"]), (None, []), (None, []), (None, []),
     ]
+
+
+def test_mixing_without_a_domain_keeps_the_others(spark):
+    labelled = spark.createDataFrame([(f"{d} word{i} {d}er", d) for i in range(40) for d in ("apple", "stone")], "text string, domain string")
+    docs = documents(spark, [f"apple word{i} appleer" for i in range(40)])
+    rows = mixing.mix(docs, mixing.fit_domains(labelled), {"apple": 0.9, "stone": 0.1}).collect()
+    assert sum(r.copies > 0 for r in rows) >= 30 and max(r.rate for r in rows) < 4
