@@ -24,8 +24,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out kinds of text that have more than their share. No document is repeated."""
-    return mixing.thin(docs, queries.mix_documents(docs, spark, sf_dir))
+    """Thin out toxic text to its target share. Other text stays, and no document is repeated."""
+    return mixing.thin(docs, queries.mostly_clean(docs, spark, sf_dir))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
