@@ -73,3 +73,19 @@ def test_schema_of_tables(spark, sf01):
     for name in SCHEMAS:
         assert read_table(spark, sf01, name).limit(1).count() >= 0
     assert read_table(spark, sf01, "transactions").where(F.col("transaction_id").isNull()).count() >= 0
+
+
+def test_append_sync_continues_from_the_saved_cursor(spark, tmp_path):
+    import datetime as dt
+
+    from ledgerflow.plans.sync import append_sync_run
+
+    def hours(n: int):
+        return spark.createDataFrame([(i, dt.datetime(2025, 1, 1, i)) for i in range(n)], "id long, updated_at timestamp")
+
+    target, state = f"{tmp_path}/target", f"{tmp_path}/state"
+    hours(3).write.parquet(f"{target}/batch=first")
+    first = append_sync_run(spark, hours(4), target, "updated_at", dt.datetime(2025, 1, 1), state)
+    second = append_sync_run(spark, hours(6), target, "updated_at", None, state)
+    assert [r.id for r in first.collect()] == [3]
+    assert sorted(r.id for r in second.collect()) == [4, 5]
