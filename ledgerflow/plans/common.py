@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.prepare import clean_matching, clean_transactions
-from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.sources.tables import read_table
 
-__all__ = ["broadcast_if_small", "clean_set", "clean_where"]
+__all__ = ["clean_set", "clean_where"]
 
 
 def clean_set(spark: SparkSession, root: str, columns=None) -> DataFrame:
