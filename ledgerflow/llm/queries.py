@@ -35,7 +35,11 @@ def tokenizer_file(name: str) -> str:
 
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Tokens of every text and digests of its ids and of the text decoded from them."""
-    encoded = bpe.encode(docs, tokenizer).withColumn("doc_id", F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256")))
+    # The ids are written in between, so that a core needs the memory of one Python process and not of two.
+    path = work_dir(docs.sparkSession, "token_ids")
+    bpe.encode(docs, tokenizer).write.parquet(path)
+    ids_digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    encoded = docs.sparkSession.read.parquet(path).withColumn("doc_id", F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest.alias("ids_sha256")))
     return bpe.decode(encoded, tokenizer).select("doc_id.*", F.sha2("text", 256).alias("decoded_sha256"))
 
 
