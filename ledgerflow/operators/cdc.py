@@ -193,13 +193,17 @@ def unwrap_changes(changes: DataFrame, topic: str, fields: list[str], schema: st
     return d.select(*cols).dropDuplicates(["partition", "offset"])
 
 
+def document() -> Column:
+    """The document in a decoded change's ``after`` as a variant; null unless it is a JSON object."""
+    return J.parse_object(J.get(F.col("_v"), "$.after", "string"))
+
+
 def document_rows(changes: DataFrame, topic: str, schema: str = ACCESS_LOG_SCHEMA) -> DataFrame:
     """Document-store changes whose ``after`` holds a JSON document: ``op``, ``doc`` and positions."""
     d = decode(changes.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())).where(
         F.col("_v").isNotNull()
     )
-    after_text = J.get(F.col("_v"), "$.after", "string")
-    doc = J.parse_object(after_text)
+    doc = document()
     return d.select(
         "partition",
         "offset",
@@ -211,6 +215,19 @@ def document_rows(changes: DataFrame, topic: str, schema: str = ACCESS_LOG_SCHEM
     )
 
 
+def current_documents(changes: DataFrame, topic: str, schema: str = ACCESS_LOG_SCHEMA) -> DataFrame:
+    """The latest document of each key that is not deleted, from one pass over the log."""
+    deleted = F.col("value").isNull()
+    d = decode(changes.where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull()))
+    events = d.where(deleted | F.col("_v").isNotNull()).select(
+        "key", "offset", F.when(~deleted, F.col("op")).alias("op"), document().alias("doc")
+    )
+    typed = F.try_variant_get("doc", "$", f"struct<{schema}>").alias("doc")
+    event = F.struct("op", F.col("doc").isNotNull().alias("has_doc"), typed)
+    latest = events.groupBy("key").agg(F.max_by(event, "offset").alias("last"))
+    return latest.where(F.col("last.op").isin("r", "c", "u") & F.col("last.has_doc")).select("last.doc.*")
+
+
 def tag_source(df: DataFrame, app: str) -> DataFrame:
     """Add a constant ``source_app``."""
     return df.withColumn("source_app", F.lit(app))

@@ -306,17 +306,7 @@ def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
     """Current access-log documents with nested fields as top-level columns."""
-    rows = cdc.document_rows(_log(spark, root), ACCESS_LOGS)
-    log = _log(spark, root).where(F.col("topic") == ACCESS_LOGS)
-    d = cdc.decode(log)
-    tomb = F.col("value").isNull()
-    d = d.where(tomb | F.col("_v").isNotNull())
-    events = d.select("key", "offset", F.when(tomb, F.lit("tombstone")).otherwise(F.col("op")).alias("op"))
-    latest = events.groupBy("key").agg(F.max_by(F.struct("op", "offset"), "offset").alias("_w"))
-    live = latest.where(F.col("_w.op").isin("r", "c", "u")).select("key", F.col("_w.offset").alias("offset"))
-    docs = rows.where(F.col("has_doc")).select("key", "offset", "doc").dropDuplicates(["key", "offset"])
-    current = live.join(docs, ["key", "offset"]).select("doc.*")
-    flat = cdc.flatten_structs(current, ".")
+    flat = cdc.flatten_structs(cdc.current_documents(_log(spark, root), ACCESS_LOGS), ".")
     renamed = flat.select(*[F.col(f"`{c}`").alias(c.replace(".", "_").replace("$", "")) for c in flat.columns])
     return renamed.select(
         "_id_oid", "user", "method", "path", "status", "latency_ms", "ip", "ts_date", "meta_agent", "meta_retry", "tags"

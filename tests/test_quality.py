@@ -26,3 +26,31 @@ def test_histogram_of_scores_fills_bins_evenly(spark):
 
     scores = spark.range(1000).selectExpr("id / 1000D as score")
     assert [r["count"] for r in histogram(spark, scores, "score", 20).orderBy("bin").collect()] == [50] * 20
+
+
+def test_the_last_matching_policy_decides(spark):
+    from ledgerflow.operators.quality import audit_access
+
+    users = spark.createDataFrame([("u1", "editor"), ("u2", None)], "id string, role string")
+    policies = spark.createDataFrame(
+        [
+            (1, "editor", "manage", "Post", None, False),
+            (2, "editor", "delete", "Post", None, True),
+            (3, "editor", "delete", "Post", '{"owner_id":"$actor"}', False),
+            (4, "viewer", "read", "all", None, False),
+        ],
+        "id int, role string, action string, subject string, conditions string, inverted boolean",
+    )
+    log = spark.createDataFrame(
+        [
+            (1, "u1", "DELETE", "Post:7", '{"owner_id":"u1"}'), (2, "u1", "delete", "Post:7", '{"owner_id":"u2"}'),
+            (3, "u1", "delete", "Post", None), (4, "u1", "update", "Post:1", "{broken"), (5, "u2", "read", "User:1", None),
+            (6, "u2", "update", "User:1", None), (7, None, "read", "Post", None), (8, "gone", "read", "Post", None),
+        ],
+        "id bigint, user_id string, action string, resource string, details string",
+    )
+    found = {r["id"]: (r["decision"], r["rule_id"]) for r in audit_access(log, users, policies).collect()}
+    assert found == {
+        1: ("allowed", 3), 2: ("denied", 2), 3: ("denied", 2), 4: ("allowed", 1), 5: ("allowed", 4),
+        6: ("denied", None), 7: ("denied", None), 8: ("denied", None),
+    }

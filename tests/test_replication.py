@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +102,24 @@ def test_documents(spark, sf01):
     assert search.count() == search.select("index_name", "doc_id").distinct().count()
 
 
+def test_current_documents_follow_the_last_change_of_each_key(spark):
+    from ledgerflow.operators import cdc
+
+    def change(op, path):  # made-up records of a document store
+        return json.dumps({"op": op, "after": json.dumps({"path": path}) if path else None})
+
+    log = spark.createDataFrame(
+        [
+            ("logs", "a", change("c", "/old"), 0, 1), ("logs", "a", change("u", "/new"), 0, 2),
+            ("logs", "b", change("c", "/gone"), 0, 3), ("logs", "b", change("d", None), 0, 4), ("logs", "b", None, 0, 5),
+            ("logs", "c", change("c", "/kept"), 0, 6), ("logs", "c", '{"op": "u", "aft', 0, 7), ("other", "d", change("c", "/x"), 0, 8),
+        ],
+        "topic string, key string, value string, partition int, offset bigint",
+    )
+    found = cdc.current_documents(log, "logs", "path string")
+    assert sorted(r["path"] for r in found.collect()) == ["/kept", "/new"]
+
+
 def test_apply_changes_to_a_table_equals_replaying_the_log(spark, sf01):
     from ledgerflow.operators import cdc
 
