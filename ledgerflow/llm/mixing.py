@@ -7,7 +7,8 @@ each domain should equal its target, with rates of at least 0 and as near to 1 a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,9 @@ from ledgerflow.llm.words import Texts, text_groups
 from ledgerflow.session import work_dir
 
 FEATURES = 1 << 15
+#: Keeps the weights finite where no rates reach a target; too small to matter elsewhere.
+DAMPING = 1e-9
+log = logging.getLogger(__name__)
 
 
 def bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,12 +91,63 @@ def train_domains(rows: dict[str, list], rounds: int) -> DomainModel:
     return DomainModel(domains, weights.astype(np.float32), bias)
 
 
-def mix(docs: DataFrame, model: DomainModel | ToxicShare, targets: dict[str, float], key: str = "doc_id", text: str = "text", tolerance: float = 1e-3, max_rounds: int = 60, seed: int = 5, max_growth: float = 4.0) -> DataFrame:
+def scaled_steps(look: Callable, goal: np.ndarray, used: np.ndarray, tolerance: float, max_rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the domains that bring the ``used`` ones to their goals, and the shares they give.
+
+    A document's rate is 1 less its weighted posteriors, and at least 0. ``look`` sums, for some weights,
+    tokens x rate x rate, tokens x rate x posterior, and tokens x posterior x posterior where the rate
+    is positive. The inverse of the last scales each step, so that posteriors that hardly differ cost no more steps.
+    """
+    weights, eye = np.zeros(len(goal)), DAMPING * np.eye(int(used.sum()))
+
+    def value(weights: np.ndarray, squares: float) -> float:
+        return squares / 2 + weights @ goal + DAMPING / 2 * weights @ weights
+
+    squares, now, curve = look(weights)
+    for _ in range(max_rounds):
+        slope = np.where(used, goal - now + DAMPING * weights, 0.0)
+        if np.abs(slope).max() <= tolerance / 2:
+            return weights, now
+        step = np.zeros(len(goal))
+        step[used] = -np.linalg.solve(curve[np.ix_(used, used)] + eye, slope[used])
+        before, size = value(weights, squares), 1.0
+        squares, now, curve = look(weights + step)
+        while value(weights + size * step, squares) > before + 1e-4 * size * (slope @ step) + 1e-12 * abs(before) and size > 1e-9:
+            size /= 4
+            squares, now, curve = look(weights + size * step)
+        weights = weights + size * step
+    raise RuntimeError(f"document rates did not settle in {max_rounds} steps: shares {now}, wanted {goal}")
+
+
+def fit_weights(look: Callable, domains: list[str], goal: np.ndarray, tolerance: float, max_rounds: int) -> np.ndarray:
+    """The weights that meet all goals that can be met. The others are logged.
+
+    A domain of which there is too little everywhere is left to itself, so that it does not displace the
+    others; one of which there is too much everywhere comes down as far as halving the way allows.
+    """
+    start, goal, used = look(np.zeros(len(goal)))[1], goal.copy(), np.ones(len(goal), bool)
+    weights = np.zeros(len(goal))
+    while used.any():
+        weights, now = scaled_steps(look, goal, used, tolerance, max_rounds)
+        miss = np.where(used, now - goal, 0.0)
+        worst = int(np.abs(miss).argmax())
+        if abs(miss[worst]) <= tolerance:
+            return weights
+        log.warning("no document rates give %s a share of %.4f of the tokens; it has %.4f", domains[worst], goal[worst], start[worst])
+        if miss[worst] > 0 and start[worst] - goal[worst] > tolerance:
+            goal[worst] = (goal[worst] + start[worst]) / 2
+        else:
+            used[worst] = False
+    return np.zeros(len(goal))
+
+
+def mix(docs: DataFrame, model: DomainModel | ToxicShare, targets: dict[str, float], key: str = "doc_id", text: str = "text", tolerance: float = 1e-4, max_rounds: int = 60, seed: int = 5, max_growth: float = 4.0) -> DataFrame:
     """``doc_id``, ``n_tokens`` (words), ``posteriors`` by the model's domains, ``rate`` and ``copies`` of every row.
 
     ``targets`` are shares of all tokens; domains that it lacks have a target of 0. A domain is wanted
     at most ``max_growth`` times over: where ``docs`` has next to none of it, its share stays below the
-    target instead of displacing the other domains. ``copies`` is the
+    target instead of displacing the other domains. Shares are met to within ``tolerance``; those that
+    no rates can meet are logged, and a fit that does not settle is an error. ``copies`` is the
     rate rounded up or down at random, with the rate as its mean, by a seeded hash of the id. A row
     without words takes no part in the fit. Repeated rows get the same values.
     """
@@ -112,27 +167,34 @@ def mix(docs: DataFrame, model: DomainModel | ToxicShare, targets: dict[str, flo
     docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(run, schema).write.parquet(path)
     rows = spark.read.parquet(path)
 
-    def rate(steps: list[np.ndarray]):
-        """1 after all gradient steps, each followed by the projection to 0 and more."""
-        if not steps:
-            return F.lit(1.0)
-        fixed = F.lit([[float(x) for x in step] for step in steps])
-        return F.aggregate(fixed, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - sum((F.get("posteriors", F.lit(k)) * F.get(s, F.lit(k)) for k in kinds), F.lit(0.0))))
+    posteriors = [F.get("posteriors", F.lit(k)) for k in kinds]
+    pairs = [(j, k) for j in kinds for k in kinds if j <= k]
+
+    def rate(weights: np.ndarray):
+        return F.greatest(F.lit(0.0), 1 - sum((F.lit(float(w)) * p for w, p in zip(weights, posteriors, strict=True)), F.lit(0.0)))
+
+    def sums(weights: np.ndarray) -> list[float]:
+        own = rows.select(rate(weights).alias("rate"), "n_tokens", "posteriors")
+        wanted, there = F.col("n_tokens") * F.col("rate"), F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        found = own.agg(F.sum(wanted * F.col("rate")), *[F.sum(wanted * p) for p in posteriors], *[F.sum(there * posteriors[j] * posteriors[k]) for j, k in pairs])
+        return [x or 0.0 for x in found.first()]
+
+    start = np.array(sums(np.zeros(len(kinds)))[1 : len(kinds) + 1])
+    total = start.sum()
 
-    def totals(steps: list[np.ndarray]) -> np.ndarray:
-        own = rows.select((rate(steps) * F.col("n_tokens")).alias("wanted"), "posteriors")
-        return np.array([x or 0.0 for x in own.agg(*[F.sum(F.col("wanted") * F.get("posteriors", F.lit(k))) for k in kinds]).first()])
+    def look(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        squares, *rest = np.array(sums(weights)) / total
+        curve = np.zeros((len(kinds), len(kinds)))
+        for (j, k), x in zip(pairs, rest[len(kinds) :], strict=True):
+            curve[j, k] = curve[k, j] = x
+        return squares, np.array(rest[: len(kinds)]), curve
 
-    steps: list[np.ndarray] = []
-    now = start = totals(steps)
     shares = np.array([targets.get(d, 0.0) for d in model.domains])
-    goal = np.minimum(start.sum() * shares / max(shares.sum(), 1e-12), max_growth * start)
-    # Residuals relative to the domain's tokens make 1 the largest step that converges.
-    while start.sum() and np.abs(now - goal).max() > tolerance * start.sum() and len(steps) < max_rounds:
-        steps.append((now - goal) / np.maximum(start, 1e-9))
-        now = totals(steps)
+    weights = np.zeros(len(kinds))
+    if total and shares.sum():
+        weights = fit_weights(look, model.domains, np.minimum(shares / shares.sum(), max_growth * start / total), tolerance, max_rounds)
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30))
-    return rows.withColumn("rate", rate(steps)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return rows.withColumn("rate", rate(weights)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def thin(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:

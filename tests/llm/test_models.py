@@ -10,6 +10,16 @@ from ledgerflow.llm import licenses, mixing, toxicity
 from tests.llm.tables import documents, odd_texts
 
 
+class Given:
+    """Posteriors written in the texts themselves."""
+
+    domains = ("good", "poor", "toxic")
+
+    def posteriors(self, texts):
+        found = np.array([[float(x) for x in t.split()] for t in texts]).reshape(-1, 3)
+        return found, np.full(len(texts), 100)
+
+
 def labelled_texts(rng: random.Random, count: int) -> tuple[list[str], list[int]]:
     texts, toxic = [], []
     for i in range(count):
@@ -84,3 +94,13 @@ def test_mixing_without_a_domain_keeps_the_others(spark):
     docs = documents(spark, [f"apple word{i} appleer" for i in range(40)])
     rows = mixing.mix(docs, mixing.fit_domains(labelled), {"apple": 0.9, "stone": 0.1}).collect()
     assert sum(r.copies > 0 for r in rows) >= 30 and max(r.rate for r in rows) < 4
+
+
+def test_mixing_meets_its_targets_where_posteriors_hardly_differ(spark):
+    rng = np.random.default_rng(3)
+    toxic = 1 / (1 + np.exp(-rng.normal(np.where(rng.random(3000) < 0.1, -2.25, -3.94), 1)))
+    poor = rng.random(3000) * 0.2 * (1 - toxic)
+    docs = documents(spark, [f"{1 - p - t} {p} {t}" for p, t in zip(poor, toxic, strict=True)])
+    rows = mixing.mix(docs, Given(), {"good": 0.9, "poor": 0.09, "toxic": 0.01}).collect()
+    shares = sum(np.array(r.posteriors) * r.rate for r in rows) / len(rows)
+    assert np.allclose(shares, [0.9, 0.09, 0.01], atol=2e-4)
