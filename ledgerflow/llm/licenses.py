@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,27 +45,42 @@ WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABL
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+#: Full texts, in files named for the licence id and, after a ``_``, a variant of its text.
+TEXTS = Path(__file__).with_name("license_texts")
+#: Many copies of a licence end here, others go on with advice on how to apply it.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
 #: Spellings that mean the same in licence texts, after case and punctuation are gone.
-SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "noncommercial": "non commercial", "sharealike": "share alike", "v2": "version 2", "v3": "version 3"}
+SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "noncommercial": "non commercial", "sharealike": "share alike", "https": "http", "v2": "version 2", "v3": "version 3"}
 
 
 def canonical(text: Column) -> Column:
     """Small letters and digits with single spaces, without copyright lines and title lines, in one spelling."""
-    out = F.regexp_replace(text, r"(?im)^\W*(copyright\W+(c\W|©|\d{4})|\(c\)|©|all rights reserved).*$|^\W*(the )?(mit|isc) licen[sc]e\W*$", " ")
+    out = F.regexp_replace(text, r"(?im)^\W*(copyright\W+(c\W|©|\d{4})|\(c\)(?! (you must|under patent))|©|all rights reserved).*$|^\W*(the )?(mit|isc|bsd [23]-clause) licen[sc]e\W*$", " ")
     out = F.concat(F.lit(" "), F.regexp_replace(F.lower(out), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {other} "), F.lit(f" {usual} "))
     return F.trim(F.regexp_replace(out, " +", " "))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Licence id and text of whole licences, with and without what follows their terms."""
+    texts = [("MIT", MIT_TEXT), ("ISC", ISC_TEXT)]
+    for path in sorted(TEXTS.glob("*.txt")):
+        license, text = path.stem.split("_")[0], path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        texts += [(license, text), *([(license, terms), (license, terms + end)] if end else [])]
+    return texts
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of common notices and of short licences."""
+    """``license`` and ``text`` of common notices and of whole licences."""
     notices = [
         (license, f"{subject}{verb} under {the}{name}")
         for license, names in NAMES.items() for name in names for subject in SUBJECTS for verb in VERBS for the in ("", "the ", "a ")
     ]
     tags = [(license, f"SPDX-License-Identifier: {license}") for license in NAMES]
-    return spark.createDataFrame([*notices, *tags, ("MIT", MIT_TEXT), ("ISC", ISC_TEXT)], "license string, text string")
+    return spark.createDataFrame([*notices, *tags, *full_texts()], "license string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -104,3 +104,14 @@ def test_mixing_meets_its_targets_where_posteriors_hardly_differ(spark):
     rows = mixing.mix(docs, Given(), {"good": 0.9, "poor": 0.09, "toxic": 0.01}).collect()
     shares = sum(np.array(r.posteriors) * r.rate for r in rows) / len(rows)
     assert np.allclose(shares, [0.9, 0.09, 0.01], atol=2e-4)
+
+
+def test_whole_licences(spark):
+    known = licenses.full_texts()
+    assert {license for license, _ in known} >= {
+        "MIT", "ISC", "Apache-2.0", "GPL-3.0", "GPL-2.0", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "BSD-2-Clause", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+    }
+    # As one long line for each paragraph, under a copyright line of nobody.
+    texts = ["Copyright (c) 2020 Some Body\n\n" + "\n\n".join(" ".join(p.split()) if "opyright (" not in p else p for p in text.split("\n\n")) for _, text in known]
+    got = {r.doc_id: r.whole for r in licenses.find_licenses(documents(spark, texts), licenses.known_licenses(spark)).collect()}
+    assert [got[i] for i in range(len(known))] == [license for license, _ in known]
