@@ -56,7 +56,7 @@ SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed
 
 def canonical(text: Column) -> Column:
     """Small letters and digits with single spaces, without copyright lines and title lines, in one spelling."""
-    out = F.regexp_replace(text, r"(?im)^\W*(copyright\W+(c\W|©|\d{4})|\(c\)(?! (you must|under patent))|©|all rights reserved).*$|^\W*(the )?(mit|isc|bsd [23]-clause) licen[sc]e\W*$", " ")
+    out = F.regexp_replace(text, r"(?im)^\W*(copyright\W+(c\W|©|\d{4})|\(c\)(?! (you must|under patent))|©|all rights reserved).*$|^\W*(the )?(mit|isc|bsd [23]-clause) licen[sc]e( *\([\w .-]+\))?\W*$", " ")
     out = F.concat(F.lit(" "), F.regexp_replace(F.lower(out), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {other} "), F.lit(f" {usual} "))

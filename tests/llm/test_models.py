@@ -115,3 +115,8 @@ def test_whole_licences(spark):
     texts = ["Copyright (c) 2020 Some Body\n\n" + "\n\n".join(" ".join(p.split()) if "opyright (" not in p else p for p in text.split("\n\n")) for _, text in known]
     got = {r.doc_id: r.whole for r in licenses.find_licenses(documents(spark, texts), licenses.known_licenses(spark)).collect()}
     assert [got[i] for i in range(len(known))] == [license for license, _ in known]
+
+
+def test_licence_title_with_its_short_name(spark):
+    docs = documents(spark, ["The MIT License (MIT)\n\nCopyright (c) 2020 Some Body\n\n" + licenses.MIT_TEXT])
+    assert licenses.find_licenses(docs, licenses.known_licenses(spark)).first().whole == "MIT"
