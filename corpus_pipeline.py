@@ -24,7 +24,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out toxic text to its target share. Other text stays, and no document is repeated."""
+    """Thin out toxic text where it has more than its target share. Other text stays, and no document is repeated."""
     return mixing.thin(docs, queries.mostly_clean(docs, spark, sf_dir))
 
 

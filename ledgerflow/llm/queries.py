@@ -71,9 +71,9 @@ def mix_documents(docs: DataFrame, spark: SparkSession, folder: str) -> DataFram
 
 
 def mostly_clean(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """How often each document is wanted, so that toxic text has its target share and all other text the rest."""
+    """How often each document is wanted, so that toxic text has at most its target share and all other text stays."""
     network = toxicity.fit_toxicity(labelled(spark, folder))
-    return mixing.mix(docs, mixing.ToxicShare(network), {"clean": 1 - TARGETS["toxic"], "toxic": TARGETS["toxic"]})
+    return mixing.mix(docs, mixing.ToxicShare(network), {"toxic": TARGETS["toxic"]}, ceilings=True)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from ledgerflow.llm import licenses, mixing, toxicity
+from ledgerflow.llm import licenses, mixing, queries, toxicity
 from tests.llm.tables import documents, odd_texts
 
 
@@ -120,3 +120,14 @@ def test_whole_licences(spark):
 def test_licence_title_with_its_short_name(spark):
     docs = documents(spark, ["The MIT License (MIT)\n\nCopyright (c) 2020 Some Body\n\n" + licenses.MIT_TEXT])
     assert licenses.find_licenses(docs, licenses.known_licenses(spark)).first().whole == "MIT"
+
+
+def test_little_toxic_text_costs_no_clean_text(spark, monkeypatch):
+    monkeypatch.setattr(queries, "labelled", lambda *_: None)
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda _: None)
+    monkeypatch.setattr(mixing, "ToxicShare", lambda _: Given())
+    monkeypatch.setattr(Given, "domains", ("clean", "spare", "toxic"))
+    for toxic, kept in ((4, 2000), (200, 1800)):
+        docs = documents(spark, ["0.1 0 0.9" if i < toxic else "0.9999 0 0.0001" for i in range(2000)])
+        left = {r.doc_id for r in mixing.thin(docs, queries.mostly_clean(docs, spark, "")).select("doc_id").collect()}
+        assert left >= set(range(toxic, 2000)) and kept <= len(left) <= kept + 40
