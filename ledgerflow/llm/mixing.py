@@ -141,15 +141,13 @@ def fit_weights(look: Callable, domains: list[str], goal: np.ndarray, tolerance:
     return np.zeros(len(goal))
 
 
-def mix(docs: DataFrame, model: DomainModel | ToxicShare, targets: dict[str, float], key: str = "doc_id", text: str = "text", tolerance: float = 1e-4, max_rounds: int = 60, seed: int = 5, max_growth: float = 4.0, ceilings: bool = False) -> DataFrame:
+def mix(docs: DataFrame, model: DomainModel | ToxicShare, targets: dict[str, float], key: str = "doc_id", text: str = "text", tolerance: float = 1e-4, max_rounds: int = 60, seed: int = 5, ceilings: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` (words), ``posteriors`` by the model's domains, ``rate`` and ``copies`` of every row.
 
     ``targets`` are shares of all tokens; domains that it lacks have a target of 0. With ``ceilings``
     they are the most that these domains may have: where there is less nothing changes, and domains
-    without a target keep their tokens. A domain is wanted
-    at most ``max_growth`` times over: where ``docs`` has next to none of it, its share stays below the
-    target instead of displacing the other domains. Shares are met to within ``tolerance``; those that
-    no rates can meet are logged, and a fit that does not settle is an error. ``copies`` is the
+    without a target keep their tokens. Shares are met to within ``tolerance``; those that no rates
+    can meet are logged, and a fit that does not settle is an error. ``copies`` is the
     rate rounded up or down at random, with the rate as its mean, by a seeded hash of the id. A row
     without words takes no part in the fit. Repeated rows get the same values.
     """
@@ -192,13 +190,15 @@ def mix(docs: DataFrame, model: DomainModel | ToxicShare, targets: dict[str, flo
         return squares, np.array(rest[: len(kinds)]), curve
 
     shares = np.array([targets.get(d, 0.0) for d in model.domains])
+    for domain in sorted(d for d, share in targets.items() if share and d not in model.domains and not ceilings):
+        log.warning("the model does not know %s, so its target cannot be met", domain)
     weights = np.zeros(len(kinds))
     if total and (shares.sum() or ceilings):
         if ceilings:
             limited, now = np.array([d in targets for d in model.domains]), start / total
             goal = np.where(limited, np.minimum(now, shares * now[~limited].sum() / (1 - shares.sum())), now)
         else:
-            goal = np.minimum(shares / shares.sum(), max_growth * start / total)
+            goal = shares / shares.sum()
         weights = fit_weights(look, model.domains, goal, tolerance, max_rounds)
     chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 30)) / float(1 << 30))
     return rows.withColumn("rate", rate(weights)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))

@@ -131,3 +131,9 @@ def test_little_toxic_text_costs_no_clean_text(spark, monkeypatch):
         docs = documents(spark, ["0.1 0 0.9" if i < toxic else "0.9999 0 0.0001" for i in range(2000)])
         left = {r.doc_id for r in mixing.thin(docs, queries.mostly_clean(docs, spark, "")).select("doc_id").collect()}
         assert left >= set(range(toxic, 2000)) and kept <= len(left) <= kept + 40
+
+
+def test_mixing_raises_a_rare_domain_to_its_target(spark):
+    docs = documents(spark, ["0.1 0 0.9" if i < 2 else "0.8999 0.1 0.0001" if i % 2 else "0.9999 0 0.0001" for i in range(2000)])
+    rows = mixing.mix(docs, Given(), {"good": 0.94, "poor": 0.05, "toxic": 0.01}).collect()
+    assert np.allclose(sum(np.array(r.posteriors) * r.rate for r in rows) / len(rows), [0.94, 0.05, 0.01], atol=2e-4)
