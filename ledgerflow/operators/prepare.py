@@ -21,7 +21,7 @@ def valid_transactions(tx: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_transactions(tx: DataFrame, keep_order=("created_at", "amount")) -> DataFrame:
+def dedupe_transactions(tx: DataFrame, keep_order=("created_at", "amount"), nulls_first: bool = False) -> DataFrame:
     """One row per ``transaction_id``: the first by ``keep_order``, remaining columns break ties.
 
     ``row_number() = 1`` over a window on the id lets Spark insert a map-side group limit before
@@ -29,7 +29,7 @@ def dedupe_transactions(tx: DataFrame, keep_order=("created_at", "amount")) -> D
     hash partitioning on the id spreads evenly even when one account is very busy.
     """
     rest = [c for c in tx.columns if c not in ("transaction_id", *keep_order)]
-    order = [F.col(c).asc_nulls_last() for c in (*keep_order, *rest)]
+    order = [F.col(c).asc_nulls_first() if nulls_first else F.col(c).asc_nulls_last() for c in (*keep_order, *rest)]
     w = Window.partitionBy("transaction_id").orderBy(*order)
     return tx.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -37,15 +37,17 @@ def dedupe_transactions(tx: DataFrame, keep_order=("created_at", "amount")) -> D
 def clean_transactions(tx: DataFrame, columns=None) -> DataFrame:
     """The clean set: valid rows, deduplicated by transaction id.
 
-    With ``columns`` only those columns (plus the id, load time and amount that pick the
+    Copies that tie on load time and amount are ordered by their other columns from left to right,
+    a missing value before any other. With ``columns`` only those columns (plus the id, load time and amount that pick the
     surviving copy) are read and shuffled, so narrow reports scan a fraction of the table. Copies
-    that tie on load time and amount are then ordered by the kept columns only.
+    that tie on load time and amount are then ordered by the kept columns only, missing values last.
     """
-    if columns is not None:
+    whole = columns is None
+    if not whole:
         keep = ["transaction_id", "account_id", "created_at", "amount"]
         keep += [c for c in tx.columns if c in columns and c not in keep]
         tx = tx.select(*[c for c in tx.columns if c in keep])
-    return dedupe_transactions(valid_transactions(tx))
+    return dedupe_transactions(valid_transactions(tx), nulls_first=whole)
 
 
 def clean_matching(tx: DataFrame, predicate, columns=None) -> DataFrame:
@@ -56,15 +58,17 @@ def clean_matching(tx: DataFrame, predicate, columns=None) -> DataFrame:
     first (a filtered scan), only the copies of those ids are deduplicated, and the predicate is
     applied to the survivors. For a selective rule the full table is scanned but only the
     candidates are shuffled: the id set is broadcast or turned into a runtime filter when small.
-    ``predicate`` must depend on the row's own columns only.
+    ``predicate`` must depend on the row's own columns only; ties go as in ``clean_transactions``.
     """
-    if columns is not None:
+    whole = columns is None
+    if not whole:
         keep = ["transaction_id", "account_id", "created_at", "amount"]
         keep += [c for c in tx.columns if c in columns and c not in keep]
         tx = tx.select(*[c for c in tx.columns if c in keep])
     valid = valid_transactions(tx)
     ids = valid.where(predicate).select("transaction_id").distinct()
-    return dedupe_transactions(valid.join(ids, "transaction_id", "left_semi")).where(predicate)
+    copies = valid.join(ids, "transaction_id", "left_semi").select(*tx.columns)
+    return dedupe_transactions(copies, nulls_first=whole).where(predicate)
 
 
 def add_time_fields(tx: DataFrame, ts: str = "transaction_date") -> DataFrame:

@@ -200,8 +200,8 @@ def apply_rule_table(spark, clean: DataFrame, rules: DataFrame, accounts: DataFr
 
     The catalogue is a handful of configuration rows read on the driver; each rule becomes a
     DataFrame of ``(transaction_id, account_id)`` and the results are unioned. Window, path and
-    account rules are attributed to their first transaction. Rules of a scenario without a
-    detector are skipped.
+    account rules are attributed to their first transaction. An active rule of a scenario without
+    a detector is an error.
     """
     from ledgerflow.operators import graph, sequences
     from ledgerflow.operators.prepare import transfers
@@ -259,7 +259,7 @@ def apply_rule_table(spark, clean: DataFrame, rules: DataFrame, accounts: DataFr
     for rule in parse_rule_conditions(rules):
         detect = table.get(rule["scenario_type"])
         if detect is None:
-            continue
+            raise ValueError(f"active rule {rule['rule_id']} ({rule['rule_name']}) has no detector for {rule['scenario_type']}")
         hits = detect(rule["params"]).select("transaction_id", "account_id").distinct()
         parts.append(
             hits.select(
@@ -279,3 +279,19 @@ def apply_rule_table(spark, clean: DataFrame, rules: DataFrame, accounts: DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rule_tuning(alerts: DataFrame, rules: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per active rule: its alerts, the accounts they name, and how these agree with the labelled accounts of its scenario."""
+    active = rules.where("is_active").select("rule_id", "scenario_type")
+    alerted = alerts.groupBy("rule_id", "account_id").agg(F.count(F.lit(1)).alias("n"))
+    labels = clean.where("scenario_type is not null").select("scenario_type", "account_id").distinct()
+    labelled = labels.join(active, "scenario_type").select("rule_id", "account_id", F.lit(1).alias("labelled"))
+    counts = alerted.join(labelled, ["rule_id", "account_id"], "full").groupBy("rule_id").agg(
+        F.sum("n").alias("alert_count"), F.count("n").alias("alerted_accounts"), F.count("labelled").alias("labelled_accounts"),
+        F.count_if(F.col("n").isNotNull() & F.col("labelled").isNotNull()).alias("hit_accounts"),
+    )
+    found = active.join(counts, "rule_id", "left").fillna(0)
+    return found.select(
+        "*", F.try_divide("hit_accounts", "alerted_accounts").alias("precision"), F.try_divide("hit_accounts", "labelled_accounts").alias("recall")
+    )

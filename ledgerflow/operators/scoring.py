@@ -108,9 +108,34 @@ def top_alerts(scored: DataFrame, threshold=60, k=20) -> DataFrame:
     )
 
 
-def customer_risk_scores(scored: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per customer: the highest of each score and the share of payments at MEDIUM or above."""
-    owners = accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id")
+def score_distribution(scored: DataFrame, measures=("rule_score", "graph_score", "ml_score"), bins: int = 20) -> DataFrame:
+    """Payments per equal-width bin of each integer score, and per alert level, from one pass over the scores.
+
+    The scores are whole numbers from 0 to 100, so the values of a measure and their counts fit in one row.
+    """
+    pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("long").alias("value"), F.lit(None).cast("string").alias("level")) for m in measures]
+    pairs.append(F.struct(F.lit("alert_level").alias("measure"), F.lit(None).cast("long").alias("value"), F.col("alert_level").alias("level")))
+    combined = scored.groupBy(*measures, "alert_level").agg(F.count(F.lit(1)).alias("n"))
+    counts = combined.select(F.explode(F.array(*pairs)).alias("pair"), "n").groupBy("pair").agg(F.sum("n").alias("n")).select("pair.*", "n")
+    held = counts.where("value is not null").groupBy("measure").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.collect_list(F.struct("value", "n")).alias("held")
+    )
+    # Whole numbers keep a score on a bin's edge in the upper bin.
+    bucket = f"least({bins - 1}, if(high = low, 0, (x.value - low) * {bins} div (high - low)))"
+    count = F.expr(f"aggregate(filter(held, x -> {bucket} = bin), 0L, (sum, x) -> sum + x.n)")
+    width = (F.col("high") - F.col("low")) / bins
+    binned = held.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+        "measure", F.col("bin").cast("string").alias("bucket"), (F.col("low") + F.col("bin") * width).alias("lower"),
+        (F.col("low") + (F.col("bin") + 1) * width).alias("upper"), count.alias("tx_count"),
+    )
+    nothing = F.lit(None).cast("double")
+    levels = counts.where("measure = 'alert_level'").select("measure", F.col("level").alias("bucket"), nothing.alias("lower"), nothing.alias("upper"), F.col("n").alias("tx_count"))
+    return binned.union(levels)
+
+
+def customer_risk_scores(scored: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per known customer: the highest of each score and the share of payments at MEDIUM or above."""
+    owners = accounts.select("account_id", "customer_id").join(customers.select("customer_id"), "customer_id", "left_semi")
     per_account = scored.groupBy("account_id").agg(
         F.max("final_score").alias("final_score"),
         F.max("rule_score").alias("rule_score"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.timefields import utc_hour
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import models, scoring, sequences
-from ledgerflow.operators.profile import alert_summary, classification_metrics
-from ledgerflow.operators.rules import score_large_amount
+from ledgerflow.operators.profile import alert_summary, classification_metrics, histogram
+from ledgerflow.operators.rules import rule_tuning, score_large_amount
 from ledgerflow.plans.common import clean_set, clean_where
-from ledgerflow.plans.monitoring import CLEAN_SQL, UTC_DATE_SQL, UTC_HOUR_SQL
+from ledgerflow.plans.monitoring import CLEAN_SQL, UTC_DATE_SQL, UTC_HOUR_SQL, WHOLE_CLEAN_SQL
 from ledgerflow.session import work_dir
 from ledgerflow.sources.tables import read_table
 
@@ -136,8 +136,8 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
     return models.standardize(spark, f, feat.FEATURE_COLUMNS)
 
 
-def _scored(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_set(spark, root, ["transaction_date", "is_cross_border", "country_destination"])
+def _scored(spark: SparkSession, root: str, columns=("transaction_date", "is_cross_border", "country_destination")) -> DataFrame:
+    clean = clean_set(spark, root, columns)
     feats = account_features(spark, root)
     return scoring.hybrid_score(clean, read_table(spark, root, "watchlist"), feats)
 
@@ -188,7 +188,9 @@ SELECT * FROM (
 
 def customer_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: the highest of each score and the share of payments at MEDIUM or above."""
-    return scoring.customer_risk_scores(_scored(spark, root), read_table(spark, root, "accounts"))
+    return scoring.customer_risk_scores(
+        _scored(spark, root), read_table(spark, root, "accounts"), read_table(spark, root, "customers")
+    )
 
 
 CUSTOMER_RISK_SCORES_SQL = f"""
@@ -197,7 +199,7 @@ SELECT a.customer_id, max(final_score)::DECIMAL(5,2) AS overall_score, max(rule_
        max(ml_score)::DECIMAL(5,2) AS ml_score, max(graph_score)::DECIMAL(5,2) AS graph_score,
        round(100 * (count(*) FILTER (WHERE alert_level IN ('MEDIUM', 'HIGH', 'CRITICAL')))::DECIMAL(20,6)
              / count(*), 2)::DECIMAL(5,2) AS behavior_score
-FROM h JOIN accounts a USING (account_id) WHERE a.customer_id IS NOT NULL GROUP BY a.customer_id
+FROM h JOIN accounts a USING (account_id) JOIN customers c ON c.customer_id = a.customer_id GROUP BY a.customer_id
 """
 
 
@@ -284,6 +286,34 @@ def active_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def score_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the rule, graph and feature scores of all clean payments are distributed, and payments per alert level.
+
+    The anomaly scores of all accounts are written beside the result, in 30 bins.
+    """
+    anomalies = histogram(spark, anomaly_model_job(spark, root), "iso_score", 30)
+    anomalies.write.parquet(f"{work_dir(spark, 'score_distribution_job')}/anomaly_scores")
+    return scoring.score_distribution(_scored(spark, root, None))
+
+
+SCORE_DISTRIBUTION_SQL = f"""
+WITH h AS ({HYBRID_SCORING_SQL.replace(CLEAN_SQL, WHOLE_CLEAN_SQL)}),
+m AS (UNPIVOT (SELECT rule_score, graph_score, ml_score FROM h) ON rule_score, graph_score, ml_score INTO NAME measure VALUE v),
+r AS (SELECT measure, min(v) AS low, max(v) AS high FROM m GROUP BY 1),
+b AS (SELECT measure, least(19, CASE WHEN high = low THEN 0 ELSE (v - low) * 20 // (high - low) END) AS bin, count(*) AS n
+      FROM m JOIN r USING (measure) GROUP BY 1, 2)
+SELECT measure, i::VARCHAR AS bucket, low + i * (high - low) / 20.0 AS lower, low + (i + 1) * (high - low) / 20.0 AS upper,
+       coalesce(n, 0) AS tx_count
+FROM r CROSS JOIN range(20) g(i) LEFT JOIN b ON b.measure = r.measure AND b.bin = g.i
+UNION ALL SELECT 'alert_level', alert_level, NULL, NULL, count(*) FROM h GROUP BY alert_level
+""".replace("SELECT measure, i::", "SELECT r.measure, i::")
+
+
+def rule_tuning_job(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of each active catalogue rule against the labelled accounts of its scenario."""
+    return rule_tuning(active_rule_alerts(spark, root), read_table(spark, root, "aml_rules"), clean_set(spark, root))
+
+
 RULE_ENGINE_JOB_SQL = CLEAN_SQL + """
 , c AS (SELECT * FROM clean WHERE amount >= 40000 AND amount < 50000),
 w AS (SELECT a.account_id, a.transaction_id, a.transaction_date AS t, count(*) AS n, sum(b.amount) AS total

@@ -30,6 +30,11 @@ WITH clean AS (
   WHERE rn = 1)
 """
 
+# The clean set of whole rows: of copies that tie, one with a missing value goes before the others.
+WHOLE_CLEAN_SQL = CLEAN_SQL.replace("scenario_type)", "scenario_type NULLS FIRST)")
+for _column in ("counterparty_account_id", "booking_date", "purpose", "country_origin", "country_destination", "is_cross_border"):
+    WHOLE_CLEAN_SQL = WHOLE_CLEAN_SQL.replace(f"{_column},", f"{_column} NULLS FIRST,")
+
 UTC_HOUR_SQL = "hour(timezone('UTC', transaction_date))"
 UTC_DATE_SQL = "CAST(timezone('UTC', transaction_date) AS DATE)"
 HIGH_RISK_SQL = "('VG', 'KY', 'PA', 'AE', 'SC', 'BZ', 'CY')"

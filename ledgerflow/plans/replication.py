@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import cdc, marts
+from ledgerflow.operators import cdc, history, marts
+from ledgerflow.operators.medians import group_medians
 from ledgerflow.session import checkpoint_root, work_dir
 from ledgerflow.sources import archive, sinks, versioned
+from ledgerflow.sources.partitions import PartitionStore
 from ledgerflow.sources.tables import SCHEMAS, read_table
 
 ORDERS = "shop.store.orders"
@@ -523,3 +525,77 @@ SELECT topic, key, value, "partition", "offset", "timestamp", year(timezone('UTC
 FROM change_log
 """
 
+
+ORDER_EVENTS = "id bigint, position bigint, op string, ts_ms bigint, status string, total_amount decimal(12,2)"
+
+
+def order_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each order with the period in which it was valid, loaded into a stored history."""
+    store = PartitionStore(spark, work_dir(spark, "order_history_job"))
+    history.load_history(store, history.change_events(_log(spark, root), ORDERS, ["status", "total_amount"]), "1")
+    return history.read_history(store, ORDER_EVENTS).select(
+        "id", "version", "status", "total_amount", "valid_from", "valid_to", "is_current"
+    )
+
+
+ORDER_EVENTS_SQL = ENVELOPES_SQL + """
+, ev AS (SELECT DISTINCT id, "offset" AS pos, op, CAST(json_extract(j, '$.ts_ms') AS BIGINT) AS ts_ms,
+                CASE WHEN op <> 'd' THEN json_extract_string(img, '$.status') END AS status,
+                CASE WHEN op <> 'd' THEN CAST(json_extract_string(img, '$.total_amount') AS DECIMAL(12,2)) END AS total_amount
+         FROM ok WHERE topic = 'shop.store.orders')
+"""
+
+ORDER_HISTORY_SQL = ORDER_EVENTS_SQL + """
+, h AS (SELECT *, CAST(count(*) FILTER (WHERE op <> 'd') OVER (w ROWS UNBOUNDED PRECEDING) AS INT) AS version,
+               lead(ts_ms) OVER w AS ended, lead(pos) OVER w IS NULL AS is_current
+        FROM ev WINDOW w AS (PARTITION BY id ORDER BY pos))
+SELECT id, version, status, total_amount, make_timestamp(ts_ms * 1000) AS valid_from,
+       make_timestamp(ended * 1000) AS valid_to, is_current
+FROM h WHERE op <> 'd'
+"""
+
+
+def order_fulfilment_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how long orders stay in each status, and what ends the stay."""
+    out = work_dir(spark, "order_fulfilment_job")
+    history.status_stays(history.change_events(_log(spark, root), ORDERS, ["status"])).write.parquet(out)
+    stays, keys = spark.read.parquet(out), ["status", "outcome", "next_status"]
+    counts = stays.groupBy(*keys).agg(F.count(F.lit(1)).alias("stay_count"), F.max("hours").alias("longest_hours"))
+    medians = group_medians(stays, keys, "hours").select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("median").alias("median_hours"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return counts.join(medians, same, "left").select(*keys, "stay_count", "median_hours", "longest_hours")
+
+
+ORDER_FULFILMENT_SQL = ORDER_EVENTS_SQL + """
+, m AS (SELECT *, lag(op) OVER w AS prev_op, lag(status) OVER w AS prev FROM ev WINDOW w AS (PARTITION BY id ORDER BY pos)),
+t AS (SELECT * FROM m WHERE op = 'd' OR prev_op IS NULL OR prev_op = 'd' OR prev IS DISTINCT FROM status),
+s AS (SELECT *, lead(op) OVER w AS next_op, lead(status) OVER w AS nxt, lead(ts_ms) OVER w AS ended
+      FROM t WINDOW w AS (PARTITION BY id ORDER BY pos)),
+r AS (SELECT status, CASE WHEN next_op IS NULL THEN 'OPEN' WHEN next_op = 'd' THEN 'DELETED' ELSE 'MOVED' END AS outcome,
+             CASE WHEN next_op <> 'd' THEN nxt END AS next_status,
+             CASE WHEN op <> 'r' THEN (ended - ts_ms) / 3600000.0 END AS hours
+      FROM s WHERE op <> 'd')
+SELECT status, outcome, next_status, count(*) AS stay_count, median(hours) AS median_hours, max(hours) AS longest_hours
+FROM r GROUP BY 1, 2, 3
+"""
+
+
+def order_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose total disagrees with their lines, orders without lines and lines without an order."""
+    return marts.reconcile_orders(_state(spark, root, ORDERS), _state(spark, root, ITEMS))
+
+
+ORDER_RECONCILIATION_SQL = ENVELOPES_SQL + """
+, o AS (SELECT id AS order_id, coalesce(CAST(json_extract_string(img, '$.total_amount') AS DECIMAL(18,2)), 0) AS order_total
+        FROM live WHERE topic = 'shop.store.orders'),
+l AS (SELECT CAST(json_extract(img, '$.order_id') AS BIGINT) AS line_order, count(*) AS n,
+             sum(coalesce(CAST(json_extract(img, '$.quantity') AS BIGINT), 0)
+                 * coalesce(CAST(json_extract_string(img, '$.unit_price') AS DECIMAL(18,2)), 0)) AS lines_total
+      FROM live WHERE topic = 'shop.store.order_items' GROUP BY 1)
+SELECT coalesce(order_id, line_order) AS order_id,
+       CASE WHEN order_id IS NULL THEN 'NO_ORDER' WHEN n IS NULL THEN 'NO_LINES' ELSE 'TOTAL_DIFFERS' END AS issue,
+       coalesce(order_total, 0) AS order_total, coalesce(lines_total, 0) AS lines_total, coalesce(n, 0) AS line_count,
+       coalesce(order_total, 0) - coalesce(lines_total, 0) AS difference
+FROM o FULL JOIN l ON order_id = line_order
+WHERE order_id IS NULL OR n IS NULL OR order_total <> lines_total
+"""

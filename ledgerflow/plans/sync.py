@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
-from ledgerflow.sources import sync, versioned
+from ledgerflow.sources import incremental, sync, versioned
+from ledgerflow.sources.partitions import PartitionStore
 from ledgerflow.sources.tables import SCHEMAS, read_table
 
 
@@ -72,3 +73,21 @@ def dedup_sync_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 FULL_SYNC_SQL = "SELECT * FROM inventory"
+
+
+def incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """New payments loaded month by month from a saved cursor, and the daily summary that they leave."""
+    store = PartitionStore(spark, work_dir(spark, "incremental_load_job"))
+    return incremental.load_all(store, read_table(spark, root, "transactions"))
+
+
+INCREMENTAL_LOAD_SQL = """
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY created_at, amount, transaction_date, account_id) AS rn
+    FROM transactions WHERE transaction_id IS NOT NULL AND account_id IS NOT NULL AND amount > 0)
+  WHERE rn = 1)
+SELECT CAST(timezone('UTC', transaction_date) AS DATE) AS tx_day, count(*) AS tx_count, sum(amount) AS total_amount,
+       count(DISTINCT account_id) AS account_count, max(strftime(timezone('UTC', created_at), '%Y-%m')) AS last_run
+FROM f GROUP BY 1
+"""

@@ -15,6 +15,7 @@ CASES = [
     (D.hybrid_scoring_job, D.HYBRID_SCORING_SQL),
     (D.top_alerts, D.TOP_ALERTS_SQL),
     (D.customer_risk_scores, D.CUSTOMER_RISK_SCORES_SQL),
+    (D.score_distribution_job, D.SCORE_DISTRIBUTION_SQL),
 ]
 
 

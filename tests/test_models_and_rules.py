@@ -168,3 +168,26 @@ def test_classifier_quality_and_split(spark, sf01):
     assert f1 >= 0.5
     again = {r["transaction_id"] for r in detection.suspicious_classifier(spark, sf01).collect()}
     assert again == {r["transaction_id"] for r in pred}
+
+
+def test_rule_tuning_counts_accounts_and_hits(spark):
+    from ledgerflow.operators.rules import rule_tuning
+
+    # Made-up catalogue: one rule that hits, one that raises nothing, one without labels, one that is off.
+    rules = spark.createDataFrame([(1, "A", True), (2, "B", True), (3, "C", True), (4, "D", False)], "rule_id int, scenario_type string, is_active boolean")
+    alerts = spark.createDataFrame([(1, "x"), (1, "x"), (1, "y"), (3, "x")], "rule_id int, account_id string")
+    clean = spark.createDataFrame([("x", "A"), ("x", "A"), ("z", "A"), ("z", "B"), ("y", None), ("y", "D")], "account_id string, scenario_type string")
+    found = {r[0]: tuple(r)[1:] for r in rule_tuning(alerts, rules, clean).collect()}
+    assert found == {1: ("A", 3, 2, 2, 1, 0.5, 0.5), 2: ("B", 0, 0, 1, 0, None, 0.0), 3: ("C", 1, 1, 0, 0, 0.0, None)}
+
+
+def test_an_active_rule_without_a_detector_is_named(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators.rules import apply_rule_table
+    from ledgerflow.plans.common import clean_set
+    from ledgerflow.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    with pytest.raises(ValueError, match="DORMANT_REACTIVATION"):
+        apply_rule_table(spark, clean_set(spark, sf001), t.aml_rules.withColumn("is_active", F.lit(True)), t.accounts, t.customers)
