@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, exact, licenses, mixing, near, quality, secrets, shards, token_files, toxicity
+from ledgerflow.llm import bpe, exact, filter_audit, html_text, licenses, mixing, near, quality, secrets, shards, token_files, toxicity
 from ledgerflow.session import work_dir
 
 SHARDS = 24
@@ -118,3 +118,13 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each of their orders, per language."""
+    return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
