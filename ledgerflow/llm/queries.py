@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, exact, filter_audit, html_text, licenses, mixing, near, quality, secrets, shards, token_files, toxicity
+from ledgerflow.llm import alignment, bpe, exact, filter_audit, html_text, licenses, mixing, near, quality, secrets, shards, token_files, toxicity
 from ledgerflow.session import work_dir
 
 SHARDS = 24
@@ -128,3 +128,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer go together in every document."""
+    return alignment.align_tokens(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
