@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from ledgerflow.llm.known import Growing, HashIndex
 from ledgerflow.llm.words import Texts, gather, text_groups
 from ledgerflow.session import work_dir
 
@@ -56,13 +57,23 @@ def share_definition(spark: SparkSession, path: str) -> Broadcast:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of each distinct word, as arrays sorted by the words' hashes."""
+    """Encodes texts word by word and remembers the ids of each distinct word."""
 
-    def __init__(self, tokenizer, known: tuple[np.ndarray, ...] | None = None):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, shared: tuple[np.ndarray, ...] | None = None, kept: int = MAX_KEPT_WORDS):
+        self.tokenizer, self.shared, self.kept = tokenizer, shared, kept
         special = [(token.content, i) for i, token in tokenizer.get_added_tokens_decoder().items() if token.special]
         self.separator, self.separator_id = special[0] if special else (None, None)
-        self.known = self.shared = known or (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all words but the shared ones."""
+        self.index = HashIndex()
+        self.starts, self.lengths, self.ids = Growing(np.int64), Growing(np.int64), Growing(np.int32)
+        if self.shared:
+            self.index.add(self.shared[0])
+            for values, shared in zip((self.starts, self.lengths, self.ids), self.shared[1:], strict=True):
+                values.append(shared)
+        self.room = self.index.size + self.kept
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words in a row and the number of each."""
@@ -76,43 +87,29 @@ class WordEncoder:
         ends = np.flatnonzero(ids == self.separator_id)
         return ids[ids != self.separator_id], np.diff(ends, prepend=-1) - 1
 
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        known, starts, lengths, ids = self.known if len(self.known[0]) < len(self.shared[0]) + MAX_KEPT_WORDS else self.shared
-        new_ids, new_lengths = self.encode_words(words)
-        order = np.argsort(hashes)
-        at = np.searchsorted(known, hashes[order])
-        new_starts = len(ids) + np.cumsum(new_lengths) - new_lengths
-        self.known = (np.insert(known, at, hashes[order]), np.insert(starts, at, new_starts[order]), np.insert(lengths, at, new_lengths[order]), np.concatenate([ids, new_ids]))
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the hashes are in the table, and which are there."""
-        known = self.known[0]
-        at = np.searchsorted(known, hashes)
-        inside = at < len(known)
-        inside[inside] = known[at[inside]] == hashes[inside]
-        return at, inside
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text."""
+        if self.index.size > self.room:
+            self.clear()
         spans = Texts(texts).spaced_words()
         distinct, first, codes = spans.distinct()
-        at, found = self.find(distinct)
-        if not found.all():
-            self.learn(distinct[~found], spans.strings(first[~found]))
-            at, found = self.find(distinct)
-            if not found.all():  # the table was emptied to make room
-                self.learn(distinct[~found], spans.strings(first[~found]))
-                at, found = self.find(distinct)
-        _, starts, lengths, known_ids = self.known
-        ids, ends = gather(known_ids, starts[at], lengths[at], codes)
+        numbers = self.index.find(distinct)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            numbers[new] = self.index.add(distinct[new])
+            ids, lengths = self.encode_words(spans.strings(first[new]))
+            self.starts.append(self.ids.size + np.cumsum(lengths) - lengths)
+            self.lengths.append(lengths)
+            self.ids.append(ids)
+        ids, ends = gather(self.ids.values, self.starts.values, self.lengths.values, numbers[codes])
         return ids, np.append(0, ends)[spans.offsets]
 
 
-def task_encoder(definition: Broadcast, known: Broadcast | None = None) -> WordEncoder:
+def task_encoder(definition: Broadcast, known: Broadcast | None = None, kept: int = MAX_KEPT_WORDS) -> WordEncoder:
     """The encoder of this Python process: later tasks of the same job go on with the words that earlier ones have met."""
     key = (hash(definition.value), known and known.value[0].tobytes()[:64])
     if _encoder.get("key") != key:
-        _encoder.update(key=key, encoder=WordEncoder(load_tokenizer(definition.value), known and known.value))
+        _encoder.update(key=key, encoder=WordEncoder(load_tokenizer(definition.value), known and known.value, kept))
     return _encoder["encoder"]
 
 

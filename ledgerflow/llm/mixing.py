@@ -65,10 +65,9 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit_domains(labelled: DataFrame, max_rows: int = 6000, rounds: int = 150) -> DomainModel:
-    """Fit on ``text`` and ``domain``. At most ``max_rows`` rows are used, chosen by a hash of the text."""
-    sample = labelled.filter("domain is not null").orderBy(F.xxhash64("text"), "domain").limit(max_rows).select("text", "domain")
-    return fit_in_task(sample, lambda rows: train_domains(rows, rounds))
+def fit_domains(sample: DataFrame, rounds: int = 150) -> DomainModel:
+    """Fit on ``text`` and ``domain`` of a bounded sample (see ``labelled_sample``). The order of its rows does not matter."""
+    return fit_in_task(sample.select("text", "domain").sort("text", "domain"), lambda rows: train_domains(rows, rounds))
 
 
 def train_domains(rows: dict[str, list], rounds: int) -> DomainModel:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import alignment, bpe, exact, filter_audit, html_text, licenses, mixing, near, quality, secrets, shards, token_files, toxicity
+from ledgerflow.llm.fitting import labelled_sample
 from ledgerflow.session import work_dir
 
 SHARDS = 24
 #: Wanted shares of all tokens by what the labels say of a document.
 TARGETS = {"good": 0.9, "poor": 0.09, "toxic": 0.01}
 TOXIC_FROM = 0.3
+#: The labelled texts that the classifiers learn from, at most so many, or so many of each label.
+DOMAIN_TEXTS = 6000
+TOXIC_TEXTS = {1: 1000, 0: 1500}
 END_OF_TEXT = 1
 
 
@@ -21,11 +25,19 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def labelled(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled documents: ``doc_id``, ``text``, ``quality``, ``toxic`` and ``domain``, the kind that the labels make of them."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic")
+def held_out() -> Column:
+    """A quarter of the ids, by their hash."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4) == 2
+
+
+def labelled(spark: SparkSession, folder: str, column: str, most: int | dict, learn_all: bool = True) -> DataFrame:
+    """Texts with their label ``toxic`` or ``domain``, at most ``most`` of each, all or without those that are held out.
+
+    The domain of a document is what its labels make of it: toxic, poor or good.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    return documents(spark, folder).select("doc_id", "text").join(labels, "doc_id").withColumn("domain", domain)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("domain", domain)
+    return labelled_sample(documents(spark, folder), labels if learn_all else labels.filter(~held_out()), column, most)
 
 
 def tokenizer_file(name: str) -> str:
@@ -67,12 +79,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is wanted, so that good, poor and toxic text get their shares."""
-    return mixing.mix(docs, mixing.fit_domains(labelled(spark, folder)), TARGETS)
+    return mixing.mix(docs, mixing.fit_domains(labelled(spark, folder, "domain", DOMAIN_TEXTS)), TARGETS)
 
 
 def mostly_clean(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is wanted, so that toxic text has at most its target share and all other text stays."""
-    network = toxicity.fit_toxicity(labelled(spark, folder))
+    network = toxicity.fit_toxicity(labelled(spark, folder, "toxic", TOXIC_TEXTS))
     return mixing.mix(docs, mixing.ToxicShare(network), {"toxic": TARGETS["toxic"]}, ceilings=True)
 
 
@@ -87,10 +99,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a quarter of the ids is held out of training."""
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4) == 2
-    network = toxicity.fit_toxicity(labelled(spark, folder).filter(~held_out))
+    network = toxicity.fit_toxicity(labelled(spark, folder, "toxic", TOXIC_TEXTS, False))
     scored = toxicity.score_toxicity(documents(spark, folder), network)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.bpe import share_definition, task_encoder
 from ledgerflow.llm.words import text_groups
 
+#: Words that a Python process remembers, of about 50 bytes each.
+MAX_KEPT_WORDS = 1_000_000
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -54,7 +56,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
     definition = share_definition(spark, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = task_encoder(definition)
+        encoder = task_encoder(definition, kept=MAX_KEPT_WORDS)
         kind = "<u2" if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4"
         part, name = TaskContext.get().partitionId(), f"part-{uuid.uuid4().hex}"
         system, path = open_folder(folder)

@@ -233,10 +233,10 @@ class Part:
         self.owner, self.grams = place[x.owner[there]], x.grams[there]
 
 
-def fit_toxicity(labelled: DataFrame, max_toxic: int = 1000, max_clean: int = 1500) -> Network:
-    """Train on ``text`` and ``toxic`` (0 or 1) of at most so many rows of either label, chosen by a hash of the text."""
-    labels = [labelled.filter(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(most).select("text", "toxic") for label, most in ((1, max_toxic), (0, max_clean))]
-    return fit_in_task(labels[0].union(labels[1]), lambda rows: train(rows["text"], np.array(rows["toxic"], float)))
+def fit_toxicity(sample: DataFrame) -> Network:
+    """Train on ``text`` and ``toxic`` (0 or 1) of a bounded sample (see ``labelled_sample``). The order of its rows does not matter."""
+    ordered = sample.select("text", "toxic").sort(F.desc("toxic"), F.xxhash64("text"), "text")
+    return fit_in_task(ordered, lambda rows: train(rows["text"], np.array(rows["toxic"], float)))
 
 
 def score_toxicity(docs: DataFrame, network: Network, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from ledgerflow.llm import licenses, mixing, queries, toxicity
+from ledgerflow.llm.fitting import labelled_sample
 from tests.llm.tables import documents, odd_texts
 
 
@@ -137,3 +138,13 @@ def test_mixing_raises_a_rare_domain_to_its_target(spark):
     docs = documents(spark, ["0.1 0 0.9" if i < 2 else "0.8999 0.1 0.0001" if i % 2 else "0.9999 0 0.0001" for i in range(2000)])
     rows = mixing.mix(docs, Given(), {"good": 0.94, "poor": 0.05, "toxic": 0.01}).collect()
     assert np.allclose(sum(np.array(r.posteriors) * r.rate for r in rows) / len(rows), [0.94, 0.05, 0.01], atol=2e-4)
+
+
+def test_sample_counts_each_text_once_and_moves_no_other(spark):
+    texts = ["one toxic text"] * 50 + [f"clean {i}" for i in range(200)] + ["both labels"] * 2 + [None]
+    docs = documents(spark, texts, {"hash": 1, "label": 2, "id": 3})
+    labels = spark.createDataFrame([(i, int(i < 50 or i == 250)) for i in range(len(texts))] + [(999, 1)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", {1: 5, 0: 20}).collect()
+    assert {r.text for r in sample if r.toxic == 1} == {"one toxic text", "both labels"}
+    assert len(sample) == 22 == len(set(sample))
+    assert labelled_sample(docs.filter("false"), labels, "toxic", {1: 5, 0: 20}).count() == 0
