@@ -118,7 +118,7 @@ def find_copies(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text
         digest_rows(part, key, text).write.parquet(f"{root}/rows/part={number}")
         group_copies(spark.read.parquet(f"{root}/rows/part={number}")).write.parquet(f"{root}/groups/part={number}")
     old, new = (spark.read.parquet(f"{root}/groups/part={number}") for number in (0, 1))
-    buckets = max(old.count() // bucket_texts, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(max(old.count(), new.count()) // bucket_texts, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     build_filters(old, buckets).write.parquet(f"{root}/filters")
     known = old.select("digest", F.col("copies").alias("old_copies"), F.col("last").alias("old_last"))
     maybe = screen(new, spark.read.parquet(f"{root}/filters"), buckets)
@@ -126,7 +126,8 @@ def find_copies(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text
     matches = spark.read.parquet(f"{root}/matches")
     # One text of either side for each match, brought together by id at every size; texts that differ in spite of equal digests stay apart.
     texts = [part.select(F.col(key).alias("id"), F.col(text).alias("value")) for part in parts]
-    sides = [matches.select("digest", F.col(c).alias("id")).hint("merge").join(t, "id").select("digest", "value") for c, t in zip(("old_last", "last"), texts, strict=True)]
+    same_digest = F.sha2(F.coalesce("value", F.lit("")), 256) == F.col("digest")  # an id may have several texts
+    sides = [matches.select("digest", F.col(c).alias("id")).hint("merge").join(t, "id").where(same_digest).select("digest", "value") for c, t in zip(("old_last", "last"), texts, strict=True)]
     differ = sides[0].union(sides[1]).groupBy("digest").agg((F.min(F.coalesce("value", F.lit(""))) != F.max(F.coalesce("value", F.lit("")))).alias("differ")).filter("differ")
     same = matches.join(differ, "digest", "left_anti").select(
         "digest", (F.col("copies") + F.col("old_copies")).alias("all_copies"), F.greatest("last", "old_last").alias("all_last")
@@ -154,11 +155,12 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     find_copies(*halves(docs, key), key, text).select(F.col("doc_id").alias("id"), "kept", "text_sha256").write.parquet(path)
     copies = spark.read.parquet(path)
     ids = copies.groupBy("id").agg(F.count("*").alias("rows"), F.count_if("kept").alias("kept"))
-    own = docs[key].eqNullSafe(F.col("id"))
-    rest = docs.join(ids.filter("kept < rows").select("id"), own, "left_anti")
+    dropped = ids.filter("kept < rows").select("id")
+    rest = docs.join(dropped, docs[key].eqNullSafe(dropped["id"]), "left_anti")
     # Where an id has both kept and dropped rows, its text decides, and one of its equal rows stays.
     repeated = ids.filter("kept > 0 and kept < rows").select("id")
     if repeated.isEmpty():
         return rest
-    same = F.sha2(F.coalesce(docs[text], F.lit("")), 256) == F.col("text_sha256")
-    return rest.unionByName(docs.join(copies.filter("kept").alias("c").join(repeated.alias("r"), F.expr("c.id <=> r.id"), "left_semi").select("c.id", "text_sha256"), own & same, "left_semi").dropDuplicates([key, text]))
+    wanted = copies.filter("kept").alias("c").join(repeated.alias("r"), F.expr("c.id <=> r.id"), "left_semi").select("c.id", "text_sha256")
+    same = docs[key].eqNullSafe(wanted["id"]) & (F.sha2(F.coalesce(docs[text], F.lit("")), 256) == wanted["text_sha256"])
+    return rest.unionByName(docs.join(wanted, same, "left_semi").dropDuplicates([key, text]))

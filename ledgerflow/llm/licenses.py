@@ -56,7 +56,7 @@ SPELLINGS = {"licence": "license", "licences": "licenses", "licenced": "licensed
 
 def canonical(text: Column) -> Column:
     """Small letters and digits with single spaces, without copyright lines and title lines, in one spelling."""
-    out = F.regexp_replace(text, r"(?im)^\W*(copyright\W+(c\W|©|\d{4})|\(c\)(?! (you must|under patent))|©|all rights reserved).*$|^\W*(the )?(mit|isc|bsd [23]-clause) licen[sc]e( *\([\w .-]+\))?\W*$", " ")
+    out = F.regexp_replace(text, r"(?im)^[^\w\n]*(copyright\W+(c\W|©|\d{4})|\(c\)(?! (you must|under patent))|©|all rights reserved).*$|^[^\w\n]*(the )?(mit|isc|bsd [23]-clause) licen[sc]e( *\([\w .-]+\))?[^\w\n]*$", " ")
     out = F.concat(F.lit(" "), F.regexp_replace(F.lower(out), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {other} "), F.lit(f" {usual} "))
@@ -86,15 +86,16 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def find_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``whole`` (the licence that the whole text is, else null) and ``notices`` (licences that whole lines name, sorted).
 
-    Every row of ``docs`` returns, those without a licence or text too; repeated rows are judged alike.
-    ``known`` has ``license`` and ``text``.
+    Every row of ``docs`` returns, those without a licence or text too; repeated rows are judged alike,
+    and rows that share an id, or have none, each by their own text. ``known`` has ``license`` and ``text``; it is
+    sent to all tasks, as it does not grow with the documents.
     """
     digests = known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"])
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("value"))
+    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("value")).withColumn("content", F.sha2("value", 256))
     lines = F.transform(F.split("value", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
     parts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("value").alias("part"))), lines)
-    cut = rows.select("id", F.explode(parts).alias("p")).select("id", "p.whole", F.sha2(canonical(F.col("p.part")), 256).alias("digest"))
-    found = cut.join(digests, "digest").groupBy("id").agg(F.max(F.when(F.col("whole"), F.col("license"))).alias("whole"), F.sort_array(F.collect_set("license")).alias("notices"))
-    return rows.select("id").join(found.withColumnRenamed("id", "found_id"), F.expr("id <=> found_id"), "left").select(
+    cut = rows.select("id", "content", F.explode(parts).alias("p")).select("id", "content", "p.whole", F.sha2(canonical(F.col("p.part")), 256).alias("digest"))
+    found = cut.join(F.broadcast(digests), "digest").groupBy("id", "content").agg(F.max(F.when(F.col("whole"), F.col("license"))).alias("whole"), F.sort_array(F.collect_set("license")).alias("notices"))
+    return rows.select("id", "content").join(found.withColumnsRenamed({"id": "found_id", "content": "found_in"}), F.expr("id <=> found_id and content = found_in"), "left").select(
         F.col("id").alias(key), "whole", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")
     )

@@ -7,6 +7,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import exact, queries
 from tests.conftest import data_dir
@@ -51,3 +52,16 @@ def test_table_job(spark):
     folder = data_dir("sf0.01")
     want = grouped((r.doc_id, r.text) for r in queries.documents(spark, folder).collect())
     assert sorted(map(tuple, queries.exact_copies(spark, folder).collect())) == want
+
+
+def test_repeated_ids_across_tables_and_a_column_named_id(spark):
+    schema = "doc_id long, text string"
+    old = spark.createDataFrame([(1, "same"), (1, "other"), (2, "old")], schema)
+    new = spark.createDataFrame([(5, "same"), (5, "new"), (6, "old")], schema)
+    found = {(r.doc_id, r.text_sha256): (r.keep_id, r.group_size) for r in exact.find_copies(old, new).collect()}
+    assert found == {(k, hashlib.sha256(t.encode()).hexdigest()): v for k, t, v in [
+        (1, "same", (5, 2)), (5, "same", (5, 2)), (1, "other", (1, 1)), (5, "new", (5, 1)), (2, "old", (6, 2)), (6, "old", (6, 2))]}
+    named = old.union(new).withColumn("id", F.lit(7)).withColumn("text_sha256", F.lit("x")).withColumn("kept", F.lit(True))
+    left = exact.drop_copies(named)
+    assert left.columns == named.columns
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, "other"), (5, "new"), (5, "same"), (6, "old")]

@@ -148,3 +148,9 @@ def test_sample_counts_each_text_once_and_moves_no_other(spark):
     assert {r.text for r in sample if r.toxic == 1} == {"one toxic text", "both labels"}
     assert len(sample) == 22 == len(set(sample))
     assert labelled_sample(docs.filter("false"), labels, "toxic", {1: 5, 0: 20}).count() == 0
+
+
+def test_licences_of_rows_without_an_id_and_of_blank_lines(spark):
+    rows = [(None, "A plain story."), (None, licenses.MIT_TEXT), (3, "\n" * 100_000 + "x"), (4, " \n" * 100_000), (5, "a"), (5, licenses.MIT_TEXT)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark)).collect()
+    assert sorted(((r.doc_id, r.whole) for r in found), key=str) == [(3, None), (4, None), (5, "MIT"), (5, None), (None, "MIT"), (None, None)]
