@@ -169,9 +169,9 @@ def find_cycles(
     Exact branch and bound. Every cycle is grown once, from its largest transfer (by amount, then
     smallest id), so all later transfers are smaller than the first. A lower bound ``L`` on the
     k-th best total comes from the cycles among the heaviest transfers (doubling their number
-    until ``k`` cycles are found); a path is dropped when its remaining transfers, each at most its
-    first and the next one at most the largest amount leaving its current account, cannot reach
-    ``L``, and ``L`` rises as cycles are found. Cycles are written starting at their smallest
+    until ``k`` cycles are found; counts per range of amounts tell where they begin); a path is
+    dropped when its remaining transfers, each at most its first and the next one at most the
+    largest amount leaving its current account, cannot reach ``L``, and ``L`` rises as cycles are found. Cycles are written starting at their smallest
     transaction id; ties rank by the id sequence.
     """
     e = edges.where(F.col("amount") > F.lit(min_amount)).select(
@@ -183,10 +183,19 @@ def find_cycles(
     )
     base = work_dir(spark, "find_cycles")
     e = _materialize(spark, e, f"{base}/edges")
-    total_edges = e.count()
+    # Ranges of amounts that differ by a twentieth; their counts are a few hundred rows at most.
+    size = F.floor(F.log("amount") * 20).cast("int")
+    sizes = sorted(map(tuple, e.groupBy(size).agg(F.count(F.lit(1))).collect()), reverse=True)
+    total_edges = sum(n for _, n in sizes)
     bound, m = 0.0, seed_edges
     while True:
-        top = e.orderBy(F.col("amount").desc(), F.col("id").asc()).limit(m)
+        held, least = 0, None
+        for least, n in sizes:
+            held += n
+            if held >= m:
+                break
+        m = max(m, held)
+        top = e.where(size >= F.lit(least)) if sizes else e
         found, best = _cycle_search(spark, top, base + f"/seed{m}", min_hops, max_hops, k, 0.0)
         if len(best) >= k or m >= total_edges:
             bound = best[-1] if len(best) >= k else 0.0
@@ -328,39 +337,40 @@ def _time_edges(edges: DataFrame, min_amount=None) -> DataFrame:
 
 def timed_cycles(spark: SparkSession, edges: DataFrame, min_hops: int = 3, max_hops: int = 6, hours: float = 48):
     """Cycles of ``min_hops``..``max_hops`` transfers in strictly increasing time, closed within
-    ``hours`` of the first. Accounts may repeat. Listed from the earliest transfer."""
+    ``hours`` of the first. Accounts may repeat. Listed from the earliest transfer.
+
+    A cycle is a first half that leads from its start to some account and a second half that leads
+    back. So only paths of half the length are written, and most open paths never arise.
+    """
     horizon = int(hours * MICROS_PER_HOUR)
     base = work_dir(spark, "timed_cycles")
     e = _materialize(spark, _time_edges(edges), f"{base}/edges")
-    paths = e.select(
+    halves = {1: e.select(
         F.col("src").alias("origin"), F.col("dst").alias("cur"), F.col("us").alias("start_us"),
-        F.col("us").alias("last_us"), F.col("transaction_date").alias("start_time"),
-        F.col("transaction_date").alias("end_time"), F.col("amount").cast("decimal(28,2)").alias("total"),
+        F.col("us").alias("last_us"), F.col("amount").cast("decimal(28,2)").alias("total"),
         F.array("transaction_id").alias("ids"), F.array("src").alias("srcs"),
-    )
-    found = []
-    for hops in range(2, max_hops + 1):
-        step = _timed_step(paths, e, horizon).select(
-            "origin", F.col("e_dst").alias("cur"), "start_us", F.col("e_us").alias("last_us"), "start_time",
-            F.timestamp_micros(F.col("e_us")).alias("end_time"),
+    )}
+    for hops in range(2, (max_hops + 1) // 2 + 1):
+        step = _timed_step(halves[hops - 1], e, horizon).select(
+            "origin", F.col("e_dst").alias("cur"), "start_us", F.col("e_us").alias("last_us"),
             (F.col("total") + F.col("e_amount")).cast("decimal(28,2)").alias("total"),
             F.concat("ids", F.array("e_id")).alias("ids"), F.concat("srcs", F.array("e_src")).alias("srcs"),
         )
-        if hops == max_hops:  # open paths are of no more use
-            step = step.where(F.col("cur") == F.col("origin"))
-        step = _materialize(spark, step, f"{base}/step{hops}")
-        if hops >= min_hops:
-            found.append(
-                step.where(F.col("cur") == F.col("origin")).select(
-                    F.col("ids").alias("transaction_ids"),
-                    F.concat("srcs", F.array(F.col("srcs")[0])).alias("accounts"),
-                    F.lit(hops).cast("int").alias("hops"),
-                    F.col("total").alias("total_amount"),
-                    "start_time",
-                    "end_time",
-                )
-            )
-        paths = step
+        halves[hops] = _materialize(spark, step, f"{base}/half{hops}")
+    found = []
+    for hops in range(min_hops, max_hops + 1):
+        first = halves[(hops + 1) // 2]
+        back = halves[hops // 2].select(*[F.col(c).alias(f"back_{c}") for c in first.columns])
+        in_time = (F.col("back_start_us") > F.col("last_us")) & (F.col("back_last_us") <= F.col("start_us") + F.lit(horizon))
+        closed = first.join(back, (F.col("cur") == F.col("back_origin")) & (F.col("origin") == F.col("back_cur")) & in_time)
+        found.append(closed.select(
+            F.concat("ids", "back_ids").alias("transaction_ids"),
+            F.concat("srcs", "back_srcs", F.array("origin")).alias("accounts"),
+            F.lit(hops).cast("int").alias("hops"),
+            (F.col("total") + F.col("back_total")).cast("decimal(28,2)").alias("total_amount"),
+            F.timestamp_micros("start_us").alias("start_time"),
+            F.timestamp_micros("back_last_us").alias("end_time"),
+        ))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.timefields import utc_hour
 from ledgerflow.operators import features as feat
 from ledgerflow.operators import models, scoring, sequences
+from ledgerflow.operators.payment_features import payment_features
 from ledgerflow.operators.profile import alert_summary, classification_metrics, histogram
 from ledgerflow.operators.rules import rule_tuning, score_large_amount
 from ledgerflow.plans.common import clean_set, clean_where
@@ -314,6 +315,29 @@ def rule_tuning_job(spark: SparkSession, root: str) -> DataFrame:
     return rule_tuning(active_rule_alerts(spark, root), read_table(spark, root, "aml_rules"), clean_set(spark, root))
 
 
+def payment_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean payment described by what its account had done before it."""
+    return payment_features(clean_set(spark, root))
+
+
+PAYMENT_FEATURES_SQL = WHOLE_CLEAN_SQL + """
+SELECT c.transaction_id, c.account_id, c.amount,
+       count(h.amount) FILTER (WHERE h.t >= c.transaction_date - INTERVAL 24 HOUR) AS count_24h,
+       coalesce(sum(h.amount) FILTER (WHERE h.t >= c.transaction_date - INTERVAL 24 HOUR), 0) AS amount_24h,
+       count(h.amount) FILTER (WHERE h.t >= c.transaction_date - INTERVAL 168 HOUR) AS count_7d,
+       coalesce(sum(h.amount) FILTER (WHERE h.t >= c.transaction_date - INTERVAL 168 HOUR), 0) AS amount_7d,
+       count(DISTINCT h.party) FILTER (WHERE h.t >= c.transaction_date - INTERVAL 168 HOUR) AS counterparties_7d,
+       (epoch_us(c.transaction_date) - epoch_us(max(h.t))) / 3600000000.0 AS hours_since_last,
+       c.amount::DOUBLE / avg(h.amount::DOUBLE) AS amount_ratio,
+       CASE WHEN c.counterparty_account_id IS NOT NULL
+            THEN count(*) FILTER (WHERE h.party = c.counterparty_account_id) = 0 END AS is_new_counterparty, c.is_suspicious
+FROM clean c
+LEFT JOIN (SELECT account_id, amount, transaction_date AS t, counterparty_account_id AS party FROM clean) h
+  ON h.account_id = c.account_id AND h.t < c.transaction_date
+GROUP BY c.transaction_id, c.account_id, c.amount, c.transaction_date, c.counterparty_account_id, c.is_suspicious
+"""
+
+
 RULE_ENGINE_JOB_SQL = CLEAN_SQL + """
 , c AS (SELECT * FROM clean WHERE amount >= 40000 AND amount < 50000),
 w AS (SELECT a.account_id, a.transaction_id, a.transaction_date AS t, count(*) AS n, sum(b.amount) AS total

@@ -2,33 +2,53 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.timefields import local_wallclock, utc_date
+from ledgerflow.sources import versioned
 from ledgerflow.sources.files import TIMESTAMP_FORMAT
 
 
 def archive_raw(batch: DataFrame, root: str, delivery: int | str, received_at: str = "received_at", batch_col: str = "batch_no") -> None:
-    """Keep raw feed rows as JSON under ``day=yyyy-MM-dd/batch=N/delivery=D``, by their arrival (UTC).
+    """Keep raw feed rows as JSON under ``day=yyyy-MM-dd/batch=N/delivery=D/attempt=A``, by their arrival (UTC).
 
     A delivery is one hand-over of rows, such as a stream's micro-batch; a feed batch may come in
-    several. A delivery that is in the archive already is skipped, so a replay adds nothing.
+    several. It belongs to the archive once a small file names the attempt that wrote it completely:
+    a replay of it adds nothing, and what an attempt left behind that broke off is never read (see ``read_raw``).
     """
     spark = batch.sparkSession
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/day=*/batch=*/delivery={delivery}")
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+    marker = versioned._path(spark, f"{root}/_deliveries/{delivery}")
+    fs, _ = versioned._fs(spark, root)
+    if fs.exists(marker):
         return
+    attempt = uuid.uuid4().hex
     (
         batch.withColumn("day", F.date_format(utc_date(received_at), "yyyy-MM-dd"))
         .withColumn("batch", F.col(batch_col))
         .withColumn("delivery", F.lit(delivery))
+        .withColumn("attempt", F.lit(attempt))
         .write.mode("append")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
-        .partitionBy("day", "batch", "delivery")
+        .partitionBy("day", "batch", "delivery", "attempt")
         .json(root)
     )
+    draft = versioned._path(spark, f"{root}/_deliveries/_{attempt}")
+    out = fs.create(draft, True)
+    out.write(bytearray(attempt.encode()))
+    out.close()
+    if not fs.rename(draft, marker):
+        raise RuntimeError(f"delivery {delivery} could not be committed under {root}")
+
+
+def read_raw(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of all complete deliveries of a raw archive, with ``day``, ``batch`` and ``delivery``."""
+    rows = spark.read.schema(f"{schema}, day string, batch bigint, delivery string, attempt string").json(root)
+    complete = spark.read.text(f"{root}/_deliveries").select(F.col("value").alias("attempt"))
+    return rows.join(complete, "attempt", "left_semi").drop("attempt")
 
 
 def _by_partition(df: DataFrame, cols) -> DataFrame:

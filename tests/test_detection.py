@@ -6,6 +6,7 @@ import pytest
 
 from ledgerflow.plans import detection as D
 from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import data_dir, duck_over
 
 CASES = [
     (D.structuring_bursts, D.STRUCTURING_BURSTS_SQL),
@@ -22,3 +23,9 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf01, duck_sf01, query, sql):
     assert_same_rows(spark_rows(query(spark, sf01)), duck_rows(duck_sf01, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_payment_features_match_sql(spark, folder):
+    expected = duck_rows(duck_over(data_dir(folder)), D.PAYMENT_FEATURES_SQL)
+    assert_same_rows(spark_rows(D.payment_features_job(spark, data_dir(folder))), expected)

@@ -56,6 +56,17 @@ def test_raw_archive_replay_adds_nothing(spark, sf01, tmp_path):
     assert spark.read.schema("batch_no bigint").json(root).count() == feed.count() + first.count()
 
 
+def test_a_delivery_that_broke_off_is_completed_on_retry(spark, sf001, tmp_path):
+    feed, root = read_table(spark, sf001, "tx_feed"), str(tmp_path / "raw")
+    archive.archive_raw(feed.where("batch_no < 5"), root, 1)
+    # What an attempt leaves behind that ends before its delivery is complete.
+    part = feed.where("batch_no >= 5").limit(7).selectExpr("*", "'2025-06-24' as day", "batch_no as batch", "2 as delivery", "'broken' as attempt")
+    part.write.mode("append").partitionBy("day", "batch", "delivery", "attempt").json(root)
+    archive.archive_raw(feed.where("batch_no >= 5"), root, 2)
+    back = archive.read_raw(spark, root, "batch_no bigint, received_at timestamp, payload string").select(*feed.columns)
+    assert back.exceptAll(feed).isEmpty() and feed.exceptAll(back).isEmpty()
+
+
 def test_cache_entries_expire(spark, sf01):
     log = read_table(spark, sf01, "change_log")
     late = sinks.export_cache(log, dt.datetime(2025, 7, 30, tzinfo=dt.timezone.utc), 24)
