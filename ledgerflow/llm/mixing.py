@@ -67,7 +67,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def fit_domains(sample: DataFrame, rounds: int = 150) -> DomainModel:
     """Fit on ``text`` and ``domain`` of a bounded sample (see ``labelled_sample``). The order of its rows does not matter."""
-    return fit_in_task(sample.select("text", "domain").sort("text", "domain"), lambda rows: train_domains(rows, rounds))
+    return fit_in_task(sample.select("text", "domain").coalesce(1).sortWithinPartitions("text", "domain"), lambda rows: train_domains(rows, rounds))
 
 
 def train_domains(rows: dict[str, list], rounds: int) -> DomainModel:

@@ -235,7 +235,7 @@ class Part:
 
 def fit_toxicity(sample: DataFrame) -> Network:
     """Train on ``text`` and ``toxic`` (0 or 1) of a bounded sample (see ``labelled_sample``). The order of its rows does not matter."""
-    ordered = sample.select("text", "toxic").sort(F.desc("toxic"), F.xxhash64("text"), "text")
+    ordered = sample.select("text", "toxic").coalesce(1).sortWithinPartitions(F.desc("toxic"), F.xxhash64("text"), "text")
     return fit_in_task(ordered, lambda rows: train(rows["text"], np.array(rows["toxic"], float)))
 
 
