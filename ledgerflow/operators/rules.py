@@ -15,36 +15,6 @@ from ledgerflow.functions import predicates as P
 from ledgerflow.functions.timefields import MICROS_PER_DAY, utc_date, utc_hour
 from ledgerflow.operators.windowing import trailing_frame_counts
 
-def _single_rule(tx: DataFrame, predicate, scenario: str, level: str) -> DataFrame:
-    return tx.where(predicate).select(
-        "transaction_id",
-        "account_id",
-        "amount",
-        F.lit(scenario).alias("scenario_type"),
-        F.lit("RULE").alias("detection_method"),
-        F.lit(level).alias("alert_level"),
-    )
-
-
-def rule_large_amount(tx: DataFrame, threshold=P.LARGE_AMOUNT) -> DataFrame:
-    """Amount strictly above the threshold: LARGE_AMOUNT, HIGH."""
-    return _single_rule(tx, P.is_large("amount", threshold), "LARGE_AMOUNT", "HIGH")
-
-
-def rule_near_threshold(tx: DataFrame, low=P.STRUCTURING_LOW, high=P.STRUCTURING_HIGH) -> DataFrame:
-    """Amount in [low, high): STRUCTURING, HIGH."""
-    return _single_rule(tx, P.is_near_threshold("amount", low, high), "STRUCTURING", "HIGH")
-
-
-def rule_night(tx: DataFrame, amount=P.NIGHT_AMOUNT) -> DataFrame:
-    """UTC hour 0-5 and amount strictly above ``amount``: NIGHT_TIME, MEDIUM."""
-    return _single_rule(tx, P.is_night_large("transaction_date", "amount", amount), "NIGHT_TIME", "MEDIUM")
-
-
-def rule_high_risk_country(tx: DataFrame, countries=P.HIGH_RISK_COUNTRIES) -> DataFrame:
-    """Destination on the high-risk list, whatever ``is_cross_border`` says: CROSS_BORDER, HIGH."""
-    return _single_rule(tx, P.is_high_risk_destination("country_destination", countries), "CROSS_BORDER", "HIGH")
-
 
 def rule_alerts(tx: DataFrame, rules=None) -> DataFrame:
     """All four row rules; a transaction appears once per rule it meets. One scan, no union."""
@@ -160,7 +130,7 @@ def suspicious_reports(alerts: DataFrame, rules: DataFrame) -> DataFrame:
         F.first("account_id").alias("account_id"),
         F.max("amount").alias("amount"),
     )
-    weights = F.broadcast(rule_weights(rules).select("scenario_type", "risk_weight"))
+    weights = rule_weights(rules).select("scenario_type", "risk_weight")
     return keyed.join(weights, "scenario_type", "left").select(
         F.sha2(F.concat_ws("|", "transaction_id", "scenario_type", "detection_method"), 256).alias("report_id"),
         "transaction_id",
