@@ -9,7 +9,6 @@ texts byte by byte. Copies within the batch are grouped before, so a text with m
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
