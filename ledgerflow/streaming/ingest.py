@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators.feed import parse_payloads
 from ledgerflow.sources.archive import archive_raw
 from ledgerflow.sources.sinks import LOAD_LOG_SCHEMA
-from ledgerflow.streaming.sources import epochs_before, keys_present, read_epoch, write_epoch
+from ledgerflow.streaming.sources import epochs_before, keys_present, merge_epochs, read_epoch, write_epoch
 
 INSERTED_SCHEMA = (
     "transaction_id string, account_id string, counterparty_account_id string, transaction_type string, "
@@ -26,7 +26,8 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
     A payload is loadable when it is a JSON object with string ids, a numeric amount and a
     ``yyyy-MM-dd HH:mm:ss`` transaction date. Per id the copy from the smallest ``batch_no`` wins
     (then the smallest payload text); ids already in ``target`` or inserted by an earlier batch are
-    skipped, and stored rows are never changed. Each feed batch gets one load-log row; a failure
+    skipped, and stored rows are never changed. Inserted rows are merged into larger folders sorted
+    by id as the stream grows older, so that a batch opens few of them. Each feed batch gets one load-log row; a failure
     logs FAILED for the batches of the micro-batch under ``failed_loads`` and stops the stream, so
     that the retry logs its own result.
     """
@@ -36,6 +37,7 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
         start = dt.datetime.now(dt.timezone.utc)
         batch = batch.persist()
         try:
+            merge_epochs(spark, f"{out_root}/inserted", epoch, INSERTED_SCHEMA, lambda rows: rows.sort("transaction_id"))
             archive_raw(batch.select("batch_no", "received_at", "payload"), f"{out_root}/raw", epoch)
             parsed = parse_payloads(batch).where(F.col("loadable"))
             fields = [c.split()[0] for c in INSERTED_SCHEMA.split(", ")]

@@ -4,7 +4,8 @@ Each micro-batch quarantines records that cannot be decoded, keeps per routed ta
 the highest-offset change of the batch (delete markers included, tagged with their source
 application) and writes those winners to a folder named for the batch id. The current table is
 the highest-offset change per key over all batches, without deleted keys; a replayed batch
-rewrites its own folder, so restarts neither lose nor repeat changes.
+rewrites its own folder, so restarts neither lose nor repeat changes. Older batches are merged to
+their latest change per key, so a reader of the table does not go through the whole history.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import cdc
-from ledgerflow.streaming.sources import read_epochs, write_epoch
+from ledgerflow.streaming.sources import merge_epochs, read_epochs, write_epoch
 
 CHANGE_SCHEMA = (
     "topic string, key string, value string, partition int, offset bigint, timestamp timestamp, "
@@ -25,6 +26,8 @@ QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string,
 
 def apply_batch(batch: DataFrame, root: str, epoch: int, sources=("shop", "erp")) -> None:
     """Quarantine bad records and store the batch's latest change per routed table and key."""
+    merge_epochs(batch.sparkSession, f"{root}/changes", epoch, CHANGE_SCHEMA,
+                 lambda rows: cdc.latest_by_key(rows, ["topic", "key"], "offset").select(*rows.columns))
     records = batch.select("topic", "key", "value", "partition", "offset", "timestamp")
     bad, good = cdc.dead_letters(records)
     write_epoch(bad, f"{root}/quarantine", epoch)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.sources.tables import SCHEMAS, table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -47,8 +52,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def committed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed micro-batches of a sink folder: batch id to the attempt folder that holds it."""
+def _committed_spans(spark: SparkSession, root: str) -> dict[tuple[int, int], str]:
+    """Committed folders of a sink: first and last micro-batch that each one covers, to its path."""
     fs, jvm = _fs(spark, root)
     marker_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/_committed")
     if not fs.exists(marker_dir):
@@ -57,54 +62,96 @@ def committed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
     for st in fs.listStatus(marker_dir):
         name = st.getPath().getName()
         if name.startswith("epoch="):
-            epoch_part, attempt = name.split(".attempt=")
-            out[int(epoch_part.split("=")[1])] = attempt
+            span, attempt = name.removeprefix("epoch=").split(".attempt=")
+            first, _, last = span.partition("-")
+            out[int(first), int(last or first)] = f"{root}/epoch={span}/attempt={attempt}"
     return out
 
 
-def _read_committed(spark: SparkSession, root: str, schema: str, keep) -> DataFrame:
-    epochs = {e: a for e, a in committed_epochs(spark, root).items() if keep(e)}
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    paths = [f"{root}/epoch={e}/attempt={a}" for e, a in sorted(epochs.items())]
-    return spark.read.schema(schema).parquet(*paths)
+def _read_committed(spark: SparkSession, root: str, schema: str, first: int = 0, end: int | None = None) -> DataFrame:
+    """Rows of the micro-batches from ``first`` up to, but not including, ``end``, each read once.
+
+    A merged folder stands in for the micro-batches it covers, the widest one first.
+    """
+    paths, covered = [], first - 1
+    for (start, last), path in sorted(_committed_spans(spark, root).items(), key=lambda kv: (kv[0][0], -kv[0][1])):
+        if start > covered and (end is None or last < end):
+            paths.append(path)
+            covered = last
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def epochs_before(spark: SparkSession, root: str, epoch: int, schema: str) -> DataFrame:
     """Rows that committed micro-batches before ``epoch`` wrote under ``root``; empty at first."""
-    return _read_committed(spark, root, schema, lambda e: e < epoch)
+    return _read_committed(spark, root, schema, end=epoch)
 
 
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Everything the committed micro-batches wrote under ``root``; empty when nothing was written."""
-    return _read_committed(spark, root, schema, lambda e: True)
+    return _read_committed(spark, root, schema)
 
 
 def read_epoch(spark: SparkSession, root: str, epoch: int, schema: str) -> DataFrame:
     """What the committed micro-batch ``epoch`` wrote under ``root``."""
-    return _read_committed(spark, root, schema, lambda e: e == epoch)
+    return _read_committed(spark, root, schema, epoch, epoch + 1)
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
-    """Write one micro-batch's rows once: into a fresh attempt folder, then a commit marker.
-
-    A batch that is replayed after its marker exists is skipped, and an attempt that failed
-    before its marker is simply never read, so nothing is doubled and nothing is deleted.
-    """
+def _write_span(df: DataFrame, root: str, first: int, last: int) -> bool:
     spark = df.sparkSession
-    if epoch in committed_epochs(spark, root):
-        return
+    if (first, last) in _committed_spans(spark, root):
+        return False
+    span = str(first) if first == last else f"{first}-{last}"
     attempt = uuid.uuid4().hex
-    df.write.parquet(f"{root}/epoch={epoch}/attempt={attempt}")
+    df.write.parquet(f"{root}/epoch={span}/attempt={attempt}")
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     fs.mkdirs(Path(f"{root}/_committed"))
     tmp = Path(f"{root}/_committed/_tmp-{attempt}")
     fs.create(tmp, True).close()
-    if not fs.rename(tmp, Path(f"{root}/_committed/epoch={epoch}.attempt={attempt}")):
-        raise RuntimeError(f"batch {epoch} could not be committed under {root}")
+    if not fs.rename(tmp, Path(f"{root}/_committed/epoch={span}.attempt={attempt}")):
+        raise RuntimeError(f"batches {span} could not be committed under {root}")
+    return True
+
+
+def write_epoch(df: DataFrame, root: str, epoch: int) -> bool:
+    """Write one micro-batch's rows once: into a fresh attempt folder, then a commit marker.
+
+    A batch that is replayed after its marker exists is skipped, and an attempt that failed
+    before its marker is simply never read, so nothing is doubled and nothing is deleted. Returns
+    whether the rows were written now.
+    """
+    return _write_span(df, root, epoch, epoch)
+
+
+def merge_epochs(spark: SparkSession, root: str, epoch: int, schema: str, reduce: Callable[[DataFrame], DataFrame],
+                 fan: int = 16) -> None:
+    """Before micro-batch ``epoch``, merge what every ``fan`` earlier micro-batches wrote under ``root``.
+
+    ``fan`` merged folders are merged again in turn, so a stream of n micro-batches reads at most
+    ``fan - 1`` folders for each power of ``fan`` in n, and writes a row again once per power.
+    ``reduce`` sorts the rows or drops superseded ones; reading the store must give the same answer
+    with and without it. The folders of single micro-batches stay, for a replay or an audit.
+    """
+    width = fan
+    while epoch and epoch % width == 0:
+        rows = _read_committed(spark, root, schema, epoch - width, epoch)
+        _write_span(reduce(rows), root, epoch - width, epoch - 1)
+        width *= fan
 
 
 def keys_present(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Keys of a micro-batch that already occur in ``table``."""
     return table.select(key).join(keys, key, "left_semi").distinct()
+
+
+def start_with_disk_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state lives on the executors' disks and in its checkpoint, not on their heaps.
+
+    A query copies the session's settings when it starts, so the session gets its own back at once.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)

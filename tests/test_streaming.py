@@ -14,7 +14,7 @@ import pytest
 from ledgerflow.plans import replication as R
 from ledgerflow.plans import streams as S
 from ledgerflow.streaming import alerts, replicate, revenue
-from ledgerflow.streaming.sources import read_epochs, stream_files
+from ledgerflow.streaming.sources import epochs_before, merge_epochs, read_epoch, read_epochs, stream_files, write_epoch
 from ledgerflow.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
@@ -181,3 +181,64 @@ def test_feed_ingest_survives_restart(spark, tmp_path):
     assert log.select("log_id").distinct().count() == log.count()
     assert log.where("load_status <> 'SUCCESS'").count() == 0
     assert log.agg(F.sum("records_loaded")).collect()[0][0] == got.count()
+
+
+def test_stream_alerts_repeats_nothing_when_its_last_batch_is_replayed(spark, tmp_path):
+    table = pq.read_table(os.path.join(data_dir("odd"), "transactions.parquet"))
+    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
+
+    def run():
+        alerts.stream_alerts(stream_files(spark, src, SCHEMAS["transactions"]), sink, ck).awaitTermination()
+        return read_epochs(spark, f"{sink}/alerts", alerts.ALERT_SCHEMA)
+
+    _split(table, 2, src, 0)
+    before = spark_rows(run())
+    # The alerts were written, but the stream stopped before it noted that the batch was done.
+    for name in ("1", ".1.crc"):
+        path = os.path.join(ck, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    _split(table, 1, src, 10)
+    after = run()
+    assert len(before) > 0
+    assert_same_rows(spark_rows(after), before)
+
+
+def test_merged_batches_read_like_single_ones(spark, tmp_path):
+    root, schema = str(tmp_path / "store"), "id bigint, version bigint"
+
+    def latest(rows):
+        return rows.groupBy("id").agg(F.max("version").alias("version"))
+
+    for epoch in range(9):
+        merge_epochs(spark, root, epoch, schema, latest, fan=2)
+        merge_epochs(spark, root, epoch, schema, latest, fan=2)  # a replayed batch merges nothing again
+        seen = epochs_before(spark, root, epoch, schema)
+        assert {tuple(r) for r in latest(seen).collect()} == (
+            {(-1, epoch - 1)} | {(i, i) for i in range(epoch)} if epoch else set()
+        )
+        write_epoch(spark.createDataFrame([(-1, epoch), (epoch, epoch)], schema), root, epoch)
+    assert sorted(tuple(r) for r in read_epoch(spark, root, 3, schema).collect()) == [(-1, 3), (3, 3)]
+    # Eight batches were merged into one folder, so the shared id is there once, and once more in the ninth.
+    assert read_epochs(spark, root, schema).where("id = -1").count() == 2
+    folders = {os.path.dirname(f) for f in read_epochs(spark, root, schema).inputFiles()}
+    assert len(folders) == 2
+
+
+def test_revenue_and_replication_over_merged_batches(spark, tmp_path, monkeypatch):
+    def often(*args):
+        merge_epochs(*args, fan=2)
+
+    monkeypatch.setattr(revenue, "merge_epochs", often)
+    monkeypatch.setattr(replicate, "merge_epochs", often)
+    log = pq.read_table(os.path.join(data_dir("sf0.001"), "change_log.parquet"))
+    src = str(tmp_path / "src")
+    _split(log, 5, src)
+    revenue.stream_revenue(stream_files(spark, src, SCHEMAS["change_log"]), str(tmp_path / "r"), str(tmp_path / "rc")).awaitTermination()
+    replicate.stream_replicate(stream_files(spark, src, SCHEMAS["change_log"]), str(tmp_path / "s"), str(tmp_path / "sc")).awaitTermination()
+    duck = duck_over_folder("sf0.001")
+    assert_same_rows(spark_rows(revenue.read_revenue(spark, str(tmp_path / "r"))), duck_rows(duck, R.DAILY_CATEGORY_REVENUE_SQL))
+    orders = replicate.replicated_table(spark, str(tmp_path / "s"), "shop.store.orders")
+    columns = ["id", "total_amount", "status", "_version"]
+    want = duck_rows(duck, f"SELECT {', '.join(columns)} FROM ({S.CHANGE_REPLICATION_SQL})")
+    assert_same_rows(spark_rows(orders.select(*columns)), want)
