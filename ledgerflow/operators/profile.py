@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,6 +58,60 @@ def account_windows(clean: DataFrame, size: str = "24 hours", slide: str | None
     )
 
 
+@contextmanager
+def _value_ranges(df: DataFrame, col: str, ranges: int = 64) -> Iterator[DataFrame]:
+    """How often each non-null value of ``col`` occurs (``_n``), in sorted ranges numbered by ``_range``."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(ranges, col).withColumn("_range", F.spark_partition_id()).persist()
+    try:
+        yield ranged
+    finally:
+        ranged.unpersist()
+
+
+def _range_quantiles(ranged: DataFrame, col: str, probs) -> list[float | None]:
+    per_range = sorted(tuple(r) for r in ranged.groupBy("_range").agg(F.sum("_n")).collect())
+    total = sum(n for _, n in per_range)
+    if not total:
+        return [None for _ in probs]
+    starts, acc = {}, 0
+    for rng, n in per_range:
+        starts[rng] = (acc, acc + n)
+        acc += n
+    targets = {}
+    for p in probs:
+        pos = (total - 1) * p
+        for rank in {math.floor(pos), math.ceil(pos)}:
+            for rng, (lo, hi) in starts.items():
+                if lo <= rank < hi:
+                    targets[rank] = rng
+    keep = sorted(set(targets.values()))
+    w = Window.partitionBy("_range").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        ranged.where(F.col("_range").isin(keep))
+        .withColumn("_hi", F.sum("_n").over(w))
+        .withColumn("_lo", F.col("_hi") - F.col("_n"))
+    )
+    local = F.lit(False)
+    for rank, rng in targets.items():
+        r = rank - starts[rng][0]
+        local = local | ((F.col("_range") == rng) & (F.col("_lo") <= r) & (F.lit(r) < F.col("_hi")))
+    hits = ranked.where(local).select("_range", col, "_lo", "_hi").collect()
+    values = {}
+    for rank, rng in targets.items():
+        r = rank - starts[rng][0]
+        for h in hits:
+            if h["_range"] == rng and h["_lo"] <= r < h["_hi"]:
+                values[rank] = h[col]
+    out = []
+    for p in probs:
+        pos = (total - 1) * p
+        lo, hi = math.floor(pos), math.ceil(pos)
+        a, b = float(values[lo]), float(values[hi])
+        out.append(a + (b - a) * (pos - lo))
+    return out
+
+
 def exact_quantiles(df: DataFrame, col: str, probs, ranges: int = 64) -> list[float | None]:
     """Exact linearly interpolated quantiles (position ``(n - 1) * p``), computed without one big task.
 
@@ -63,72 +119,28 @@ def exact_quantiles(df: DataFrame, col: str, probs, ranges: int = 64) -> list[fl
     Only the per-range counts (``ranges`` scalars) reach the driver, which finds the ranges that
     hold the wanted ranks; only those ranges are ranked, each within its own task.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(ranges, col).withColumn("_range", F.spark_partition_id()).persist()
-    try:
-        per_range = sorted(tuple(r) for r in ranged.groupBy("_range").agg(F.sum("_n")).collect())
-        total = sum(n for _, n in per_range)
-        if not total:
-            return [None for _ in probs]
-        starts, acc = {}, 0
-        for rng, n in per_range:
-            starts[rng] = (acc, acc + n)
-            acc += n
-        targets = {}
-        for p in probs:
-            pos = (total - 1) * p
-            for rank in {math.floor(pos), math.ceil(pos)}:
-                for rng, (lo, hi) in starts.items():
-                    if lo <= rank < hi:
-                        targets[rank] = rng
-        keep = sorted(set(targets.values()))
-        w = Window.partitionBy("_range").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = (
-            ranged.where(F.col("_range").isin(keep))
-            .withColumn("_hi", F.sum("_n").over(w))
-            .withColumn("_lo", F.col("_hi") - F.col("_n"))
-        )
-        local = F.lit(False)
-        for rank, rng in targets.items():
-            r = rank - starts[rng][0]
-            local = local | ((F.col("_range") == rng) & (F.col("_lo") <= r) & (F.lit(r) < F.col("_hi")))
-        hits = ranked.where(local).select("_range", col, "_lo", "_hi").collect()
-        values = {}
-        for rank, rng in targets.items():
-            r = rank - starts[rng][0]
-            for h in hits:
-                if h["_range"] == rng and h["_lo"] <= r < h["_hi"]:
-                    values[rank] = h[col]
-        out = []
-        for p in probs:
-            pos = (total - 1) * p
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = float(values[lo]), float(values[hi])
-            out.append(a + (b - a) * (pos - lo))
-        return out
-    finally:
-        ranged.unpersist()
+    with _value_ranges(df, col, ranges) as ranged:
+        return _range_quantiles(ranged, col, probs)
 
 
 def describe_amounts(spark: SparkSession, clean: DataFrame, col: str = "amount") -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated quartiles of one column."""
-    base = clean.agg(
-        F.count(col).alias("n"),
-        F.avg(col).cast("double").alias("mean"),
-        F.stddev_samp(col).alias("std"),
-        F.min(col).alias("min"),
-        F.max(col).alias("max"),
-    )
-    q = exact_quantiles(clean, col, [0.25, 0.5, 0.75])
-    return base.select(
-        "n",
-        "mean",
-        "std",
-        "min",
-        F.lit(q[0]).cast("double").alias("p25"),
-        F.lit(q[1]).cast("double").alias("p50"),
-        F.lit(q[2]).cast("double").alias("p75"),
-        "max",
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles of one column.
+
+    All figures come from the counts per distinct value, so ``clean`` is computed once. Without a
+    value ``n`` is 0 and the rest is null; the deviation of a single value is null.
+    """
+    value = F.col(col).cast("double")
+    with _value_ranges(clean.select(col), col) as ranged:
+        n, mean, low, high = ranged.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)), F.sum(value * F.col("_n")) / F.sum("_n"), F.min(col), F.max(col)
+        ).first()
+        squares = ranged.agg(F.sum((value - F.lit(mean)) ** 2 * F.col("_n"))).first()[0] if n > 1 else None
+        quartiles = _range_quantiles(ranged, col, [0.25, 0.5, 0.75])
+    std = math.sqrt(squares / (n - 1)) if squares is not None else None
+    kind = clean.schema[col].dataType.simpleString()
+    return spark.createDataFrame(
+        [(n, mean, std, low, *quartiles, high)],
+        f"n bigint, mean double, std double, min {kind}, p25 double, p50 double, p75 double, max {kind}",
     )
 
 
@@ -169,37 +181,21 @@ def pipeline_counts(raw: DataFrame, clean: DataFrame, enriched: DataFrame, alert
 def histogram(spark: SparkSession, df: DataFrame, col: str = "amount", bins: int = 50, where=None) -> DataFrame:
     """Equal-width histogram from min to max; the last bin also holds the maximum; every bin present.
 
-    Bin numbers of decimals are computed from cents as integers, so a value on a bin edge always lands in the
-    upper bin. Only min and max (two scalars) reach the driver.
+    Values are counted once and put into bins from those counts. Bin numbers of decimals are exact, so a
+    value on a bin edge always lands in the upper bin. Only the extremes and the bins reach the driver.
     """
-    src = df.where(where) if where is not None else df
-    src = src.where(F.col(col).isNotNull())
-    lo, hi = src.agg(F.min(col), F.max(col)).collect()[0]
-    bin_ids = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    if lo is None:
-        counts = spark.createDataFrame([], "bin int, count bigint")
-        lo = hi = 0
-    else:
-        exact = isinstance(df.schema[col].dataType, DecimalType)
-        share = (F.col(col).cast("double") - F.lit(float(lo))) / F.lit(float(hi) - float(lo) or 1.0)
-        span_cents = int(round((hi - lo) * 100))
-        cents = (F.col(col) * 100).cast("long") - F.lit(int(round(lo * 100)))
-        bin_expr = (
-            F.least(F.floor(cents * F.lit(bins) / F.lit(span_cents)), F.lit(bins - 1)) if span_cents > 0 else F.lit(0)
-        )
-        if not exact:
-            bin_expr = F.least(F.floor(share * bins), F.lit(bins - 1))
-        counts = src.groupBy(bin_expr.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    width = (float(hi) - float(lo)) / bins
-    return (
-        bin_ids.join(F.broadcast(counts), "bin", "left")
-        .select(
-            "bin",
-            (F.lit(float(lo)) + F.col("bin") * F.lit(width)).alias("lower"),
-            (F.lit(float(lo)) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
-            F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-        )
-    )
+    with _value_ranges(df.where(where) if where is not None else df, col) as ranged:
+        lo, hi = ranged.agg(F.min(col), F.max(col)).first()
+        if lo is None or lo == hi:
+            place = F.lit(0)
+        elif isinstance(df.schema[col].dataType, DecimalType):
+            place = F.call_function("div", (F.col(col) - F.lit(lo)) * F.lit(bins), F.lit(hi - lo))
+        else:
+            place = F.floor((F.col(col).cast("double") - F.lit(float(lo))) / F.lit(float(hi) - float(lo)) * bins)
+        found = dict(ranged.groupBy(F.least(place, F.lit(bins - 1)).cast("int")).agg(F.sum("_n")).collect())
+    start, width = float(lo or 0), (float(hi or 0) - float(lo or 0)) / bins
+    rows = [(i, start + i * width, start + (i + 1) * width, found.get(i, 0)) for i in range(bins)]
+    return spark.createDataFrame(rows, "bin int, lower double, upper double, count bigint")
 
 
 def time_profile(clean: DataFrame, by: str = "hour") -> DataFrame:
@@ -213,13 +209,11 @@ def time_profile(clean: DataFrame, by: str = "hour") -> DataFrame:
 def value_shares(df: DataFrame, col: str) -> DataFrame:
     """Count and percentage share of every non-null value of ``col``.
 
-    The total is one scalar aggregate applied as a literal, so no single-partition window or
-    cross join is needed however many distinct values there are.
+    The total is a scalar subquery over the same counts; Spark shuffles ``df`` once for both.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("tx_count"))
-    total = counts.agg(F.sum("tx_count")).collect()[0][0] or 0
-    share = F.lit(100.0) * F.col("tx_count") / F.lit(float(total)) if total else F.lit(None).cast("double")
-    return counts.withColumn("share_pct", share)
+    total = counts.agg(F.sum("tx_count").cast("double")).scalar()
+    return counts.withColumn("share_pct", F.lit(100.0) * F.col("tx_count") / total)
 
 
 def threshold_bunching(clean: DataFrame, near=(45_000, 50_000), below=(40_000, 45_000), factor=1.5) -> DataFrame:
@@ -251,26 +245,14 @@ def label_summary(spark: SparkSession, clean: DataFrame) -> DataFrame:
     return counted.unionByName(total_row).groupBy("label").agg(F.sum("tx_count").cast("long").alias("tx_count"))
 
 
-def approx_counterparty_counts(clean: DataFrame, rsd: float = 0.01, exact_below: int = 32) -> DataFrame:
-    """Distinct counterparties per account: a HyperLogLog++ sketch, made exact for small counts.
+def approx_counterparty_counts(clean: DataFrame, log_size: int = 13) -> DataFrame:
+    """Distinct counterparties per account from one mergeable sketch of at most ``2 ** log_size`` bytes.
 
-    The sketch is one pass with partial aggregation. Linear counting can still be off by one for a
-    handful of values, so accounts whose estimate is below ``exact_below`` are recounted exactly;
-    those accounts have few distinct pairs, so the extra distinct aggregation stays small.
+    A sketch keeps the hashes themselves while they are few, so small counts are exact; the relative
+    standard error of large ones is about 1 %. An account without a counterparty has 0.
     """
-    est = clean.groupBy("account_id").agg(
-        F.approx_count_distinct("counterparty_account_id", rsd).alias("_est")
-    )
-    small = est.where(F.col("_est") < F.lit(exact_below)).select("account_id")
-    exact = (
-        clean.select("account_id", "counterparty_account_id")
-        .join(small, "account_id", "left_semi")
-        .groupBy("account_id")
-        .agg(F.count_distinct("counterparty_account_id").alias("_exact"))
-    )
-    return est.join(exact, "account_id", "left").select(
-        "account_id", F.coalesce("_exact", "_est").cast("double").alias("approx_counterparties")
-    )
+    sketch = F.hll_sketch_agg("counterparty_account_id", log_size)
+    return clean.groupBy("account_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_counterparties"))
 
 
 def approx_quartiles(clean: DataFrame, col: str = "amount", accuracy: int = 10_000) -> DataFrame:

@@ -54,3 +54,30 @@ def test_the_last_matching_policy_decides(spark):
         1: ("allowed", 3), 2: ("denied", 2), 3: ("denied", 2), 4: ("allowed", 1), 5: ("allowed", 4),
         6: ("denied", None), 7: ("denied", None), 8: ("denied", None),
     }
+
+
+def test_histogram_of_fine_decimals_puts_edges_into_the_upper_bin(spark):
+    from decimal import Decimal
+
+    from ledgerflow.operators.profile import histogram
+
+    prices = spark.createDataFrame([(Decimal(i) / 10000,) for i in range(9)] + [(None,)], "price decimal(12,4)")
+    assert [r["count"] for r in histogram(spark, prices, "price", 4).orderBy("bin").collect()] == [2, 2, 2, 3]
+
+
+def test_profiles_of_empty_and_single_values(spark):
+    from decimal import Decimal
+
+    from ledgerflow.operators.profile import approx_counterparty_counts, describe_amounts, histogram, value_shares
+
+    amounts = "amount decimal(18,2)"
+    none = spark.createDataFrame([(None,)], amounts)
+    one = spark.createDataFrame([(Decimal("2.50"),), (None,)], amounts)
+    assert tuple(describe_amounts(spark, none).first()) == (0, None, None, None, None, None, None, None)
+    assert tuple(describe_amounts(spark, one).first()) == (1, 2.5, None, Decimal("2.50"), 2.5, 2.5, 2.5, Decimal("2.50"))
+    assert [r["count"] for r in histogram(spark, none, bins=3).orderBy("bin").collect()] == [0, 0, 0]
+    assert [r["count"] for r in histogram(spark, one, bins=3).orderBy("bin").collect()] == [1, 0, 0]
+    assert value_shares(none, "amount").collect() == []
+    pairs = spark.createDataFrame([("a", None), ("b", "x"), ("b", "x"), ("b", "y"), ("b", None)],
+                                  "account_id string, counterparty_account_id string")
+    assert dict(approx_counterparty_counts(pairs).collect()) == {"a": 0.0, "b": 2.0}
