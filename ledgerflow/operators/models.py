@@ -89,14 +89,14 @@ def fit_isolation_forest(
     limit = max(1, math.ceil(math.log2(max(psi, 2))))
     # A hash below ``share`` pre-selects about three times the sample per tree before ranking.
     share = 1.0 if n == 0 else min(1.0, 3.0 * psi / n + 64.0 / max(n, 1))
-    u = (F.xxhash64(F.lit(seed), F.col("tree"), F.col(key)).cast("double") / F.lit(2.0**64)) + F.lit(0.5)
+
+    def u(tree):
+        return (F.xxhash64(F.lit(seed), tree, F.col(key)).cast("double") / F.lit(2.0**64)) + F.lit(0.5)
 
     def draws(s: float) -> DataFrame:
-        return (
-            features.select(key, *cols, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-            .withColumn("_u", u)
-            .where(F.col("_u") < F.lit(s))
-        )
+        # A row is copied only for the trees that draw it.
+        drawn = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: u(tree) < F.lit(s))
+        return features.select(key, *cols, F.explode(drawn).alias("tree")).withColumn("_u", u(F.col("tree")))
 
     picked = draws(share)
     if share < 1.0:
