@@ -1,7 +1,7 @@
 """Exact duplicates between a new batch and immutable snapshots, screened by binary fuse filters.
 
-A snapshot is a table of the distinct texts' digests with a static filter for each bucket of them. A
-filter takes about nine bits a text, misses none of its texts and passes one in 256 others. Most
+A snapshot is a table of the distinct texts' digests with a static filter for each bucket of them,
+prepared once and used for every batch that follows. A filter takes about nine bits a text, misses none of its texts and passes one in 256 others. Most
 new texts end there; only the rest are looked up among the snapshot's digests and compared with its
 texts byte by byte. Copies within the batch are grouped before, so a text with many copies is one row.
 """
@@ -92,49 +92,70 @@ def build_filters(groups: DataFrame, buckets: int) -> DataFrame:
     return _bucketed(groups, buckets).groupBy("bucket").applyInArrow(build, "bucket long, filter binary")
 
 
-def screen(groups: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
-    """The ``digest`` of each new text that a snapshot may hold."""
+def screen(groups: DataFrame, filters: DataFrame, bucket_texts: int) -> DataFrame:
+    """The ``digest`` of each new text that a snapshot may hold; at most about ``bucket_texts`` texts meet a filter at a time."""
+    buckets = filters.agg(F.max("buckets")).first()[0] or 1
+    parts = 1 + groups.count() // (buckets * bucket_texts)
 
     def look(new: pa.Table, known: pa.Table) -> pa.Table:
         if not len(known) or not len(new):
             return new.select(["digest"]).slice(0, 0)
         return new.select(["digest"]).filter(pa.array(maybe_in(known.column("filter")[0].as_py(), new.column("key").to_numpy().view(np.uint64))))
 
-    return _bucketed(groups, buckets).groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInArrow(look, "digest string")
+    texts = _bucketed(groups, buckets).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)))
+    copied = filters.select("bucket", "filter", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    return texts.groupBy("bucket", "part").cogroup(copied.groupBy("bucket", "part")).applyInArrow(look, "digest string")
 
 
-def find_copies(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text: str = "text", bucket_texts: int = 250_000) -> DataFrame:
+def prepare_snapshot(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", bucket_texts: int = 250_000) -> str:
+    """Write the digests and filters of an immutable table to the new folder ``path``, for any number of ``find_copies``."""
+    spark = docs.sparkSession
+    digest_rows(docs, key, text).write.parquet(f"{path}/rows")
+    group_copies(spark.read.parquet(f"{path}/rows")).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
+    buckets = max(groups.count() // bucket_texts, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    build_filters(groups, buckets).withColumn("buckets", F.lit(buckets)).write.parquet(f"{path}/filters")
+    return path
+
+
+def find_copies(
+    snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text: str = "text", prepared: str | None = None, bucket_texts: int = 250_000
+) -> DataFrame:
     """All rows of both tables: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are copies when they are identical as they are; a missing text counts as empty. Of equal
     texts the row with the largest id is kept, whichever table it is in. Of repeated rows with that id
     one is kept. Rows without an id are kept only when no copy has one. Other columns are not read.
+    ``prepared`` is the folder that ``prepare_snapshot`` wrote for this snapshot; without it, the
+    snapshot is prepared for this call alone.
     """
     spark = batch.sparkSession
     root = work_dir(spark, "exact_copies")
-    parts = [snapshot, batch]
-    for number, part in enumerate(parts):
-        digest_rows(part, key, text).write.parquet(f"{root}/rows/part={number}")
-        group_copies(spark.read.parquet(f"{root}/rows/part={number}")).write.parquet(f"{root}/groups/part={number}")
-    old, new = (spark.read.parquet(f"{root}/groups/part={number}") for number in (0, 1))
-    buckets = max(max(old.count(), new.count()) // bucket_texts, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    build_filters(old, buckets).write.parquet(f"{root}/filters")
+    prepared = prepared or prepare_snapshot(snapshot, f"{root}/snapshot", key, text, bucket_texts)
+    digest_rows(batch, key, text).write.parquet(f"{root}/rows")
+    group_copies(spark.read.parquet(f"{root}/rows")).write.parquet(f"{root}/groups")
+    old, new = (spark.read.parquet(f"{folder}/groups") for folder in (prepared, root))
+    maybe = screen(new, spark.read.parquet(f"{prepared}/filters"), bucket_texts)
     known = old.select("digest", F.col("copies").alias("old_copies"), F.col("last").alias("old_last"))
-    maybe = screen(new, spark.read.parquet(f"{root}/filters"), buckets)
     new.join(maybe, "digest", "left_semi").join(known, "digest").write.parquet(f"{root}/matches")
     matches = spark.read.parquet(f"{root}/matches")
     # One text of either side for each match, brought together by id at every size; texts that differ in spite of equal digests stay apart.
-    texts = [part.select(F.col(key).alias("id"), F.col(text).alias("value")) for part in parts]
+    texts = [part.select(F.col(key).alias("id"), F.col(text).alias("value")) for part in (snapshot, batch)]
     same_digest = F.sha2(F.coalesce("value", F.lit("")), 256) == F.col("digest")  # an id may have several texts
     sides = [matches.select("digest", F.col(c).alias("id")).hint("merge").join(t, "id").where(same_digest).select("digest", "value") for c, t in zip(("old_last", "last"), texts, strict=True)]
     differ = sides[0].union(sides[1]).groupBy("digest").agg((F.min(F.coalesce("value", F.lit(""))) != F.max(F.coalesce("value", F.lit("")))).alias("differ")).filter("differ")
     same = matches.join(differ, "digest", "left_anti").select(
         "digest", (F.col("copies") + F.col("old_copies")).alias("all_copies"), F.greatest("last", "old_last").alias("all_last")
     )
-    groups = spark.read.parquet(f"{root}/groups").join(same, "digest", "left").select(
+
+    def both(name: str) -> DataFrame:
+        sides = [spark.read.parquet(f"{folder}/{name}").withColumn("part", F.lit(part)) for part, folder in enumerate((prepared, root))]
+        return sides[0].union(sides[1])
+
+    groups = both("groups").join(same, "digest", "left").select(
         "part", "digest", F.coalesce("all_last", "last").alias("keep_id"), F.coalesce("all_copies", "copies").alias("group_size")
     )
-    rows = spark.read.parquet(f"{root}/rows").join(groups, ["part", "digest"])
+    rows = both("rows").join(groups, ["part", "digest"])
     repeat = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("part"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
     return rows.withColumn("repeat", repeat).select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.col("digest").alias("text_sha256"))

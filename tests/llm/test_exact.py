@@ -65,3 +65,16 @@ def test_repeated_ids_across_tables_and_a_column_named_id(spark):
     left = exact.drop_copies(named)
     assert left.columns == named.columns
     assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, "other"), (5, "new"), (5, "same"), (6, "old")]
+
+
+def test_one_prepared_snapshot_serves_several_batches(spark, tmp_path, monkeypatch):
+    texts = [f"text {i % 40}" for i in range(120)] + [None, ""]
+    docs = documents(spark, texts)
+    old = docs.filter("doc_id < 50")
+    path = exact.prepare_snapshot(old, str(tmp_path / "snapshot"))
+    monkeypatch.setattr(exact, "build_filters", None)  # a prepared snapshot needs no new filters
+    for low, high in ((50, 80), (80, 122), (200, 201)):
+        batch = docs.filter(f"doc_id >= {low} and doc_id < {high}")
+        want = grouped((i, t) for i, t in enumerate(texts) if i < 50 or low <= i < high)
+        # With few texts to a bucket, a batch meets each filter in many parts.
+        assert sorted(map(tuple, exact.find_copies(old, batch, prepared=path, bucket_texts=1).collect())) == want
