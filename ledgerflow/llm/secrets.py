@@ -29,7 +29,7 @@ KINDS = ["assign", "access", "hex", "random"]
 
 DIGITS, SMALL, CAPITALS = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Encodings from the narrowest alphabet to the widest.
-ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", CAPITALS + "234567", DIGITS + SMALL, DIGITS + CAPITALS, CAPITALS + SMALL + DIGITS, CAPITALS + SMALL + DIGITS + "+/", CAPITALS + SMALL + DIGITS + "-_", CAPITALS + SMALL + DIGITS + "+/-_"]
+ALPHABETS = [SMALL, CAPITALS, DIGITS + "abcdef", DIGITS + "ABCDEF", CAPITALS + "234567", DIGITS + SMALL, DIGITS + CAPITALS, CAPITALS + SMALL + DIGITS, CAPITALS + SMALL + DIGITS + "+/", CAPITALS + SMALL + DIGITS + "-_", CAPITALS + SMALL + DIGITS + "+/-_"]
 #: In ordinary writing two letters agree this often, and a word changes its kind of character this often.
 LETTER_AGREEMENT, KIND_CHANGE = 0.066, 0.08
 
@@ -43,9 +43,14 @@ def _kind(char: str) -> int:
 
 
 def battery(run: str) -> tuple[float, float]:
-    """The probability that ordinary writing looks as random as ``run``, and that random text looks as ordinary."""
+    """The probability that ordinary writing looks as random as ``run``, and that random text looks as ordinary.
+
+    Letters of one case have no changes of kind, so only their evenness tells them from words; that
+    takes a run of some hundred letters. Digits alone are never told from ordinary numbers.
+    """
     kinds = [_kind(c) for c in run]
-    if len({k for k in kinds if k < 3}) < 2:
+    one_kind = len({k for k in kinds if k < 3}) < 2
+    if one_kind and set(kinds) not in ({1}, {2}):
         return 1.0, 0.0
     alphabet = next(a for a in ALPHABETS if set(run) <= set(a))
     n, k = len(run), len(alphabet)
@@ -63,7 +68,8 @@ def battery(run: str) -> tuple[float, float]:
     variance = sum((x - mean) ** 2 for x in at) or 1.0
     serial = sum((x - mean) * (y - mean) for x, y in zip(at, at[1:])) / variance
     # Under random text, two-sided for the correlation and towards order for the others.
-    random = [_below(-(chi - k + 1) / spread), _below((changes - expected) / deviation), 2 * _below(-abs(serial + 1 / n) * math.sqrt(n))]
+    random = [_below(-(chi - k + 1) / spread), 2 * _below(-abs(serial + 1 / n) * math.sqrt(n))]
+    random += [] if one_kind else [_below((changes - expected) / deviation)]
     # Under ordinary writing: as even, and as many changes of kind (a Chernoff bound of the binomial tail).
     even = _below((chi - k + 1 - extra) / math.sqrt(spread**2 + 4 * max(extra, 0.0) + 1)) if extra > 0 else 1.0
     share = changes / (n - 1)
