@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import os
 import time
 
@@ -13,8 +14,9 @@ import pytest
 
 from ledgerflow.plans import replication as R
 from ledgerflow.plans import streams as S
+from ledgerflow.sources import versioned
 from ledgerflow.streaming import alerts, replicate, revenue
-from ledgerflow.streaming.sources import epochs_before, merge_epochs, read_epoch, read_epochs, stream_files, write_epoch
+from ledgerflow.streaming.sources import epochs_before, merge_epochs, read_epoch, read_epochs, stream_files, stream_table, write_epoch
 from ledgerflow.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
@@ -242,3 +244,31 @@ def test_revenue_and_replication_over_merged_batches(spark, tmp_path, monkeypatc
     columns = ["id", "total_amount", "status", "_version"]
     want = duck_rows(duck, f"SELECT {', '.join(columns)} FROM ({S.CHANGE_REPLICATION_SQL})")
     assert_same_rows(spark_rows(orders.select(*columns)), want)
+
+
+def _backlog(spark, folder, name: str, rows: list[dict]) -> str:
+    """A folder with table ``name``, one file for each row. The rows are made up."""
+    columns = [c.split()[0] for c in SCHEMAS[name].split(", ")]
+    for row in rows:
+        one = spark.createDataFrame([tuple(row.get(c) for c in columns)], SCHEMAS[name])
+        one.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_revenue_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
+    day = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+
+    def change(topic, offset, **row):
+        return {"topic": f"shop.store.{topic}", "key": json.dumps({"id": row["id"]}), "partition": 0, "offset": offset, "timestamp": day,
+                "value": json.dumps({"before": None, "after": row, "op": "c"})}
+
+    root = _backlog(spark, tmp_path, "change_log", [
+        change("orders", 0, id=1, status="paid", created_at="2025-03-01T00:00:00Z"),
+        change("products", 0, id=5, category="toys"),
+        change("order_items", 0, id=7, order_id=1, product_id=5, quantity=2, unit_price="1.50"),
+        change("order_items", 1, id=7, order_id=1, product_id=5, quantity=3, unit_price="1.50"),
+    ])
+    state = str(tmp_path / "state")
+    revenue.stream_revenue(stream_table(spark, root, "change_log"), state, str(tmp_path / "ck")).awaitTermination()
+    assert spark_rows(revenue.read_revenue(spark, state).select("category", "order_count", "total_revenue")) == [("toys", 1, 4.5)]
+    assert len(versioned.committed_versions(spark, f"{state}/revenue")) == 1
