@@ -15,7 +15,7 @@ import pytest
 from ledgerflow.plans import replication as R
 from ledgerflow.plans import streams as S
 from ledgerflow.sources import versioned
-from ledgerflow.streaming import alerts, replicate, revenue
+from ledgerflow.streaming import alerts, replicate, revenue, windows
 from ledgerflow.streaming.sources import epochs_before, merge_epochs, read_epoch, read_epochs, stream_files, stream_table, write_epoch
 from ledgerflow.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -272,3 +272,19 @@ def test_revenue_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
     revenue.stream_revenue(stream_table(spark, root, "change_log"), state, str(tmp_path / "ck")).awaitTermination()
     assert spark_rows(revenue.read_revenue(spark, state).select("category", "order_count", "total_revenue")) == [("toys", 1, 4.5)]
     assert len(versioned.committed_versions(spark, f"{state}/revenue")) == 1
+
+
+def _payments(spark, folder) -> str:
+    days = [dt.datetime(2025, 3, 1 + n, 12, tzinfo=dt.timezone.utc) for n in range(4)]
+    return _backlog(spark, folder, "transactions", [
+        {"transaction_id": f"T{n}", "account_id": "A", "amount": decimal.Decimal(600_000), "transaction_date": day, "created_at": day}
+        for n, day in enumerate(days)
+    ])
+
+
+def test_windows_take_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
+    stream = stream_table(spark, _payments(spark, tmp_path), "transactions")
+    query = windows.stream_account_windows(stream, str(tmp_path / "sink"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [4]
+    assert spark.read.parquet(str(tmp_path / "sink")).count() == 3  # the last window is still open
