@@ -288,3 +288,11 @@ def test_windows_take_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [4]
     assert spark.read.parquet(str(tmp_path / "sink")).count() == 3  # the last window is still open
+
+
+def test_alerts_take_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
+    stream = stream_table(spark, _payments(spark, tmp_path), "transactions")
+    query = alerts.stream_alerts(stream, str(tmp_path / "sink"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [4]
+    assert read_epochs(spark, f"{tmp_path}/sink/alerts", alerts.ALERT_SCHEMA).count() == 4
