@@ -1,7 +1,9 @@
 """Features of each payment from what its account did strictly before it, for models that must not see the future.
 
-An account may hold a large share of all payments. Sums over days and weeks are therefore taken in
-stretches of time, and sums over the whole past from totals by day and the payments of the same day.
+Every feature is a running sum over the moments of an account: a payment counts from its own time on, and
+stops counting when a day or a week is over. So a payment costs the same however many others lie in its
+week. The moments of an account with a large share of all payments are split by day, and each day starts
+from the sums of the days before it.
 """
 
 from __future__ import annotations
@@ -13,70 +15,79 @@ from ledgerflow.functions.timefields import MICROS_PER_DAY, MICROS_PER_HOUR
 from ledgerflow.session import work_dir
 
 DAY, WEEK = MICROS_PER_DAY, 7 * MICROS_PER_DAY
+#: What a moment adds to the payments and amounts of all time, of a day and of a week, and to the counterparties of a week.
+COUNTS = ("past_n", "count_24h", "count_7d", "counterparties_7d")
+AMOUNTS = ("past_sum", "amount_24h", "amount_7d")
 
 
-def _add_past(rows: DataFrame) -> DataFrame:
-    """Add ``past_n``, ``past_sum`` and ``past_us`` (the latest time) over all earlier payments of the account."""
-    day = F.floor(F.col("us") / DAY)
-    by_day = rows.groupBy("account_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("sum"), F.max("us").alias("us"))
-    before = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = by_day.select(
-        F.col("account_id").alias("_account"), F.col("day").alias("_day"), F.sum("n").over(before).alias("_n"),
-        F.sum("sum").over(before).alias("_sum"), F.max("us").over(before).alias("_us"),
-    )
-    today = Window.partitionBy("account_id", "day").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
-    dated = rows.withColumn("day", day).select(
-        "*", F.count(F.lit(1)).over(today).alias("n"), F.sum("amount").over(today).alias("sum"), F.max("us").over(today).alias("last")
-    )
-    zero = F.lit(0)
-    return dated.join(days, (F.col("account_id") == F.col("_account")) & (F.col("day") == F.col("_day"))).select(
-        *rows.columns,
-        (F.col("n") + F.coalesce("_n", zero)).alias("past_n"),
-        (F.coalesce("sum", zero) + F.coalesce("_sum", zero)).alias("past_sum"),
-        F.coalesce("last", "_us").alias("past_us"),
+def _with_parties(clean: DataFrame) -> DataFrame:
+    """Add when the counterparty of a payment stops counting (it is paid again, or a week is over) and whether it is new."""
+    party = F.col("counterparty_account_id")
+    # Payments without a counterparty have nothing to compare and need not meet in one task.
+    line = Window.partitionBy("account_id", party, F.when(party.isNull(), F.col("transaction_id"))).orderBy("us")
+    week_over = F.col("us") + WEEK
+    return clean.withColumn("us", F.unix_micros("transaction_date")).where("us is not null").select(
+        "transaction_id", "account_id", "amount", "us", "is_suspicious",
+        F.when(party.isNotNull(), F.least(F.lead("us").over(line), week_over)).alias("party_end"),
+        F.when(party.isNotNull(), F.col("us") == F.min("us").over(line)).alias("is_new_counterparty"),
     )
 
 
-def _add_recent(rows: DataFrame) -> DataFrame:
-    """Add counts and sums of the payments of the last day and week, and the counterparties of the last week.
+def _moment(at, **added):
+    """A time and what is added then; ``paid_us`` is the time of a payment made then."""
+    sums = [added.get(c, F.lit(0)).cast("long").alias(c) for c in COUNTS] + [added.get(c, F.lit(0)).cast("decimal(28,2)").alias(c) for c in AMOUNTS]
+    return F.struct(at.alias("at"), added.get("paid_us", F.lit(None)).cast("long").alias("paid_us"), *sums)
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """The payments, and for each the times at which it stops counting, as rows without an id."""
+    one, amount, us, end = F.lit(1), F.col("amount"), F.col("us"), F.col("party_end")
+    party, whole_week = F.when(end.isNotNull(), 1).otherwise(0), F.coalesce(end == us + WEEK, F.lit(False))
+    paid = _moment(us, paid_us=us, past_n=one, count_24h=one, count_7d=one, counterparties_7d=party, past_sum=amount, amount_24h=amount, amount_7d=amount)
+    stops = F.array(
+        _moment(us + DAY, count_24h=-one, amount_24h=-amount),
+        _moment(us + WEEK, count_7d=-one, amount_7d=-amount, counterparties_7d=F.when(whole_week, -1).otherwise(0)),
+        F.when(end.isNotNull() & ~whole_week, _moment(end, counterparties_7d=-one)),
+    )
+    return rows.withColumn("m", paid).unionByName(
+        rows.select("account_id", "busy", F.explode(stops).alias("m")).where("m is not null"), allowMissingColumns=True
+    ).select(*rows.columns, "m.*")
 
-    A counterparty counts from its payment on until it is paid again or a week is over. These
-    two moments are rows of their own, worth 1 and -1, so that a running sum counts distinct ones.
-    """
-    again = F.lead("us").over(Window.partitionBy("account_id", "counterparty_account_id").orderBy("us"))
-    paid = rows.where("counterparty_account_id is not null").select("account_id", "counterparty_account_id", "us").distinct()
-    spans = paid.select("account_id", "us", F.least(F.coalesce(again, F.col("us") + WEEK), F.col("us") + WEEK).alias("end"))
-    # What lies in the last week is in the same stretch or in the one before.
-    stretch = F.floor(F.col("us") / WEEK)
-    both = F.explode(F.array(stretch, stretch + 1)).alias("stretch")
-    moments = spans.select("account_id", both, F.explode(F.array(F.struct("us", F.lit(1).alias("party")), F.struct(F.col("end").alias("us"), F.lit(-1).alias("party")))).alias("m"))
-    own = rows.withColumn("stretch", stretch).withColumn("paid", F.col("amount"))
-    earlier = rows.select("account_id", "us", F.col("amount").alias("paid"), (stretch + 1).alias("stretch"))
-    events = own.unionByName(earlier, allowMissingColumns=True).unionByName(moments.select("account_id", "stretch", "m.*"), allowMissingColumns=True)
-    line = Window.partitionBy("account_id", "stretch").orderBy("us")
-    day, week, before = line.rangeBetween(-DAY, -1), line.rangeBetween(-WEEK, -1), line.rangeBetween(Window.unboundedPreceding, -1)
-    return events.select(
-        *rows.columns,
-        F.count("paid").over(day).alias("count_24h"), F.coalesce(F.sum("paid").over(day), F.lit(0)).alias("amount_24h"),
-        F.count("paid").over(week).alias("count_7d"), F.coalesce(F.sum("paid").over(week), F.lit(0)).alias("amount_7d"),
-        F.coalesce(F.sum("party").over(before), F.lit(0)).alias("counterparties_7d"),
-    ).where("transaction_id is not null")
 
+def payment_features(clean: DataFrame, busy: int = 200_000) -> DataFrame:
+    """One row per clean payment with the activity of its account before it (see the module).
 
-def payment_features(clean: DataFrame) -> DataFrame:
-    """One row per clean payment with the activity of its account before it (see the module)."""
+    The moments of an account with more than ``busy`` payments are split by day.
+    """
     spark = clean.sparkSession
     path = work_dir(spark, "payment_features")
-    clean.select("transaction_id", "account_id", "counterparty_account_id", "amount", F.unix_micros("transaction_date").alias("us"), "is_suspicious").write.parquet(path)
+    _with_parties(clean).write.parquet(path)
     rows = spark.read.parquet(path)
-    first = rows.where("counterparty_account_id is not null").groupBy(
-        F.col("account_id").alias("_account"), F.col("counterparty_account_id").alias("_party")
-    ).agg(F.min("us").alias("first_us"))
-    met = rows.join(first, (F.col("account_id") == F.col("_account")) & (F.col("counterparty_account_id") == F.col("_party")), "left").drop("_account", "_party")
-    return _add_recent(_add_past(met)).select(
+    # One row for every ``busy`` payments at most. Shuffled by account, the payments of a busy one would meet in one task.
+    large = F.broadcast(
+        rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy).select("account_id", F.lit(True).alias("busy"))
+    )
+    day = F.when(F.col("busy"), F.floor(F.col("at") / DAY)).otherwise(0).alias("day")
+    moments = _moments(rows.join(large, "account_id", "left")).select("*", day)
+
+    sums = [*COUNTS, *AMOUNTS]
+    by_day = _moments(rows.join(large, "account_id")).select("*", day).groupBy("account_id", "day").agg(
+        F.max("paid_us").alias("paid_us"), *[F.sum(c).alias(c) for c in sums]
+    )
+    earlier = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = by_day.select(
+        "account_id", "day", (F.col("day") * DAY - 1).alias("at"), F.max("paid_us").over(earlier).alias("paid_us"),
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("long" if c in COUNTS else "decimal(28,2)").alias(c) for c in sums],
+    )
+    before = Window.partitionBy("account_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    found = moments.unionByName(carried, allowMissingColumns=True).select(
+        "transaction_id", "account_id", "amount", "us", "is_new_counterparty", "is_suspicious", F.max("paid_us").over(before).alias("past_us"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in sums],
+    ).where("transaction_id is not null")
+    return found.select(
         "transaction_id", "account_id", "amount", "count_24h", F.col("amount_24h").cast("decimal(28,2)").alias("amount_24h"),
-        "count_7d", F.col("amount_7d").cast("decimal(28,2)").alias("amount_7d"), F.col("counterparties_7d").cast("long").alias("counterparties_7d"),
+        "count_7d", F.col("amount_7d").cast("decimal(28,2)").alias("amount_7d"), "counterparties_7d",
         ((F.col("us") - F.col("past_us")) / MICROS_PER_HOUR).alias("hours_since_last"),
         F.when(F.col("past_n") > 0, F.col("amount").cast("double") * F.col("past_n") / F.col("past_sum").cast("double")).alias("amount_ratio"),
-        (F.col("us") == F.col("first_us")).alias("is_new_counterparty"), "is_suspicious",
+        "is_new_counterparty", "is_suspicious",
     )
