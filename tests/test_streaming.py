@@ -296,3 +296,22 @@ def test_alerts_take_a_backlog_of_small_files_in_one_batch(spark, tmp_path):
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [4]
     assert read_epochs(spark, f"{tmp_path}/sink/alerts", alerts.ALERT_SCHEMA).count() == 4
+
+
+def test_windows_close_once_across_restarts_and_keep_state_per_payment_and_pair_only(spark, tmp_path):
+    # Made-up payments: an hour's redelivery, a missing counterparty and a second batch that closes the first day.
+    batches = [
+        [("T1", "A", "X", 1, "2025-01-01 01:00"), ("T1", "A", "X", 1, "2025-01-01 01:00"), ("T2", "A", "Y", 2, "2025-01-01 02:00"),
+         ("T3", "A", None, 4, "2025-01-01 03:00"), ("T4", "B", "X", 8, "2025-01-02 12:00")],
+        [("T5", "A", "X", 16, "2025-01-01 05:00"), ("T6", "B", "Y", 32, "2025-01-03 12:00")],
+    ]
+    for i, rows in enumerate(batches):
+        made = spark.createDataFrame(rows, "transaction_id string, account_id string, counterparty_account_id string, amount int, t string")
+        made.selectExpr("transaction_id", "account_id", "counterparty_account_id", "cast(amount as decimal(18,2)) amount",
+                        "cast(t as timestamp) transaction_date").coalesce(1).write.mode("append").parquet(str(tmp_path / "transactions.parquet"))
+        query = windows.stream_account_windows(stream_table(spark, str(tmp_path), "transactions"), str(tmp_path / "sink"), str(tmp_path / "ck"))
+        query.awaitTermination()
+        assert len(query.lastProgress["stateOperators"]) == 2
+    found = read_epochs(spark, str(tmp_path / "sink"), windows.WINDOW_SCHEMA)
+    rows = found.selectExpr("account_id", "day(window_start)", "window_tx_count", "int(window_total_amount)", "window_counterparty_count")
+    assert sorted(map(tuple, rows.collect())) == [("A", 1, 3, 7, 2), ("B", 2, 1, 8, 1)]
