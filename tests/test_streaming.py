@@ -16,7 +16,9 @@ from ledgerflow.plans import replication as R
 from ledgerflow.plans import streams as S
 from ledgerflow.sources import versioned
 from ledgerflow.streaming import alerts, replicate, revenue, windows
-from ledgerflow.streaming.sources import epochs_before, merge_epochs, read_epoch, read_epochs, stream_files, stream_table, write_epoch
+from ledgerflow.streaming.sources import (
+    DISK_STATE, epochs_before, merge_epochs, read_epoch, read_epochs, stream_files, stream_table, write_epoch,
+)
 from ledgerflow.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from pyspark.sql import functions as F
@@ -315,3 +317,11 @@ def test_windows_close_once_across_restarts_and_keep_state_per_payment_and_pair_
     found = read_epochs(spark, str(tmp_path / "sink"), windows.WINDOW_SCHEMA)
     rows = found.selectExpr("account_id", "day(window_start)", "window_tx_count", "int(window_total_amount)", "window_counterparty_count")
     assert sorted(map(tuple, rows.collect())) == [("A", 1, 3, 7, 2), ("B", 2, 1, 8, 1)]
+
+
+def test_alert_state_is_saved_as_changes(spark, tmp_path):
+    stream = stream_table(spark, _payments(spark, tmp_path), "transactions")
+    settings = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    alerts.stream_alerts(stream, str(tmp_path / "sink"), str(tmp_path / "ck")).awaitTermination()
+    assert list((tmp_path / "ck" / "state").rglob("*.changelog"))
+    assert {name: spark.conf.get(name, None) for name in DISK_STATE} == settings
