@@ -151,6 +151,21 @@ def _rotate(arr: str, pos: F.Column, n: F.Column) -> F.Column:
     return F.concat(F.slice(F.col(arr), pos, n - pos + F.lit(1)), F.slice(F.col(arr), F.lit(1), pos - F.lit(1)))
 
 
+def heaviest_walks(pairs: DataFrame, hops: int) -> DataFrame:
+    """Per sending account the highest total of a walk of at most 1, 2, .. ``hops`` transfers that starts there.
+
+    ``pairs`` holds the largest ``amount`` per ``src`` and ``dst``. A walk is a first transfer and the
+    best shorter walk from its receiver, so every length takes one join and one aggregation.
+    """
+    walks = pairs.groupBy(F.col("src").alias("account")).agg(F.array(F.max("amount")).alias("heaviest"))
+    for known in range(1, hops):
+        onward = [F.max(F.col("amount") + F.coalesce(F.col("heaviest")[i], F.lit(0.0))) for i in range(known)]
+        walks = pairs.join(walks, pairs.dst == walks.account, "left").groupBy(F.col("src").alias("account")).agg(
+            F.array(F.max("amount"), *onward).alias("heaviest")
+        )
+    return walks
+
+
 def find_cycles(
     spark: SparkSession,
     edges: DataFrame,
@@ -168,26 +183,27 @@ def find_cycles(
 
     Exact branch and bound. Every cycle is grown once, from its largest transfer (by amount, then
     smallest id), so all later transfers are smaller than the first. A lower bound ``L`` on the
-    k-th best total comes from the cycles among the heaviest transfers (doubling their number
-    until ``k`` cycles are found; counts per range of amounts tell where they begin); a path is
-    dropped when its remaining transfers, each at most its first and the next one at most the
-    largest amount leaving its current account, cannot reach ``L``, and ``L`` rises as cycles are found. Cycles are written starting at their smallest
-    transaction id; ties rank by the id sequence.
+    k-th best total comes from the cycles among the heaviest transfers (a hundredth of all, at least
+    ``seed_edges``, doubled until ``k`` cycles are found; counts per range of amounts tell where they
+    begin). A path is dropped when no remaining transfers, each at most its first, can reach ``L``:
+    ``heaviest_walks`` tells how much can follow from its current account. ``L`` rises as cycles are
+    found. Cycles are written starting at their smallest transaction id; ties rank by the id sequence.
     """
     e = edges.where(F.col("amount") > F.lit(min_amount)).select(
         F.col("transaction_id").alias("id"), "src", "dst", F.col("amount").alias("amount")
     )
-    maxout = e.groupBy(F.col("src").alias("_v")).agg(F.max("amount").cast("double").alias("dst_maxout"))
-    e = e.join(maxout, e.dst == maxout._v, "left").drop("_v").withColumn(
-        "dst_maxout", F.coalesce(F.col("dst_maxout"), F.lit(0.0))
-    )
     base = work_dir(spark, "find_cycles")
-    e = _materialize(spark, e, f"{base}/edges")
+    e = _materialize(spark, e, f"{base}/transfers")
+    pairs = e.groupBy("src", "dst").agg(F.max("amount").cast("double").alias("amount")).repartition("dst").persist()
+    walks = heaviest_walks(pairs, max(1, max_hops - 1)).select(F.col("account").alias("dst"), F.col("heaviest").alias("dst_heaviest"))
+    # No cycle enters an account that sends nothing.
+    e = _materialize(spark, e.join(walks, "dst"), f"{base}/edges")
+    pairs.unpersist()
     # Ranges of amounts that differ by a twentieth; their counts are a few hundred rows at most.
     size = F.floor(F.log("amount") * 20).cast("int")
     sizes = sorted(map(tuple, e.groupBy(size).agg(F.count(F.lit(1))).collect()), reverse=True)
     total_edges = sum(n for _, n in sizes)
-    bound, m = 0.0, seed_edges
+    bound, m = 0.0, max(seed_edges, total_edges // 100)
     while True:
         held, least = 0, None
         for least, n in sizes:
@@ -240,8 +256,7 @@ def _cycle_search(
     closed paths and the paths to grow further are filters over that written level. The last
     level only joins edges that close the loop.
     """
-    amt = F.col("amount").cast("double")
-    paths = e.where(amt * F.lit(max_hops) >= F.lit(bound)).select(
+    paths = e.select(
         F.col("src").alias("origin"),
         F.col("dst").alias("cur"),
         F.col("amount").alias("start_amount"),
@@ -250,15 +265,20 @@ def _cycle_search(
         F.array(F.col("id")).alias("ids"),
         F.array(F.col("src")).alias("srcs"),
         F.array(F.col("amount")).alias("amts"),
-        F.col("dst_maxout").alias("cur_maxout"),
+        F.col("dst_heaviest").alias("cur_heaviest"),
     )
-    nxt = e.select(F.col("id").alias("e_id"), F.col("src").alias("e_src"), F.col("dst").alias("e_dst"),
-                   F.col("amount").alias("e_amount"), F.col("dst_maxout").alias("e_dst_maxout"))
-    closed_parts, best = [], []
 
     def reach(remaining: int):
+        # Sums of doubles may come out a little low; a cent makes up for it.
         start = F.col("start_amount").cast("double")
-        return F.col("total").cast("double") + F.least(start, F.col("cur_maxout")) + F.lit(remaining - 1) * start
+        onward = F.least(F.col("cur_heaviest")[remaining - 1], F.least(start, F.col("cur_heaviest")[0]) + F.lit(remaining - 1) * start)
+        return F.col("total").cast("double") + onward + F.lit(0.01)
+
+    if max_hops > 1:
+        paths = paths.where(reach(max_hops - 1) >= F.lit(bound))
+    nxt = e.select(F.col("id").alias("e_id"), F.col("src").alias("e_src"), F.col("dst").alias("e_dst"),
+                   F.col("amount").alias("e_amount"), F.col("dst_heaviest").alias("e_dst_heaviest"))
+    closed_parts, best = [], []
 
     for hops in range(2, max_hops + 1):
         smaller = (F.col("e_amount") < F.col("start_amount")) | (
@@ -279,12 +299,16 @@ def _cycle_search(
                 F.concat(F.col("ids"), F.array(F.col("e_id"))).alias("ids"),
                 F.concat(F.col("srcs"), F.array(F.col("e_src"))).alias("srcs"),
                 F.concat(F.col("amts"), F.array(F.col("e_amount"))).alias("amts"),
-                F.col("e_dst_maxout").alias("cur_maxout"),
+                F.col("e_dst_heaviest").alias("cur_heaviest"),
             )
         )
+        # A path is written if it is a cycle, or can still become one, that reaches the bound.
+        complete = (F.col("cur") == F.col("origin")) & (F.col("total").cast("double") >= F.lit(bound))
+        if hops < max_hops:
+            grown = grown.where(complete | (reach(max_hops - hops) >= F.lit(bound)))
         grown = _materialize(spark, grown, f"{base}/grown{hops}")
         if hops >= min_hops:
-            closed = grown.where((F.col("cur") == F.col("origin")) & (F.col("total").cast("double") >= F.lit(bound)))
+            closed = grown.where(complete)
             closed_parts.append(
                 closed.select("ids", "srcs", "amts", F.lit(hops).alias("hops"), F.col("total").alias("total_amount"))
             )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import itertools
 
 import numpy as np
@@ -149,3 +150,20 @@ def test_vertices_from_edges_equal_vertices(spark, sf01, duck_sf01):
 
     got = G.vertices_from_edges(GP._edges(spark, sf01), read_table(spark, sf01, "accounts"), read_table(spark, sf01, "customers"))
     assert_same_rows(spark_rows(got), duck_rows(duck_sf01, GP.GRAPH_VERTICES_SQL))
+
+
+def test_heaviest_walks(spark):
+    # Made-up pairs: a walk may end early, return to an account and lead to one that sends nothing.
+    pairs = spark.createDataFrame([("a", "b", 5.0), ("a", "end", 9.0), ("b", "a", 2.0), ("b", "c", 1.0), ("c", "a", 4.0)],
+                                  "src string, dst string, amount double")
+    found = {r["account"]: r["heaviest"] for r in G.heaviest_walks(pairs, 3).collect()}
+    assert found == {"a": [9.0, 9.0, 16.0], "b": [2.0, 11.0, 14.0], "c": [4.0, 13.0, 13.0]}
+
+
+def test_cycle_search_drops_paths_that_cannot_reach_the_bound(spark, tmp_path):
+    # Made-up transfers: a heavy one leads to a hub with many small ones, none of which can lift a cycle to the bound.
+    rows = [("heavy", ("s", "hub", 900))] + [(f"out{i}", ("hub", f"x{i}", 1)) for i in range(50)] + [(f"back{i}", (f"x{i}", "s", 1)) for i in range(50)]
+    edges = _edges_df(spark, [(i, (s, d, decimal.Decimal(a))) for i, (s, d, a) in rows]).withColumnRenamed("transaction_id", "id")
+    walks = G.heaviest_walks(edges.selectExpr("src", "dst", "double(amount) amount"), 5).selectExpr("account as dst", "heaviest as dst_heaviest")
+    G._cycle_search(spark, edges.join(walks, "dst"), str(tmp_path), 3, 6, 1, 2000.0)
+    assert spark.read.parquet(str(tmp_path / "grown2")).count() == 0
