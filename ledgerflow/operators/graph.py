@@ -8,7 +8,7 @@ are keyed by account and day, so one very busy account is spread over many tasks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.timefields import MICROS_PER_DAY, MICROS_PER_HOUR
@@ -134,8 +134,6 @@ def pagerank(
 
 def top_by(df: DataFrame, score: str, key: str, k: int) -> DataFrame:
     """The ``k`` rows with the highest ``score`` (ties by ``key``), numbered 1..k."""
-    from pyspark.sql import Window
-
     top = df.orderBy(F.col(score).desc(), F.col(key).asc()).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.col(score).desc(), F.col(key).asc())).cast("int").alias("rank"), "*"
@@ -239,8 +237,6 @@ def find_cycles(
         )
     rotated = rotated.withColumn("accounts", F.concat(F.col("srcs"), F.array(F.col("srcs")[0])))
     top_k = rotated.orderBy(F.col("total_amount").desc(), F.col("transaction_ids").asc()).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("total_amount").desc(), F.col("transaction_ids").asc())
     return top_k.select(
         F.row_number().over(w).cast("int").alias("rank"), "accounts", "transaction_ids", "amounts", "hops", "total_amount"
@@ -332,22 +328,24 @@ def _cycle_search(
     return found, best
 
 
-def _timed_step(paths: DataFrame, e: DataFrame, horizon_us: int) -> DataFrame:
-    """Extend paths by an edge leaving ``cur`` strictly after ``last_us`` and within the horizon.
+def _on_next_days(paths: DataFrame, until: F.Column) -> DataFrame:
+    """Paths copied to each UTC day (``_day``) from their last edge to ``until``, on which they may go on."""
+    first_day = F.floor(F.col("last_us") / F.lit(MICROS_PER_DAY))
+    return paths.withColumn("_day", F.explode(F.sequence(first_day, F.greatest(first_day, F.floor(until / F.lit(MICROS_PER_DAY))))))
+
+
+def _timed_step(paths: DataFrame, e: DataFrame, until: F.Column) -> DataFrame:
+    """Extend paths by an edge leaving ``cur`` strictly after ``last_us`` and at ``until`` at the latest.
 
-    Paths are copied to each UTC day their next edge may fall on and joined on (account, day).
+    Paths and edges are joined on (account, day).
     """
-    first_day = F.floor(F.col("last_us") / F.lit(MICROS_PER_DAY))
-    last_day = F.floor((F.col("start_us") + F.lit(horizon_us)) / F.lit(MICROS_PER_DAY))
-    spread = paths.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+    spread = _on_next_days(paths, until)
     cand = e.select(
         F.col("transaction_id").alias("e_id"), F.col("src").alias("e_src"), F.col("dst").alias("e_dst"),
         F.col("amount").alias("e_amount"), F.col("us").alias("e_us"), F.col("day").alias("_day"),
     )
     joined = spread.join(cand, (spread.cur == cand.e_src) & (spread._day == cand._day))
-    return joined.where(
-        (F.col("e_us") > F.col("last_us")) & (F.col("e_us") <= F.col("start_us") + F.lit(horizon_us))
-    ).drop("_day")
+    return joined.where((F.col("e_us") > F.col("last_us")) & (F.col("e_us") <= until)).drop("_day")
 
 
 def _time_edges(edges: DataFrame, min_amount=None) -> DataFrame:
@@ -359,34 +357,105 @@ def _time_edges(edges: DataFrame, min_amount=None) -> DataFrame:
     )
 
 
+def _cycle_edges(spark: SparkSession, edges: DataFrame, horizon: int, base: str, rounds: int = 3) -> DataFrame:
+    """The edges that may be part of a timed cycle, and whether as its ``first``, an ``inner`` or its ``last`` transfer.
+
+    Money can only pass through an account that receives it and sends it on within the horizon. Most
+    accounts rarely do, so few edges stay, also of an account that pays very many others. Every round
+    looks at the edges that the one before has left. ``until`` is the latest time at which the source
+    of a first transfer may have its money back.
+
+    The times at which an account sends and receives are kept as extremes per span of the horizon's
+    length: what lies within the horizon after a time is in the rest of its span or at the start of the next.
+    """
+    us = F.col("us")
+    e = _time_edges(edges).withColumn("span", F.floor(us / F.lit(horizon))).select(
+        "*", F.lit(True).alias("first"), F.lit(True).alias("inner"), F.lit(True).alias("last"), (us + F.lit(horizon)).alias("until")
+    ).drop("transaction_date")
+    e = _materialize(spark, e, f"{base}/edges")
+    columns = e.columns
+    uses = {"starts": F.col("first"), "sends": F.col("inner") | F.col("last"), "gets": F.col("first") | F.col("inner"), "ends": F.col("last")}
+    near = Window.partitionBy("account").orderBy("span")
+    for n in range(rounds):
+        sides = [
+            e.select(F.col(side).alias("account"), "span", *[F.when(use, us).alias(name) if name in names else F.lit(None).cast("long").alias(name) for name, use in uses.items()])
+            for side, names in (("src", ("starts", "sends")), ("dst", ("gets", "ends")))
+        ]
+        spans = sides[0].union(sides[1]).groupBy("account", "span").agg(
+            *[f(name).alias(f"{name}_{f.__name__}") for name in uses for f in (F.min, F.max)]
+        )
+        before, after = near.rangeBetween(-1, -1), near.rangeBetween(1, 1)
+        # An account's neighbouring spans may hold edges when its own has none on that side; its own edge is there in any case.
+        spans = spans.select(
+            "account", "span", "starts_min", F.max("starts_max").over(before).alias("starts_before"),
+            "gets_min", F.max("gets_max").over(before).alias("gets_before"),
+            "sends_max", F.min("sends_min").over(after).alias("sends_after"),
+            "ends_max", F.min("ends_min").over(after).alias("ends_after"), F.max("ends_max").over(after).alias("ends_latest"),
+        )
+        source = spans.select(F.col("account").alias("src"), "span", "gets_min", "gets_before", "ends_max", "ends_after", "ends_latest")
+        target = spans.select(F.col("account").alias("dst"), "span", "starts_min", "starts_before", "sends_max", "sends_after")
+
+        def earlier(name: str) -> F.Column:
+            return F.coalesce(F.col(f"{name}_min") < us, F.lit(False)) | F.coalesce(F.col(f"{name}_before") >= us - F.lit(horizon), F.lit(False))
+
+        def later(name: str) -> F.Column:
+            return F.coalesce(F.col(f"{name}_max") > us, F.lit(False)) | F.coalesce(F.col(f"{name}_after") <= us + F.lit(horizon), F.lit(False))
+
+        back = F.when(F.col("ends_after") <= us + F.lit(horizon), F.least("ends_latest", us + F.lit(horizon))).otherwise(F.col("ends_max"))
+        left = e.drop("until").join(source, ["src", "span"]).join(target, ["dst", "span"]).withColumns({
+            "first": F.col("first") & later("ends") & later("sends"),
+            "inner": F.col("inner") & earlier("gets") & later("sends"),
+            "last": F.col("last") & earlier("gets") & earlier("starts"),
+            "until": back,
+        })
+        e = _materialize(spark, left.where("first or inner or last").select(*columns), f"{base}/edges{n + 1}")
+    return e
+
+
 def timed_cycles(spark: SparkSession, edges: DataFrame, min_hops: int = 3, max_hops: int = 6, hours: float = 48):
     """Cycles of ``min_hops``..``max_hops`` transfers in strictly increasing time, closed within
     ``hours`` of the first. Accounts may repeat. Listed from the earliest transfer.
 
     A cycle is a first half that leads from its start to some account and a second half that leads
-    back. So only paths of half the length are written, and most open paths never arise.
+    back. So only paths of half the length are written, and most open paths never arise. Both are
+    made of edges that can take that place in a cycle (see ``_cycle_edges``).
     """
     horizon = int(hours * MICROS_PER_HOUR)
     base = work_dir(spark, "timed_cycles")
-    e = _materialize(spark, _time_edges(edges), f"{base}/edges")
-    halves = {1: e.select(
-        F.col("src").alias("origin"), F.col("dst").alias("cur"), F.col("us").alias("start_us"),
-        F.col("us").alias("last_us"), F.col("amount").cast("decimal(28,2)").alias("total"),
-        F.array("transaction_id").alias("ids"), F.array("src").alias("srcs"),
-    )}
-    for hops in range(2, (max_hops + 1) // 2 + 1):
-        step = _timed_step(halves[hops - 1], e, horizon).select(
-            "origin", F.col("e_dst").alias("cur"), "start_us", F.col("e_us").alias("last_us"),
+    e = _cycle_edges(spark, edges, horizon, base)
+    inner, last = e.where("inner"), e.where("last")
+
+    def paths(edges: DataFrame) -> DataFrame:
+        return edges.select(
+            F.col("src").alias("origin"), F.col("dst").alias("cur"), F.col("us").alias("start_us"), F.col("us").alias("last_us"), "until",
+            F.col("amount").cast("decimal(28,2)").alias("total"), F.array("transaction_id").alias("ids"), F.array("src").alias("srcs"),
+        )
+
+    def onward(paths: DataFrame, edges: DataFrame, until: F.Column) -> DataFrame:
+        return _timed_step(paths, edges, until).select(
+            "origin", F.col("e_dst").alias("cur"), "start_us", F.col("e_us").alias("last_us"), "until",
             (F.col("total") + F.col("e_amount")).cast("decimal(28,2)").alias("total"),
             F.concat("ids", F.array("e_id")).alias("ids"), F.concat("srcs", F.array("e_src")).alias("srcs"),
         )
-        halves[hops] = _materialize(spark, step, f"{base}/half{hops}")
+
+    # ``open`` are the beginnings of second halves, which still lack their last transfer.
+    firsts, open_, backs = {1: paths(e.where("first"))}, paths(inner), {1: paths(last)}
+    in_horizon = F.col("start_us") + F.lit(horizon)
+    for hops in range(2, (max_hops + 1) // 2 + 1):
+        firsts[hops] = _materialize(spark, onward(firsts[hops - 1], inner, F.col("until")), f"{base}/first{hops}")
+        if hops <= max_hops // 2:
+            backs[hops] = _materialize(spark, onward(open_, last, in_horizon), f"{base}/back{hops}")
+        if hops < max_hops // 2:
+            open_ = _materialize(spark, onward(open_, inner, in_horizon), f"{base}/open{hops}")
     found = []
     for hops in range(min_hops, max_hops + 1):
-        first = halves[(hops + 1) // 2]
-        back = halves[hops // 2].select(*[F.col(c).alias(f"back_{c}") for c in first.columns])
+        # Two busy accounts have many paths between them, but few on one day.
+        first = _on_next_days(firsts[(hops + 1) // 2], F.col("until"))
+        back = backs[hops // 2].withColumn("_day", F.floor(F.col("start_us") / F.lit(MICROS_PER_DAY)))
+        back = back.select(*[F.col(c).alias(f"back_{c}") for c in first.columns])
         in_time = (F.col("back_start_us") > F.col("last_us")) & (F.col("back_last_us") <= F.col("start_us") + F.lit(horizon))
-        closed = first.join(back, (F.col("cur") == F.col("back_origin")) & (F.col("origin") == F.col("back_cur")) & in_time)
+        meet = (F.col("cur") == F.col("back_origin")) & (F.col("origin") == F.col("back_cur")) & (F.col("_day") == F.col("back__day"))
+        closed = first.join(back, meet & in_time)
         found.append(closed.select(
             F.concat("ids", "back_ids").alias("transaction_ids"),
             F.concat("srcs", "back_srcs", F.array("origin")).alias("accounts"),
@@ -414,7 +483,7 @@ def layering_chains(spark: SparkSession, edges: DataFrame, hops: int = 4, hours:
         F.array("src", "dst").alias("seen"),
     )
     for h in range(2, hops + 1):
-        paths = _timed_step(paths, e, horizon).where(~F.array_contains(F.col("seen"), F.col("e_dst"))).select(
+        paths = _timed_step(paths, e, F.col("start_us") + F.lit(horizon)).where(~F.array_contains(F.col("seen"), F.col("e_dst"))).select(
             "origin", F.col("e_dst").alias("cur"), "start_us", F.col("e_us").alias("last_us"), "first_amount",
             F.concat("seen", F.array("e_dst")).alias("seen"),
         )

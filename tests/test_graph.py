@@ -167,3 +167,24 @@ def test_cycle_search_drops_paths_that_cannot_reach_the_bound(spark, tmp_path):
     walks = G.heaviest_walks(edges.selectExpr("src", "dst", "double(amount) amount"), 5).selectExpr("account as dst", "heaviest as dst_heaviest")
     G._cycle_search(spark, edges.join(walks, "dst"), str(tmp_path), 3, 6, 1, 2000.0)
     assert spark.read.parquet(str(tmp_path / "grown2")).count() == 0
+
+
+def test_timed_cycles_write_no_paths_that_cannot_close(spark, monkeypatch):
+    """A busy account that 200 accounts pay and that pays 200 others has 40,000 paths through it, but one loop."""
+    rows = [(f"in{i}", f"a{i}", "hub", i) for i in range(200)] + [(f"out{i}", "hub", f"b{i}", 1000 + i) for i in range(200)]
+    rows += [("back", "b7", "a5", 2000), ("late", "b8", "a6", 60 * 60 * 24 * 3)]
+    edges = spark.createDataFrame(rows, "transaction_id string, src string, dst string, second long").selectExpr(
+        "transaction_id", "src", "dst", "cast(10 as decimal(18,2)) as amount", "timestamp_seconds(1750000000 + second) as transaction_date"
+    )
+    written = []
+    write = G._materialize
+
+    def counted(*args):
+        df = write(*args)
+        written.append(df.count())
+        return df
+
+    monkeypatch.setattr(G, "_materialize", counted)
+    found = G.timed_cycles(spark, edges).collect()
+    assert [(r["transaction_ids"], r["accounts"]) for r in found] == [(["in5", "out7", "back"], ["a5", "hub", "b7", "a5"])]
+    assert max(written) <= len(rows)
