@@ -273,18 +273,23 @@ def suspicious_classifier(spark: SparkSession, root: str, test_share: float = 0.
     return pred
 
 
-def active_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Every active catalogue rule run with its stored parameters, each alert with the rule's weight."""
+def _catalogue_alerts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The alerts of every active catalogue rule, and the clean payments that they come from, which are written once."""
     from ledgerflow.operators.rules import apply_rule_table
 
-    clean = clean_set(spark, root)
     out = work_dir(spark, "active_rule_alerts")
-    clean.write.parquet(f"{out}/clean")
+    clean_set(spark, root).write.parquet(f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
-    return apply_rule_table(
+    alerts = apply_rule_table(
         spark, clean, read_table(spark, root, "aml_rules"), read_table(spark, root, "accounts"),
         read_table(spark, root, "customers"),
     )
+    return alerts, clean
+
+
+def active_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every active catalogue rule run with its stored parameters, each alert with the rule's weight."""
+    return _catalogue_alerts(spark, root)[0]
 
 
 def score_distribution_job(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +317,8 @@ UNION ALL SELECT 'alert_level', alert_level, NULL, NULL, count(*) FROM h GROUP B
 
 def rule_tuning_job(spark: SparkSession, root: str) -> DataFrame:
     """Alerts of each active catalogue rule against the labelled accounts of its scenario."""
-    return rule_tuning(active_rule_alerts(spark, root), read_table(spark, root, "aml_rules"), clean_set(spark, root))
+    alerts, clean = _catalogue_alerts(spark, root)
+    return rule_tuning(alerts, read_table(spark, root, "aml_rules"), clean)
 
 
 def payment_features_job(spark: SparkSession, root: str) -> DataFrame:

@@ -191,3 +191,11 @@ def test_an_active_rule_without_a_detector_is_named(spark, sf001):
     t = Tables(spark, sf001)
     with pytest.raises(ValueError, match="DORMANT_REACTIVATION"):
         apply_rule_table(spark, clean_set(spark, sf001), t.aml_rules.withColumn("is_active", F.lit(True)), t.accounts, t.customers)
+
+
+def test_rule_tuning_cleans_the_payments_once(spark, sf001, monkeypatch):
+    cleaned = []
+    clean_set = detection.clean_set
+    monkeypatch.setattr(detection, "clean_set", lambda *args: cleaned.append(args) or clean_set(*args))
+    assert detection.rule_tuning_job(spark, sf001).count() == 8
+    assert len(cleaned) == 1
