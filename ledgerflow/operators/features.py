@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import predicates as P
 from ledgerflow.functions.timefields import utc_date
+from ledgerflow.operators.prepare import with_distinct_counts
 
 FEATURE_COLUMNS = [
     "tx_count",
@@ -81,8 +82,9 @@ def account_features(tx: DataFrame, accounts: DataFrame, customers: DataFrame) -
         F.stddev_samp("amount").alias("stddev_amount"),
         F.count_if(F.col("is_cross_border")).alias("cross_border_count"),
         F.count_if(P.is_night("transaction_date")).alias("night_tx_count"),
-        F.count_distinct("counterparty_account_id").alias("counterparty_count"),
-        F.count_distinct(utc_date("transaction_date")).alias("active_days"),
+    )
+    per_account = with_distinct_counts(
+        per_account, tx, "account_id", {"counterparty_count": F.col("counterparty_account_id"), "active_days": utc_date("transaction_date")}
     )
     owned = account_owners(accounts, customers, ()).select("account_id")
     feats = per_account.join(owned, "account_id")

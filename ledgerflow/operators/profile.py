@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerflow.functions import predicates as P
 from ledgerflow.functions.timefields import utc_date, utc_hour
+from ledgerflow.operators.prepare import with_distinct_counts
 
 
 def account_stats(clean: DataFrame, countries=P.HIGH_RISK_COUNTRIES) -> DataFrame:
@@ -25,13 +26,16 @@ def account_stats(clean: DataFrame, countries=P.HIGH_RISK_COUNTRIES) -> DataFram
         F.stddev_samp("amount").alias("stddev_amount"),
         F.count_if(F.col("is_cross_border")).alias("cross_border_count"),
         F.count_if(P.is_night("transaction_date")).alias("night_tx_count"),
-        F.count_distinct("counterparty_account_id").alias("counterparty_diversity"),
-        F.count_distinct(utc_date("transaction_date")).alias("active_days"),
         F.count_if(P.is_near_threshold("amount")).alias("structuring_candidates"),
         F.count_if(P.is_high_risk_destination("country_destination", countries)).alias("high_risk_country_count"),
     )
+    stats = with_distinct_counts(
+        stats, clean, "account_id", {"counterparty_diversity": F.col("counterparty_account_id"), "active_days": utc_date("transaction_date")}
+    )
+    front = stats.columns[: stats.columns.index("structuring_candidates")]
     return (
-        stats.withColumn("cross_border_ratio", F.col("cross_border_count") / F.col("tx_count"))
+        stats.select(*front, "counterparty_diversity", "active_days", "structuring_candidates", "high_risk_country_count")
+        .withColumn("cross_border_ratio", F.col("cross_border_count") / F.col("tx_count"))
         .withColumn("night_tx_ratio", F.col("night_tx_count") / F.col("tx_count"))
         .withColumn("avg_daily_tx", F.try_divide(F.col("tx_count"), F.col("active_days")).cast("double"))
     )

@@ -45,3 +45,17 @@ def test_describe_columns_matches_single_column(spark, sf01):
     both = profile.describe_columns(spark, clean, ["amount"]).collect()[0]
     one = M.describe_amounts(spark, sf01).collect()[0]
     assert both["n"] == one["n"] and abs(both["p50"] - one["p50"]) < 1e-9
+
+
+def test_account_stats_count_distinct_values_apart_from_the_totals(spark):
+    from ledgerflow.operators.profile import account_stats
+
+    rows = [("a", "x", "2025-01-01 10:00:00"), ("a", "x", "2025-01-01 11:00:00"), ("a", "y", "2025-01-02 10:00:00"), ("a", None, None),
+            ("b", None, None), (None, "x", "2025-01-01 10:00:00")]
+    tx = spark.createDataFrame(rows, "account_id string, counterparty_account_id string, at string").selectExpr(
+        "*", "cast(at as timestamp) as transaction_date", "cast(1 as decimal(18,2)) as amount", "true as is_cross_border", "'VG' as country_destination")
+    stats = account_stats(tx)
+    found = {r.account_id: (r.tx_count, r.counterparty_diversity, r.active_days, r.avg_daily_tx) for r in stats.collect()}
+    assert found == {"a": (4, 2, 2, 2.0), "b": (1, 0, 0, None), None: (1, 1, 1, 1.0)}
+    # No row is copied together with the buffers of all other aggregates.
+    assert "Expand" not in stats._jdf.queryExecution().executedPlan().toString()
