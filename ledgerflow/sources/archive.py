@@ -30,6 +30,8 @@ def archive_raw(batch: DataFrame, root: str, delivery: int | str, received_at: s
         .withColumn("batch", F.col(batch_col))
         .withColumn("delivery", F.lit(delivery))
         .withColumn("attempt", F.lit(attempt))
+        # The rows of a feed batch come together, so that it has one file and not one from every task.
+        .hint("rebalance", "day", "batch")
         .write.mode("append")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")

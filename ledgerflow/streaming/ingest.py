@@ -36,6 +36,7 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
         spark = batch.sparkSession
         start = dt.datetime.now(dt.timezone.utc)
         batch = batch.persist()
+        chosen = None
         try:
             merge_epochs(spark, f"{out_root}/inserted", epoch, INSERTED_SCHEMA, lambda rows: rows.sort("transaction_id"))
             archive_raw(batch.select("batch_no", "received_at", "payload"), f"{out_root}/raw", epoch)
@@ -43,8 +44,8 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
             fields = [c.split()[0] for c in INSERTED_SCHEMA.split(", ")]
             chosen = parsed.groupBy("transaction_id").agg(
                 F.min_by(F.struct(*[c for c in fields if c != "transaction_id"]), F.struct("batch_no", "payload")).alias("_r")
-            ).select("transaction_id", "_r.*")
-            ids = chosen.select("transaction_id").distinct()
+            ).select("transaction_id", "_r.*").persist()
+            ids = chosen.select("transaction_id")
             earlier = epochs_before(spark, f"{out_root}/inserted", epoch, INSERTED_SCHEMA).select("transaction_id")
             known = keys_present(target, "transaction_id", ids).unionByName(
                 keys_present(earlier, "transaction_id", ids)
@@ -84,6 +85,8 @@ def feed_ingest(stream: DataFrame, target: DataFrame, out_root: str, checkpoint:
             failed.select(*[c.split()[0] for c in LOAD_LOG_SCHEMA.split(", ")]).write.mode("append").parquet(f"{out_root}/failed_loads")
             raise
         finally:
+            if chosen is not None:
+                chosen.unpersist()
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

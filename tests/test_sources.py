@@ -73,3 +73,14 @@ def test_cache_entries_expire(spark, sf01):
     assert late.count() == 0
     now = sinks.export_cache(log, dt.datetime(2025, 6, 30, 12, tzinfo=dt.timezone.utc), 24)
     assert now.where(F.col("cache_key").startswith("cdc:")).count() == now.count()
+
+
+def test_a_feed_batch_is_archived_in_one_file(spark, tmp_path):
+    import datetime as dt
+
+    at = dt.datetime(2025, 1, 1, 12)
+    feed = spark.createDataFrame([(i % 5, at, f"{i}") for i in range(400)], "batch_no long, received_at timestamp, payload string").repartition(8)
+    archive.archive_raw(feed, str(tmp_path / "raw"), 1)
+    files = [p.parts for p in (tmp_path / "raw").rglob("*.json")]
+    assert len(files) == 5
+    assert archive.read_raw(spark, str(tmp_path / "raw"), "batch_no bigint, received_at timestamp, payload string").count() == 400
