@@ -179,8 +179,18 @@ def hash_fraction(col: str, seed: int = 7):
     return F.xxhash64(F.lit(seed), F.col(col)).cast("double") / F.lit(2.0**64) + F.lit(0.5)
 
 
-def train_classifier(train: DataFrame, numeric_cols, categorical_cols, label: str = "label", seed: int = 42):
-    """A boosted-tree pipeline: index categories, assemble a vector and fit ``GBTClassifier``."""
+def spread_rows(rows: DataFrame, count: int, key: str, most: int = 250_000) -> DataFrame:
+    """``rows`` in partitions of about ``most`` rows; left as they are when ``count`` rows already have as many partitions."""
+    parts = math.ceil(count / most)
+    return rows.repartition(parts, key) if parts > rows.rdd.getNumPartitions() else rows
+
+
+def train_classifier(train: DataFrame, numeric_cols, categorical_cols, label: str = "label", seed: int = 42, key: str = "transaction_id"):
+    """A boosted-tree pipeline: index categories, assemble a vector and fit ``GBTClassifier``.
+
+    Each round of boosting reads whole partitions of unpacked rows, so the size of these is bounded;
+    ``key`` deals the rows of a larger table over more of them.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -194,6 +204,7 @@ def train_classifier(train: DataFrame, numeric_cols, categorical_cols, label: st
         handleInvalid="keep",
     )
     # A split needs a bin for each category, and one for unseen values.
-    categories = max([0, *train.agg(*[F.count_distinct(c) for c in categorical_cols]).first()]) if categorical_cols else 0
+    count, *distinct = train.agg(F.count(F.lit(1)), *[F.count_distinct(c) for c in categorical_cols]).first()
+    categories = max([0, *distinct])
     gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=20, maxDepth=5, seed=seed, maxBins=max(32, categories + 2))
-    return Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
+    return Pipeline(stages=[*indexers, assembler, gbt]).fit(spread_rows(train, count, key))

@@ -199,3 +199,12 @@ def test_rule_tuning_cleans_the_payments_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(detection, "clean_set", lambda *args: cleaned.append(args) or clean_set(*args))
     assert detection.rule_tuning_job(spark, sf001).count() == 8
     assert len(cleaned) == 1
+
+
+def test_training_rows_are_spread_over_partitions_of_a_bounded_size(spark):
+    from ledgerflow.operators.models import spread_rows
+
+    rows = spark.range(0, 4000, 1, 2).selectExpr("cast(id as string) as transaction_id")
+    sizes = spread_rows(rows, 4000, "transaction_id", most=200).rdd.glom().map(len).collect()
+    assert len(sizes) == 20 and sum(sizes) == 4000 and max(sizes) < 400
+    assert spread_rows(rows, 4000, "transaction_id").rdd.getNumPartitions() == 2
